@@ -1,0 +1,35 @@
+"""Join helpers for attaching lookup tables to the large fact table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillscope.config import BROADCAST_MAX_ROWS
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``lookup`` for a broadcast join when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows of the lookup, so it stays
+    cheap however large the lookup is.  Beyond the bound the lookup is
+    returned unmarked and Spark joins by shuffling both sides on the key
+    (sort-merge join, with adaptive skew splitting of hot keys).
+    Use it only on base lookup tables: on a derived table the check would
+    compute the table a second time.
+    """
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(lookup)
+    return lookup
+
+
+def left_lookup(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str | None = None,
+                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Left-join ``lookup`` to ``fact`` on one key, keeping every fact row.
+
+    The lookup key column is renamed to the fact key so the result keeps a
+    single key column.  NULL keys never match, as in SQL.
+    """
+    if lookup_key is not None and lookup_key != fact_key:
+        lookup = lookup.withColumnRenamed(lookup_key, fact_key)
+    return fact.join(broadcast_if_small(lookup, max_rows), fact_key, "left")
