@@ -101,3 +101,107 @@ def segment_number(cluster_name: str = "cluster_name") -> Column:
         cond = F.col(cluster_name) == label
         expr = F.when(cond, k) if expr is None else expr.when(cond, k)
     return expr
+
+
+def customer_segments_by(lines: DataFrame, period: Column) -> DataFrame:
+    """Value segments computed separately within each period.
+
+    ``period`` labels every line (NULL drops the line).  Activity, means and
+    bands are all taken within the period, so each period's cards are scored
+    only against that period's cards.  The per-period means are a small
+    table (one row per period) joined back by key.
+    """
+    tagged = sale_lines(lines).withColumn("period", period).filter(F.col("period").isNotNull())
+    partials = (tagged.withColumn("month", F.date_format("sale_date", "yyyy-MM"))
+                .groupBy("period", "card_id", "month", "time_slot")
+                .agg(F.sum("quantity").alias("prod_count"), F.sum("amount").alias("buy_sum")))
+    visit = F.concat_ws(PATH_SEPARATOR, F.col("month"), F.col("time_slot"))
+    act = (partials.groupBy("period", "card_id").agg(
+        F.sum("prod_count").alias("prod_count"), F.sum("buy_sum").alias("buy_sum"),
+        F.count_distinct("month").alias("month_count"), F.count_distinct(visit).alias("visits_count"))
+        .withColumn("monthly_visits_count", safe_div("visits_count", "month_count")))
+    means = act.groupBy("period").agg(F.avg("prod_count").alias("m_prod"),
+                                      F.avg("monthly_visits_count").alias("m_visits"),
+                                      F.avg("buy_sum").alias("m_spend"))
+    scored = act.join(means, "period", "inner").withColumn(
+        "group_coeff", norm("prod_count", F.col("m_prod")) + norm("monthly_visits_count", F.col("m_visits"))
+        + norm("buy_sum", F.col("m_spend")))
+    return scored.select("period", "card_id", "group_coeff",
+                         band("group_coeff", CUSTOMER_SEGMENTS).alias("cluster_name"))
+
+
+def monthly_customer_segments(lines: DataFrame) -> DataFrame:
+    """Each card's value segment in each calendar month, from that month's lines alone."""
+    out = customer_segments_by(lines, F.date_format("sale_date", "yyyy-MM"))
+    return out.filter(F.col("card_id").isNotNull()).select(
+        F.col("period").alias("month"), "card_id", "group_coeff", "cluster_name")
+
+
+def period_label(first_start: str, first_end: str, second_start: str, second_end: str) -> Column:
+    """'A' for sale dates in the first inclusive range, 'B' in the second, else NULL."""
+    d = F.col("sale_date")
+    return (F.when(d.between(F.lit(first_start).cast("date"), F.lit(first_end).cast("date")), "A")
+            .when(d.between(F.lit(second_start).cast("date"), F.lit(second_end).cast("date")), "B"))
+
+
+def segment_migration(lines: DataFrame, period: Column) -> DataFrame:
+    """Cards counted by (segment in period A, segment in period B); 'none' when absent."""
+    segs = customer_segments_by(lines, period).filter(F.col("card_id").isNotNull())
+    a = segs.filter(F.col("period") == "A").select("card_id", F.col("cluster_name").alias("segment_a"))
+    b = segs.filter(F.col("period") == "B").select("card_id", F.col("cluster_name").alias("segment_b"))
+    moved = a.join(b, "card_id", "full_outer").select(
+        F.coalesce("segment_a", F.lit("none")).alias("segment_a"),
+        F.coalesce("segment_b", F.lit("none")).alias("segment_b"))
+    return moved.groupBy("segment_a", "segment_b").agg(F.count(F.lit(1)).alias("cards"))
+
+
+def customer_rfm(lines: DataFrame) -> DataFrame:
+    """Recency, frequency and spend of every card over its sale lines.
+
+    Recency is measured to the latest sale date of all lines.  The lines are
+    first reduced to (card, day, receipt) rows so both distinct counts run on
+    the reduced table.
+    """
+    as_of = lines.select(F.max("sale_date")).scalar()
+    per_receipt = (sale_lines(lines).filter(F.col("card_id").isNotNull())
+                   .groupBy("card_id", "sale_date", "receipt_id").agg(F.sum("amount").alias("amount")))
+    agg = per_receipt.groupBy("card_id").agg(
+        F.max("sale_date").alias("last_purchase"),
+        F.count_distinct("receipt_id").alias("receipts"),
+        F.count_distinct("sale_date").alias("active_days"),
+        F.sum("amount").alias("spend"))
+    return agg.select("card_id", "last_purchase",
+                      F.datediff(as_of, F.col("last_purchase")).cast("int").alias("recency_days"),
+                      "receipts", "active_days", "spend")
+
+
+def customer_home_store(lines: DataFrame) -> DataFrame:
+    """The store holding most of each card's sale lines (ties to the smallest id)."""
+    per_store = (sale_lines(lines).filter(F.col("card_id").isNotNull() & F.col("store_id").isNotNull())
+                 .groupBy("card_id", "store_id").agg(F.count(F.lit(1)).alias("n")))
+    # The largest (lines, -store_id) pair names the home store: most lines, then smallest id.
+    best = F.max(F.struct(F.col("n").alias("n"), (-F.col("store_id")).alias("neg_store")))
+    agg = per_store.groupBy("card_id").agg(
+        best.alias("best"), F.sum("n").alias("lines"), F.count(F.lit(1)).alias("stores"))
+    return agg.select(
+        "card_id", (-F.col("best.neg_store")).alias("home_store"), F.col("best.n").alias("home_lines"),
+        F.col("lines").cast("long").alias("lines"), safe_div("best.n", "lines").alias("home_share"), "stores")
+
+
+def basket_size_by_segment(lines: DataFrame, segments: DataFrame) -> DataFrame:
+    """Mean basket size and value per value segment ('none' for unsegmented cards).
+
+    Lines are reduced to baskets, one per (receipt, card), before the card's
+    segment is attached.
+    """
+    baskets = (sale_lines(lines).filter(F.col("receipt_id").isNotNull())
+               .groupBy("receipt_id", "card_id")
+               .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount")))
+    seg = segments.filter(F.col("card_id").isNotNull()).select("card_id", "cluster_name")
+    tagged = baskets.join(seg, "card_id", "left").withColumn(
+        "segment", F.coalesce("cluster_name", F.lit("none")))
+    agg = tagged.groupBy("segment").agg(F.count(F.lit(1)).alias("baskets"), F.sum("lines").alias("lines"),
+                                        F.sum("amount").alias("amount"))
+    return agg.select("segment", "baskets", F.col("lines").cast("long").alias("lines"),
+                      safe_div("lines", "baskets").alias("mean_lines"),
+                      safe_div("amount", "baskets").alias("mean_amount"))

@@ -12,11 +12,11 @@ seven ranks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tillscope.config import AFFINITY_RANKS, CUSTOMER_SEGMENTS, PRODUCT_RANK_NAMES, PRODUCT_RANKS, SEGMENT_COUNT
+from tillscope.config import SALE, AFFINITY_RANKS, CUSTOMER_SEGMENTS, PRODUCT_RANK_NAMES, PRODUCT_RANKS, SEGMENT_COUNT
 from tillscope.functions.expressions import band, mean_of, norm, safe_div
 
 HIT_RATE_COLUMNS = ("group_id", "product_id", "freq", "hit_rate")
@@ -149,3 +149,72 @@ def top_products_per_segment(affinity_ranks: DataFrame, catalog: DataFrame, top:
     return ranked.join(names, "product_id", "left").select(
         "segment", F.col("position").cast("int").alias("position"), "product_id", "product_name",
         "group_id", "summ_cluster_coeff", "rank")
+
+
+def product_ranks_by(lines: DataFrame, period: Column) -> DataFrame:
+    """Product ranks computed separately within each period, means per period.
+
+    ``lines`` must carry ``group_id``; ``period`` labels each line (NULL drops it).
+    """
+    tagged = lines.withColumn("period", period).filter(F.col("period").isNotNull())
+    tx = tagged.groupBy("period", "group_id").agg(F.count_distinct("receipt_id").alias("tx_count"))
+    freq = (tagged.filter(F.col("product_id").isNotNull())
+            .groupBy("period", "group_id", "product_id").agg(F.count(F.lit(1)).alias("freq")))
+    hits = freq.join(tx, ["period", "group_id"], "left").withColumn("hit_rate", safe_div("freq", "tx_count"))
+    means = hits.groupBy("period").agg(F.avg("freq").alias("m_freq"), F.avg("hit_rate").alias("m_hit"))
+    scored = hits.join(means, "period", "inner").withColumn(
+        "summ_coeff", norm("freq", F.col("m_freq")) + norm("hit_rate", F.col("m_hit")))
+    return scored.select("period", "group_id", "product_id", band("summ_coeff", PRODUCT_RANKS).alias("rank"))
+
+
+def product_rank_migration(lines: DataFrame, period: Column) -> DataFrame:
+    """Products counted by (rank in period A, rank in period B); 'none' when absent."""
+    ranks = product_ranks_by(lines, period)
+    keys = ["group_id", "product_id"]
+    a = ranks.filter(F.col("period") == "A").select(*keys, F.col("rank").alias("rank_a"))
+    b = ranks.filter(F.col("period") == "B").select(*keys, F.col("rank").alias("rank_b"))
+    moved = a.join(b, keys, "full_outer").select(
+        F.coalesce("rank_a", F.lit("none")).alias("rank_a"), F.coalesce("rank_b", F.lit("none")).alias("rank_b"))
+    return moved.groupBy("rank_a", "rank_b").agg(F.count(F.lit(1)).alias("products"))
+
+
+def product_rank_summary(ranks: DataFrame) -> DataFrame:
+    """Products and their lines in each popularity rank."""
+    return ranks.groupBy("rank", "rank_name").agg(
+        F.count(F.lit(1)).alias("products"), F.sum("freq").cast("long").alias("lines"))
+
+
+def rank_reach_crosstab(matrix: DataFrame) -> DataFrame:
+    """Products and segment lines per rank-reach code."""
+    seg_lines = sum((F.col(c) for c in CLUSTER_COLUMNS[1:]), F.col(CLUSTER_COLUMNS[0]))
+    return matrix.groupBy("rank_cross", "rank", "unique_cluster_count").agg(
+        F.count(F.lit(1)).alias("products"), F.sum(seg_lines).cast("long").alias("lines"))
+
+
+def top_products_per_store(lines: DataFrame, top: int = 10) -> DataFrame:
+    """Each store's ``top`` products by number of sale lines, ties by product id.
+
+    The row-number filter lets Spark keep only each task's best ``top`` rows
+    per store before the rows are shuffled to the ranking step.
+    """
+    per = (lines.filter((F.col("receipt_type") == SALE) & F.col("store_id").isNotNull()
+                        & F.col("product_id").isNotNull())
+           .groupBy("store_id", "product_id")
+           .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount")))
+    order = Window.partitionBy("store_id").orderBy(F.desc("lines"), F.asc("product_id"))
+    return (per.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= top)
+            .select("store_id", F.col("position").cast("int").alias("position"), "product_id", "lines", "amount"))
+
+
+def approx_category_hit_rates(lines: DataFrame, rsd: float = 0.004) -> DataFrame:
+    """Product hit rates with the category's distinct receipts estimated by HyperLogLog.
+
+    ``rsd`` is the sketch's relative standard deviation; the default keeps
+    every category's estimate within 2% with a wide margin.
+    """
+    tx = lines.groupBy("group_id").agg(F.approx_count_distinct("receipt_id", rsd).cast("double").alias("tx_count_est"))
+    freq = (lines.filter(F.col("product_id").isNotNull())
+            .groupBy("group_id", "product_id").agg(F.count(F.lit(1)).alias("freq")))
+    return (freq.join(tx, "group_id", "left")
+            .select("group_id", "product_id", "freq", "tx_count_est",
+                    safe_div("freq", "tx_count_est").alias("hit_rate_est")))

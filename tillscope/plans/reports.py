@@ -9,9 +9,8 @@ aggregation strategy when the result is written or collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillscope.operators import customers, enrich, labelled, pricing, products
+from tillscope.operators import audits, customers, enrich, labelled, pricing, products, summaries
 from tillscope.sources import tables
 
 
@@ -162,3 +161,132 @@ def labelled_from_enriched(enriched: DataFrame, catalog: DataFrame) -> DataFrame
     tiers = pricing.product_price_tiers(enriched, catalog)
     price_segments = pricing.customer_price_segments(enriched, tiers)
     return labelled.labelled_sales(enriched, segments, matrix, affinity, tiers, price_segments)
+
+
+# --- summaries --------------------------------------------------------------
+
+# The two halves of the sales history compared by the migration reports.
+FIRST_QUARTER = ("2026-01-01", "2026-03-31")
+SECOND_QUARTER = ("2026-04-01", "2026-06-30")
+
+
+def _quarters():
+    return customers.period_label(*FIRST_QUARTER, *SECOND_QUARTER)
+
+
+def segment_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.segment_size_summary(customers.customer_segments(_lines(spark, data_dir)))
+
+
+def customer_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    members = tables.clean_members(tables.read_table(spark, data_dir, tables.MEMBERS))
+    return summaries.customer_segment_profile(customers.customer_segments(_lines(spark, data_dir)), members)
+
+
+def value_price_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, catalog = _lines(spark, data_dir), _catalog(spark, data_dir)
+    return summaries.value_price_crosstab(customers.customer_segments(lines), _price_segments(lines, catalog))
+
+
+def price_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, catalog = _lines(spark, data_dir), _catalog(spark, data_dir)
+    return summaries.price_tier_summary(lines, pricing.product_price_tiers(lines, catalog))
+
+
+def product_rank_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_rank_summary(products.product_ranks(_path_lines(spark, data_dir)))
+
+
+def rank_reach_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.rank_reach_crosstab(_matrix(spark, data_dir))
+
+
+def member_enrolment_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    members = tables.read_table(spark, data_dir, tables.MEMBERS)
+    return summaries.member_enrolment_cohorts(members, customers.customer_segments(_lines(spark, data_dir)))
+
+
+def basket_size_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _lines(spark, data_dir)
+    return customers.basket_size_by_segment(lines, customers.customer_segments(lines))
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.segment_migration(_lines(spark, data_dir), _quarters())
+
+
+def monthly_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.monthly_customer_segments(_lines(spark, data_dir))
+
+
+def product_rank_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_rank_migration(_path_lines(spark, data_dir), _quarters())
+
+
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_rfm(_lines(spark, data_dir))
+
+
+def customer_home_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_home_store(_lines(spark, data_dir))
+
+
+def top_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.top_products_per_store(_lines(spark, data_dir))
+
+
+def approx_category_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.approx_category_hit_rates(_path_lines(spark, data_dir))
+
+
+# --- audits -------------------------------------------------------------------
+
+def validate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = _inputs(spark, data_dir)
+    return audits.validate_dimension_keys(i.catalog, i.members, i.outlets, i.store_areas)
+
+
+def join_miss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = _inputs(spark, data_dir)
+    return audits.join_miss_audit(i.lines, i.catalog, i.members, i.outlets, i.store_areas)
+
+
+def duplicate_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.duplicate_line_audit(_lines(spark, data_dir))
+
+
+def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.late_line_report(_lines(spark, data_dir))
+
+
+def receipt_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.receipt_totals(_lines(spark, data_dir))
+
+
+def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.returns_by_product(_lines(spark, data_dir))
+
+
+def program_key_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.program_key_summary(_lines(spark, data_dir))
+
+
+def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.category_sales_rollup(_lines(spark, data_dir), _catalog(spark, data_dir))
+
+
+def store_sales_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    areas = tables.read_table(spark, data_dir, tables.STORE_AREAS)
+    return audits.store_sales_density(_lines(spark, data_dir), areas)
+
+
+def approx_store_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.approx_store_customer_counts(_lines(spark, data_dir))
+
+
+def price_per_kg_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.price_per_kg_quantiles(_lines(spark, data_dir), _catalog(spark, data_dir))
+
+
+def stratified_line_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.stratified_line_sample(_lines(spark, data_dir))
