@@ -1,0 +1,86 @@
+"""Tables that streaming jobs keep current, one committed version per micro-batch.
+
+A streaming aggregation in update mode hands each micro-batch the new values
+of the keys it changed.  ``EpochTable.upsert`` replaces those keys in the
+previous version and commits the result as the version of that batch id.
+A version is written to a fresh folder and committed by appending one row
+to the table's commit log, so a replayed batch (after a failure between the
+write and the stream's own checkpoint commit) simply commits an identical
+version again; nothing is ever deleted or overwritten.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tillscope.sources.storage import read_parquet_or_none, time_id
+
+COMMIT_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType()),
+                              T.StructField("path", T.StringType())])
+
+
+def null_safe_match(left: DataFrame, right: DataFrame, keys: list[str]):
+    """Join condition on ``keys`` where NULL matches NULL."""
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def upsert(previous: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """``previous`` with the rows of the keys in ``updates`` replaced by ``updates``."""
+    if previous is None:
+        return updates
+    kept = previous.join(updates.select(*keys), null_safe_match(previous, updates, keys), "left_anti")
+    return kept.unionByName(updates)
+
+
+@dataclass(frozen=True)
+class EpochTable:
+    """A keyed table with one committed version per streaming batch id."""
+
+    spark: SparkSession
+    path: str
+    keys: tuple[str, ...]
+
+    @property
+    def commit_path(self) -> str:
+        return f"{self.path.rstrip('/')}/_commits"
+
+    def _latest_path(self, before_epoch: int | None = None) -> str | None:
+        commits = read_parquet_or_none(self.spark, self.commit_path)
+        if commits is None:
+            return None
+        if before_epoch is not None:
+            commits = commits.filter(F.col("epoch") < before_epoch)
+        row = commits.orderBy(F.desc("epoch"), F.desc("attempt")).select("path").first()
+        return None if row is None else row[0]
+
+    def current(self, before_epoch: int | None = None) -> DataFrame | None:
+        """The newest committed version (older than ``before_epoch`` if given), or None."""
+        target = self._latest_path(before_epoch)
+        return None if target is None else self.spark.read.parquet(target)
+
+    def commit(self, epoch: int, df: DataFrame) -> str:
+        attempt = time_id()
+        target = f"{self.path.rstrip('/')}/epoch={epoch}/attempt={attempt}"
+        df.write.mode("errorifexists").parquet(target)
+        self.spark.createDataFrame([(epoch, attempt, target)], COMMIT_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(self.commit_path)
+        return target
+
+    def upsert(self, epoch: int, updates: DataFrame) -> DataFrame:
+        """Commit the previous batch's version with ``updates`` applied; return the new version."""
+        merged = upsert(self.current(before_epoch=epoch), updates, list(self.keys))
+        target = self.commit(epoch, merged)
+        return self.spark.read.parquet(target)
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame:
+        df = self.current()
+        if df is None:
+            if schema is None:
+                raise FileNotFoundError(f"nothing committed at {self.path}")
+            return self.spark.createDataFrame([], schema)
+        return df
