@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import audits, customers, enrich, labelled, pricing, products, summaries
+from tillscope.operators import audits, customers, enrich, labelled, pairs, pricing, products, summaries
 from tillscope.sources import tables
 
 
@@ -290,3 +290,17 @@ def price_per_kg_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_line_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.stratified_line_sample(_lines(spark, data_dir))
+
+
+# --- pairs ------------------------------------------------------------------------
+
+def co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pairs.co_purchase_pairs(_lines(spark, data_dir))
+
+
+def store_pair_card_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pairs.store_pair_card_overlap(_lines(spark, data_dir))
+
+
+def similar_products_by_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pairs.similar_products_by_buyers(_lines(spark, data_dir))
