@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import audits, customers, enrich, labelled, pairs, pricing, products, summaries
+from tillscope.operators import audits, customers, enrich, labelled, models, pairs, pricing, products, summaries
 from tillscope.sources import tables
 
 
@@ -304,3 +304,25 @@ def store_pair_card_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_products_by_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.similar_products_by_buyers(_lines(spark, data_dir))
+
+
+# --- models ------------------------------------------------------------------------
+
+def customer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_kmeans_segments(_lines(spark, data_dir))
+
+
+def next_month_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.next_month_purchase_propensity(_lines(spark, data_dir))
+
+
+def store_daily_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.store_daily_sales_forecast(_lines(spark, data_dir))
+
+
+def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_spend_forecast(_lines(spark, data_dir))
+
+
+def customer_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_product_recommendations(_lines(spark, data_dir), _catalog(spark, data_dir))
