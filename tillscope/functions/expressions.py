@@ -42,14 +42,21 @@ def band(value: str | Column, bands: Bands) -> Column:
     return expr.when(v > bands.edges[-1], bands.labels[-1]).otherwise(bands.missing)
 
 
-def mean_of(df: DataFrame, column: str) -> Column:
-    """Mean of ``column`` over all rows of ``df``, as a scalar subquery.
+def with_totals(df: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
+    """``df`` with whole-table aggregates (for example means) attached to every row.
 
-    The subquery is evaluated once per query and its single value is shipped
-    to the tasks, so no row of ``df`` is moved to one task and no join is
-    needed to attach the mean to every row.
+    The aggregates form a one-row table (partial per task, merged on one row),
+    which is broadcast and appended to each row.  Because both branches read
+    the same ``df`` within one plan, Spark computes ``df`` once and reuses its
+    shuffle output for the aggregate; no row of ``df`` is moved to one task.
     """
-    return df.select(F.avg(column)).scalar()
+    totals = df.agg(*[agg.alias(name) for name, agg in aggregates.items()])
+    return df.join(F.broadcast(totals), how="inner")
+
+
+def with_means(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` with ``mean_<column>`` (over all rows, NULLs skipped) attached to every row."""
+    return with_totals(df, {f"mean_{c}": F.avg(c) for c in columns})
 
 
 def norm(value: str | Column, mean: Column) -> Column:

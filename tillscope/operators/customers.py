@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.config import CUSTOMER_SEGMENTS, PATH_SEPARATOR, SALE
-from tillscope.functions.expressions import band, mean_of, norm, safe_div
+from tillscope.functions.expressions import band, norm, safe_div, with_means
 
 ACTIVITY_COLUMNS = ("card_id", "prod_count", "buy_sum", "month_count", "visits_count",
                     "monthly_visits_count", "avg_buy")
@@ -67,14 +67,11 @@ def customer_activity(lines: DataFrame) -> DataFrame:
 
 def customer_scores_from_activity(activity: DataFrame) -> DataFrame:
     """Add the three mean-normalised coefficients and their sum."""
-    m_prod = mean_of(activity, "prod_count")
-    m_visits = mean_of(activity, "monthly_visits_count")
-    m_spend = mean_of(activity, "buy_sum")
-    scored = activity.select(
+    scored = with_means(activity, "prod_count", "monthly_visits_count", "buy_sum").select(
         "card_id", "prod_count", "buy_sum", "monthly_visits_count", "avg_buy",
-        norm("prod_count", m_prod).alias("prod_count_coeff"),
-        norm("monthly_visits_count", m_visits).alias("visits_count_coeff"),
-        norm("buy_sum", m_spend).alias("buy_sum_coeff"),
+        norm("prod_count", F.col("mean_prod_count")).alias("prod_count_coeff"),
+        norm("monthly_visits_count", F.col("mean_monthly_visits_count")).alias("visits_count_coeff"),
+        norm("buy_sum", F.col("mean_buy_sum")).alias("buy_sum_coeff"),
     )
     return scored.withColumn(
         "group_coeff", F.col("prod_count_coeff") + F.col("visits_count_coeff") + F.col("buy_sum_coeff"))
@@ -162,6 +159,7 @@ def customer_rfm(lines: DataFrame) -> DataFrame:
     first reduced to (card, day, receipt) rows so both distinct counts run on
     the reduced table.
     """
+    # The latest sale date of all lines: one narrow column, read by a scalar subquery.
     as_of = lines.select(F.max("sale_date")).scalar()
     per_receipt = (sale_lines(lines).filter(F.col("card_id").isNotNull())
                    .groupBy("card_id", "sale_date", "receipt_id").agg(F.sum("amount").alias("amount")))

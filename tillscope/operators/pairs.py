@@ -46,18 +46,18 @@ def co_purchase_pairs(lines: DataFrame, min_receipts: int = 10) -> DataFrame:
     """
     held = (lines.filter(F.col("receipt_id").isNotNull() & F.col("product_id").isNotNull())
             .select("receipt_id", "product_id").distinct())
-    total = held.select(F.count_distinct("receipt_id")).scalar()
     support = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("support"))
     frequent = held.join(support.filter(F.col("support") >= min_receipts).select("product_id"), "product_id",
                          "left_semi")
     pairs = co_occurrence(frequent, "receipt_id", "product_id").filter(F.col("baskets") >= min_receipts)
     sa = support.select(F.col("product_id").alias("item_a"), F.col("support").alias("support_a"))
     sb = support.select(F.col("product_id").alias("item_b"), F.col("support").alias("support_b"))
-    out = pairs.join(sa, "item_a", "inner").join(sb, "item_b", "inner")
+    receipts = held.select("receipt_id").distinct().agg(F.count(F.lit(1)).alias("total"))
+    out = pairs.join(sa, "item_a", "inner").join(sb, "item_b", "inner").join(F.broadcast(receipts), how="inner")
     return out.select(
         F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
         F.col("baskets").alias("receipts"), "support_a", "support_b",
-        safe_div(F.col("baskets") * total, F.col("support_a") * F.col("support_b")).alias("lift"))
+        safe_div(F.col("baskets") * F.col("total"), F.col("support_a") * F.col("support_b")).alias("lift"))
 
 
 def _jaccard_from_counts(pairs: DataFrame, sizes: DataFrame, a: str, b: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tillscope.config import SALE, AFFINITY_RANKS, CUSTOMER_SEGMENTS, PRODUCT_RANK_NAMES, PRODUCT_RANKS, SEGMENT_COUNT
-from tillscope.functions.expressions import band, mean_of, norm, safe_div
+from tillscope.functions.expressions import band, norm, safe_div, with_means
 
 HIT_RATE_COLUMNS = ("group_id", "product_id", "freq", "hit_rate")
 PRODUCT_SCORE_COLUMNS = HIT_RATE_COLUMNS + ("freq_coeff", "hit_rate_coeff", "summ_coeff")
@@ -46,12 +46,10 @@ def product_hit_rates(lines: DataFrame) -> DataFrame:
 
 
 def product_scores_from_hit_rates(hits: DataFrame) -> DataFrame:
-    m_freq = mean_of(hits, "freq")
-    m_hit = mean_of(hits, "hit_rate")
-    scored = hits.select(
+    scored = with_means(hits, "freq", "hit_rate").select(
         *HIT_RATE_COLUMNS,
-        norm("freq", m_freq).alias("freq_coeff"),
-        norm("hit_rate", m_hit).alias("hit_rate_coeff"),
+        norm("freq", F.col("mean_freq")).alias("freq_coeff"),
+        norm("hit_rate", F.col("mean_hit_rate")).alias("hit_rate_coeff"),
     )
     return scored.withColumn("summ_coeff", F.col("freq_coeff") + F.col("hit_rate_coeff"))
 

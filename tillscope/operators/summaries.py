@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.config import LOYAL_SEGMENT
-from tillscope.functions.expressions import safe_div
+from tillscope.functions.expressions import safe_div, with_totals
 
 
 def segment_size_summary(segments: DataFrame) -> DataFrame:
     """Cards per value segment and their share of all scored cards."""
-    total = segments.select(F.count(F.lit(1))).scalar()
-    return (segments.groupBy("cluster_name").agg(F.count(F.lit(1)).alias("cards"))
-            .withColumn("share", safe_div("cards", total)))
+    counts = segments.groupBy("cluster_name").agg(F.count(F.lit(1)).alias("cards"))
+    return with_totals(counts, {"total": F.sum("cards")}).select(
+        "cluster_name", "cards", safe_div("cards", "total").alias("share"))
 
 
 def customer_segment_profile(segments: DataFrame, members: DataFrame) -> DataFrame:
