@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tillscope.config import SEGMENT_COUNT
 from tillscope.operators import audits, customers, enrich, labelled, pricing, products
 from tillscope.plans import pipeline, reports
-from tillscope.sources import catalog_feed, tables
+from tillscope.sources import catalog_feed, source_profile, tables
 from tillscope.sources import csv as csv_io
 from tillscope.sources.staging import VersionedTable
 from tillscope.sources.storage import new_work_dir
@@ -24,6 +24,9 @@ EXPORT_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructF
 SEGMENT_FILES_SCHEMA = T.StructType([T.StructField("segment", T.IntegerType()),
                                      T.StructField("data_rows", T.LongType())])
 
+SOURCE_FILES_SCHEMA = T.StructType([T.StructField("file", T.StringType()), T.StructField("data_rows", T.LongType()),
+                                    T.StructField("header", T.StringType())])
+
 # The seven single-table reports.
 SINGLE_TABLE_REPORTS = ("customer_segments", "product_ranks", "product_segment_matrix", "product_price_tiers",
                         "customer_price_segments", "store_price_mix", "labelled_sales")
@@ -125,3 +128,20 @@ def clean_catalog_feed_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_catalog_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_feed.parse_catalog_feed(_feed(spark, data_dir))
+
+
+def export_reports_source_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all thirteen reports in the original tool's file layout; describe each file."""
+    out_dir = new_work_dir(spark, "export_source")
+    built = _report_tables(spark, data_dir)
+    staged = f"{out_dir}/_segment_affinity_ranks"
+    built["segment_affinity_ranks"].write.mode("errorifexists").parquet(staged)
+    affinity = spark.read.parquet(staged)
+    for k in range(1, SEGMENT_COUNT + 1):
+        built[f"segment_affinity_{k}"] = affinity.filter(F.col("segment") == k).drop("segment")
+    rows = []
+    for name in source_profile.FILE_SUFFIXES:
+        path = source_profile.write_source_report(name, built[name], out_dir, pipeline.report_order(name))
+        lines = spark.read.text(path)
+        rows.append((path.rsplit("/", 1)[1], lines.count() - 1, csv_io.header_of(spark, path)))
+    return spark.createDataFrame(rows, SOURCE_FILES_SCHEMA)
