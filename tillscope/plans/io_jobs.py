@@ -17,7 +17,7 @@ from tillscope.plans import pipeline, reports
 from tillscope.sources import catalog_feed, source_profile, tables
 from tillscope.sources import csv as csv_io
 from tillscope.sources.staging import VersionedTable
-from tillscope.sources.storage import new_work_dir
+from tillscope.sources.storage import new_work_dir, write_table
 
 EXPORT_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("data_rows", T.LongType()),
                               T.StructField("header", T.StringType())])
@@ -89,7 +89,7 @@ def export_affinity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = new_work_dir(spark, "export_affinity")
     affinity = _report_tables(spark, data_dir)["segment_affinity_ranks"]
     staged = f"{out_dir}/segment_affinity_ranks"
-    affinity.write.mode("errorifexists").parquet(staged)
+    write_table(affinity, staged)
     affinity = spark.read.parquet(staged)
     rows = []
     for k in range(1, SEGMENT_COUNT + 1):
@@ -135,7 +135,7 @@ def export_reports_source_bytes(spark: SparkSession, data_dir: str) -> DataFrame
     out_dir = new_work_dir(spark, "export_source")
     built = _report_tables(spark, data_dir)
     staged = f"{out_dir}/_segment_affinity_ranks"
-    built["segment_affinity_ranks"].write.mode("errorifexists").parquet(staged)
+    write_table(built["segment_affinity_ranks"], staged)
     affinity = spark.read.parquet(staged)
     for k in range(1, SEGMENT_COUNT + 1):
         built[f"segment_affinity_{k}"] = affinity.filter(F.col("segment") == k).drop("segment")

@@ -26,7 +26,7 @@ from tillscope.config import SEGMENT_COUNT
 from tillscope.operators import audits, customers, enrich, labelled, pricing, products
 from tillscope.sources import csv as csv_io
 from tillscope.sources.staging import VersionedTable
-from tillscope.sources.storage import read_parquet_or_none, time_id
+from tillscope.sources.storage import read_parquet_or_none, time_id, write_table
 from tillscope.sources.tables import Inputs
 
 REPORTS = ("customer_segments", "product_ranks", "product_segment_matrix") + tuple(
@@ -47,6 +47,9 @@ def report_order(report: str) -> list | None:
     return None
 
 
+# Reports whose CSV export is written in parallel, as ordered part files.
+PARALLEL_EXPORTS = frozenset({"labelled_sales"})
+
 STEP_SCHEMA = T.StructType([T.StructField("step", T.StringType()), T.StructField("path", T.StringType())])
 PUBLISHED_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("report", T.StringType()),
@@ -122,18 +125,22 @@ class Run:
         if done is not None:
             return self.spark.read.parquet(done)
         path = f"{self.run_dir}/{step}/attempt={time_id()}"
-        build().write.mode("errorifexists").parquet(path)
+        write_table(build(), path)
         self._record(step, path)
         return self.spark.read.parquet(path)
 
     def export(self, report: str, df: DataFrame, order_by: list | None) -> str:
-        """Write one CSV report of the run (once), returning its folder."""
+        """Write one CSV report of the run (once), returning its folder.
+
+        The line-level report grows with the fact table, so it is written as
+        range-sorted part files in parallel; the others are single files.
+        """
         step = f"export_{report}"
         done = self._done().get(step)
         if done is not None:
             return done
         path = f"{self.run_dir}/reports/{report}/attempt={time_id()}"
-        csv_io.write_csv(df, path, order_by)
+        csv_io.write_csv(df, path, order_by, single_file=report not in PARALLEL_EXPORTS)
         self._record(step, path)
         return path
 

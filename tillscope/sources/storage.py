@@ -41,6 +41,18 @@ def time_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
+# Row-group size of the tables the jobs write.  Smaller than Spark's read split
+# size, so every written file can be read back by several tasks in parallel
+# (a split holds whole row groups only).
+ROW_GROUP_BYTES = 8 * 1024 * 1024
+
+
+def write_table(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a new Parquet table at ``path``; fail if something is already there."""
+    df.write.mode("errorifexists").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    return path
+
+
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet dataset at ``path``, or None when nothing has been written there yet."""
     try:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillscope.sources.storage import read_parquet_or_none, time_id
+from tillscope.sources.storage import read_parquet_or_none, time_id, write_table
 
 COMMIT_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType()),
                               T.StructField("path", T.StringType())])
@@ -66,7 +66,7 @@ class EpochTable:
     def commit(self, epoch: int, df: DataFrame) -> str:
         attempt = time_id()
         target = f"{self.path.rstrip('/')}/epoch={epoch}/attempt={attempt}"
-        df.write.mode("errorifexists").parquet(target)
+        write_table(df, target)
         self.spark.createDataFrame([(epoch, attempt, target)], COMMIT_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self.commit_path)
         return target
