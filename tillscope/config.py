@@ -89,5 +89,6 @@ PRICE_SHARE_THRESHOLD = 0.35
 SEGMENT_COUNT = len(CUSTOMER_SEGMENT_LABELS)
 
 # Largest lookup table, in rows, that is shipped whole to every executor for a
-# join.  Larger lookups are joined by shuffling both sides on the key.
-BROADCAST_MAX_ROWS = 500_000
+# join (at a few hundred bytes per catalogue row, some tens of megabytes).
+# Larger lookups are joined by shuffling both sides on the key.
+BROADCAST_MAX_ROWS = 100_000
