@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.config import LOYAL_SEGMENT
+from tillscope.config import LOYAL_SEGMENT, NULL_MARKER, SALE
 from tillscope.functions.expressions import safe_div, with_totals
+from tillscope.sources.tables import MEMBER_ATTRIBUTES
 
 
 def segment_size_summary(segments: DataFrame) -> DataFrame:
@@ -52,3 +53,42 @@ def member_enrolment_cohorts(members: DataFrame, segments: DataFrame) -> DataFra
         F.count("active").alias("active"),
         F.count(F.when(F.col("cluster_name") == LOYAL_SEGMENT, True)).alias("loyal"),
         F.avg("group_coeff").alias("mean_group_coeff"))
+
+
+def category_spend_by_segment(lines: DataFrame, catalog: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each value segment's sale lines and spend per top category, and the category's share of its spend.
+
+    Sale lines are reduced to (card, product) totals before the card's
+    segment and the product's category are attached.  Lines of the NULL card
+    and of unsegmented cards form the segment 'none'; unknown products form the
+    NULL category.
+    """
+    per = (lines.filter(F.col("receipt_type") == SALE).groupBy("card_id", "product_id")
+           .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")))
+    seg = segments.filter(F.col("card_id").isNotNull()).select("card_id", "cluster_name")
+    cat = catalog.select("product_id", "group1")
+    tagged = (per.join(seg, "card_id", "left").join(cat, "product_id", "left")
+              .withColumn("segment", F.coalesce("cluster_name", F.lit("none"))))
+    agg = tagged.groupBy("segment", "group1").agg(F.sum("n").cast("long").alias("lines"),
+                                                  F.sum("amount").alias("spend"))
+    totals = agg.groupBy("segment").agg(F.sum("spend").alias("segment_spend"))
+    return agg.join(totals, "segment", "inner").select(
+        "segment", "group1", "lines", "spend", safe_div("spend", "segment_spend").alias("spend_share"))
+
+
+def member_attribute_quality(members: DataFrame) -> DataFrame:
+    """Per member attribute: rows whose value is unknown ('-'), NULL, or differs from its trimmed lower-case form."""
+    parts = []
+    for attr in MEMBER_ATTRIBUTES:
+        c = F.col(attr)
+        parts.append(members.agg(
+            F.count(F.lit(1)).alias("members"),
+            F.count(F.when(c == NULL_MARKER, True)).alias("unknown"),
+            F.count(F.when(c.isNull(), True)).alias("nulls"),
+            F.count(F.when((c != NULL_MARKER) & (c != F.lower(F.trim(c))), True)).alias("non_canonical"),
+            F.count_distinct(F.when(c != NULL_MARKER, c)).alias("distinct_values"),
+        ).select(F.lit(attr).alias("attribute"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

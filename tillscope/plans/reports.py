@@ -326,3 +326,14 @@ def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.customer_product_recommendations(_lines(spark, data_dir), _catalog(spark, data_dir))
+
+
+# --- further summaries ------------------------------------------------------------
+
+def category_spend_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _lines(spark, data_dir)
+    return summaries.category_spend_by_segment(lines, _catalog(spark, data_dir), customers.customer_segments(lines))
+
+
+def member_attribute_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.member_attribute_quality(tables.read_table(spark, data_dir, tables.MEMBERS))
