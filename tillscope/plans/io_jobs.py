@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillscope.config import SEGMENT_COUNT
-from tillscope.operators import audits, customers, enrich, labelled, pricing, products
+from tillscope.operators import audits, pricing
 from tillscope.plans import pipeline, reports
 from tillscope.sources import catalog_feed, source_profile, tables
 from tillscope.sources import csv as csv_io
@@ -55,20 +55,10 @@ def stage_enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     i = tables.read_inputs(spark, data_dir)
-    lines = enrich.enrich_lines(i.lines, i.catalog, i.members, i.outlets, i.store_areas)
-    segments = customers.customer_segments(lines)
-    ranks = products.product_ranks(lines)
-    matrix = products.product_segment_matrix(lines, segments, ranks)
-    affinity = products.segment_affinity_ranks(matrix)
-    tiers = pricing.product_price_tiers(lines, i.catalog)
-    price_segments = pricing.customer_price_segments(lines, tiers)
-    return {
-        "customer_segments": segments, "product_ranks": ranks, "product_segment_matrix": matrix,
-        "segment_affinity_ranks": affinity, "product_price_tiers": tiers,
-        "customer_price_segments": price_segments,
-        "store_price_mix": pricing.store_price_mix(lines, price_segments),
-        "labelled_sales": labelled.labelled_sales(lines, segments, matrix, affinity, tiers, price_segments),
-    }
+    built = reports.report_inputs(i)
+    built["store_price_mix"] = pricing.store_price_mix(i.lines, built["customer_price_segments"])
+    built["labelled_sales"] = reports.labelled_from_inputs(i)
+    return built
 
 
 def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:

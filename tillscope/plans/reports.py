@@ -149,18 +149,34 @@ def store_value_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     i = _inputs(spark, data_dir)
+    return labelled_from_inputs(i)
+
+
+def report_inputs(i: tables.Inputs) -> dict[str, DataFrame]:
+    """The labelled report's label tables, each planned from the narrowest input it needs.
+
+    Scores and tiers read only the columns they use from the raw lines (the
+    category path is the only attribute they need), so the four-way
+    enrichment join runs once, for the line-level output itself.
+    """
+    path_lines = enrich.lines_with_path(i.lines, i.catalog)
+    segments = customers.customer_segments(i.lines)
+    ranks = products.product_ranks(path_lines)
+    matrix = products.product_segment_matrix(path_lines, segments, ranks)
+    tiers = pricing.product_price_tiers(i.lines, i.catalog)
+    return {
+        "customer_segments": segments, "product_ranks": ranks, "product_segment_matrix": matrix,
+        "segment_affinity_ranks": products.segment_affinity_ranks(matrix), "product_price_tiers": tiers,
+        "customer_price_segments": pricing.customer_price_segments(i.lines, tiers),
+    }
+
+
+def labelled_from_inputs(i: tables.Inputs) -> DataFrame:
+    t = report_inputs(i)
     enriched = enrich.enrich_lines(i.lines, i.catalog, i.members, i.outlets, i.store_areas)
-    return labelled_from_enriched(enriched, i.catalog)
-
-
-def labelled_from_enriched(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
-    segments = customers.customer_segments(enriched)
-    ranks = products.product_ranks(enriched)
-    matrix = products.product_segment_matrix(enriched, segments, ranks)
-    affinity = products.segment_affinity_ranks(matrix)
-    tiers = pricing.product_price_tiers(enriched, catalog)
-    price_segments = pricing.customer_price_segments(enriched, tiers)
-    return labelled.labelled_sales(enriched, segments, matrix, affinity, tiers, price_segments)
+    return labelled.labelled_sales(enriched, t["customer_segments"], t["product_segment_matrix"],
+                                   t["segment_affinity_ranks"], t["product_price_tiers"],
+                                   t["customer_price_segments"])
 
 
 # --- summaries --------------------------------------------------------------
