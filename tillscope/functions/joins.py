@@ -23,6 +23,20 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     return lookup
 
 
+def broadcast_small_lookups(lookups: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """``broadcast_if_small`` for several base lookups at once, checked in one Spark job.
+
+    Each lookup contributes at most ``max_rows + 1`` probe rows, so the check
+    stays cheap however large the lookups are.
+    """
+    probes = [lk.limit(max_rows + 1).select(F.lit(i).alias("lookup")) for i, lk in enumerate(lookups)]
+    union = probes[0]
+    for probe in probes[1:]:
+        union = union.unionByName(probe)
+    sizes = {r["lookup"]: r["n"] for r in union.groupBy("lookup").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(lk) if sizes.get(i, 0) <= max_rows else lk for i, lk in enumerate(lookups)]
+
+
 def left_lookup(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str | None = None,
                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Left-join ``lookup`` to ``fact`` on one key, keeping every fact row.
