@@ -37,7 +37,7 @@ def clean_placeholders_literal(feed: DataFrame) -> DataFrame:
 
 def write_lines(feed: DataFrame, path: str) -> str:
     """Write the lines as UTF-8 text, one file, in line order."""
-    feed.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode("errorifexists").text(path)
+    feed.orderBy("line_no").coalesce(1).select("line").write.mode("errorifexists").text(path)
     return path
 
 
