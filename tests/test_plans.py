@@ -13,7 +13,8 @@ from tillscope.plans import reports
 CORE = ("enrich_lines", "customer_segments", "product_ranks", "product_segment_matrix", "segment_affinity_ranks",
         "product_price_tiers", "customer_price_segments", "store_price_mix", "labelled_sales", "store_value_mix",
         "co_purchase_pairs", "store_pair_card_overlap", "similar_products_by_buyers", "receipt_totals",
-        "duplicate_line_audit", "category_sales_rollup", "top_products_per_store")
+        "duplicate_line_audit", "category_sales_rollup", "top_products_per_store", "price_tier_migration",
+        "basket_affinity_by_segment", "store_overlap_by_month")
 
 
 def plan_text(df) -> str:

@@ -14,6 +14,8 @@ of each candidate from the buyer sets.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,20 +24,24 @@ from tillscope.functions.expressions import safe_div
 BLOCK_ITEMS = 512
 
 
-def co_occurrence(baskets: DataFrame, basket: str, item: str, block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """(item_a, item_b, baskets) for item_a < item_b over distinct (basket, item) rows."""
-    sizes = baskets.groupBy(basket).agg(F.count(F.lit(1)).alias("_k"))
-    blocked = (baskets.join(sizes, basket, "inner")
+def co_occurrence(baskets: DataFrame, basket: str, item: str, block_items: int = BLOCK_ITEMS,
+                  by: Sequence[str] = ()) -> DataFrame:
+    """(*by, item_a, item_b, baskets) for item_a < item_b over distinct (*by, basket, item) rows.
+
+    ``by`` names columns that split the counting (a segment, a month): a
+    basket is the pair (by values, basket), and pairs are counted per ``by``.
+    """
+    keys = [*by, basket]
+    sizes = baskets.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k"))
+    blocked = (baskets.join(sizes, keys, "inner")
                .withColumn("_blocks", F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(block_items))).cast("int"))
                .withColumn("_block", F.pmod(F.xxhash64(F.col(item)), F.col("_blocks")).cast("int"))
                .drop("_k"))
     pair_blocks = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    left = blocked.select(F.col(basket).alias("_basket"), F.col(item).alias("item_a"),
-                          F.col("_block").alias("_ba"), pair_blocks.alias("_bb"))
-    right = blocked.select(F.col(basket).alias("_basket"), F.col(item).alias("item_b"),
-                           F.col("_block").alias("_bb"), pair_blocks.alias("_ba"))
-    pairs = left.join(right, ["_basket", "_ba", "_bb"], "inner").filter(F.col("item_a") < F.col("item_b"))
-    return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets"))
+    left = blocked.select(*keys, F.col(item).alias("item_a"), F.col("_block").alias("_ba"), pair_blocks.alias("_bb"))
+    right = blocked.select(*keys, F.col(item).alias("item_b"), F.col("_block").alias("_bb"), pair_blocks.alias("_ba"))
+    pairs = left.join(right, [*keys, "_ba", "_bb"], "inner").filter(F.col("item_a") < F.col("item_b"))
+    return pairs.groupBy(*by, "item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets"))
 
 
 def co_purchase_pairs(lines: DataFrame, min_receipts: int = 10) -> DataFrame:
@@ -60,6 +66,39 @@ def co_purchase_pairs(lines: DataFrame, min_receipts: int = 10) -> DataFrame:
         safe_div(F.col("baskets") * F.col("total"), F.col("support_a") * F.col("support_b")).alias("lift"))
 
 
+def basket_affinity_by_segment(lines: DataFrame, segments: DataFrame, min_receipts: int = 10) -> DataFrame:
+    """Co-purchase pairs within each value segment's receipts, with the lift inside the segment.
+
+    A receipt belongs to the segment of its card; receipts without a card or
+    of unsegmented cards are left out.  Support, pair counts and the receipt
+    total are all taken within the segment, so a lift above 1 says the pair
+    is bought together more often than the segment's own buying would predict.
+    Lines are reduced to distinct (card, receipt, product) rows before the
+    segment (one row per card) is attached.
+    """
+    held = (lines.filter(F.col("receipt_id").isNotNull() & F.col("product_id").isNotNull()
+                         & F.col("card_id").isNotNull())
+            .select("card_id", "receipt_id", "product_id").distinct()
+            .join(segments.filter(F.col("card_id").isNotNull() & (F.col("cluster_name") != ""))
+                  .select("card_id", F.col("cluster_name").alias("segment")), "card_id", "inner")
+            .select("segment", "receipt_id", "product_id").distinct())
+    support = held.groupBy("segment", "product_id").agg(F.count(F.lit(1)).alias("support"))
+    frequent = held.join(support.filter(F.col("support") >= min_receipts).select("segment", "product_id"),
+                         ["segment", "product_id"], "left_semi")
+    pairs = (co_occurrence(frequent, "receipt_id", "product_id", by=["segment"])
+             .filter(F.col("baskets") >= min_receipts))
+    sa = support.select("segment", F.col("product_id").alias("item_a"), F.col("support").alias("support_a"))
+    sb = support.select("segment", F.col("product_id").alias("item_b"), F.col("support").alias("support_b"))
+    # One row per segment: the segment's receipt count.
+    receipts = held.groupBy("segment").agg(F.count_distinct("receipt_id").alias("total"))
+    out = (pairs.join(sa, ["segment", "item_a"], "inner").join(sb, ["segment", "item_b"], "inner")
+           .join(F.broadcast(receipts), "segment", "inner"))
+    return out.select(
+        "segment", F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
+        F.col("baskets").alias("receipts"), "support_a", "support_b",
+        safe_div(F.col("baskets") * F.col("total"), F.col("support_a") * F.col("support_b")).alias("lift"))
+
+
 def _jaccard_from_counts(pairs: DataFrame, sizes: DataFrame, a: str, b: str) -> DataFrame:
     na = sizes.select(F.col("item").alias(a), F.col("n").alias("n_a"))
     nb = sizes.select(F.col("item").alias(b), F.col("n").alias("n_b"))
@@ -78,6 +117,26 @@ def store_pair_card_overlap(lines: DataFrame, min_jaccard: float = 0.05) -> Data
         F.col("item_a").alias("store_a"), F.col("item_b").alias("store_b"), "jaccard")
 
 
+def store_overlap_by_month(lines: DataFrame, min_jaccard: float = 0.05) -> DataFrame:
+    """Per calendar month, the Jaccard index of the card sets of store pairs that shop in both stores.
+
+    The month trend of a pair's overlap shows whether a store draws
+    customers from its neighbour (for instance after one of them opens).
+    Pairs are reported from ``min_jaccard`` within the month.
+    """
+    visits = (lines.filter(F.col("store_id").isNotNull() & F.col("card_id").isNotNull())
+              .select(F.date_format("sale_date", "yyyy-MM").alias("month"), "card_id", "store_id").distinct())
+    sizes = visits.groupBy("month", "store_id").agg(F.count(F.lit(1)).alias("n"))
+    shared = co_occurrence(visits, "card_id", "store_id", by=["month"])
+    na = sizes.select("month", F.col("store_id").alias("item_a"), F.col("n").alias("cards_a"))
+    nb = sizes.select("month", F.col("store_id").alias("item_b"), F.col("n").alias("cards_b"))
+    scored = (shared.join(na, ["month", "item_a"], "inner").join(nb, ["month", "item_b"], "inner")
+              .withColumn("jaccard", safe_div("baskets", F.col("cards_a") + F.col("cards_b") - F.col("baskets"))))
+    return scored.filter(F.col("jaccard") >= min_jaccard).select(
+        "month", F.col("item_a").alias("store_a"), F.col("item_b").alias("store_b"),
+        F.col("baskets").alias("shared_cards"), "cards_a", "cards_b", "jaccard")
+
+
 def similar_products_by_buyers(lines: DataFrame, min_buyers: int = 50, min_jaccard: float = 0.3,
                                bands: int = 80, rows_per_band: int = 2) -> DataFrame:
     """Ordered pairs of products whose buyer sets have a Jaccard index of at least ``min_jaccard``.

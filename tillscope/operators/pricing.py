@@ -8,7 +8,7 @@ join only small category tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.config import (CUSTOMER_SEGMENTS, LEVEL2_MIN_LINES, LEVEL3_MIN_LINES, PRICE_SHARE_THRESHOLD, PRICE_TIERS,
@@ -198,3 +198,25 @@ def store_value_mix(lines: DataFrame, segments: DataFrame) -> DataFrame:
               for k, label in enumerate(CUSTOMER_SEGMENTS.labels, start=1)}
     labels["unsegmented"] = F.col("segment").isNull() | (F.col("segment") == "")
     return _segment_mix(pairs, "store_id", segs, labels, null_key_is_null=True).drop("customers")
+
+
+def price_tier_migration(lines: DataFrame, catalog: DataFrame, period: Column) -> DataFrame:
+    """Catalogue products counted by (price tier in period A, price tier in period B).
+
+    ``period`` labels every line 'A', 'B' or NULL (dropped).  Tiers are
+    computed within each period from that period's lines alone, so category
+    benchmarks are the period's own; a product without a price index in a
+    period (not sold then) counts as 'none'.  A product listed twice in the
+    catalogue under different categories counts once per distinct tier pair.
+    """
+    labelled = lines.withColumn("_period", period).filter(F.col("_period").isNotNull())
+
+    def tiers(label: str, name: str) -> DataFrame:
+        t = product_price_tiers(labelled.filter(F.col("_period") == label).drop("_period"), catalog)
+        tier = F.when(F.col("price_segment").isNull() | (F.col("price_segment") == ""), F.lit("none")) \
+            .otherwise(F.col("price_segment"))
+        return t.select("product_id", tier.alias(name)).distinct()
+
+    moved = tiers("A", "tier_a").join(tiers("B", "tier_b"), "product_id", "full_outer").select(
+        F.coalesce("tier_a", F.lit("none")).alias("tier_a"), F.coalesce("tier_b", F.lit("none")).alias("tier_b"))
+    return moved.groupBy("tier_a", "tier_b").agg(F.count(F.lit(1)).alias("products"))

@@ -353,3 +353,16 @@ def category_spend_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_attribute_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.member_attribute_quality(tables.read_table(spark, data_dir, tables.MEMBERS))
+
+
+def price_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.price_tier_migration(_lines(spark, data_dir), _catalog(spark, data_dir), _quarters())
+
+
+def basket_affinity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _lines(spark, data_dir)
+    return pairs.basket_affinity_by_segment(lines, customers.customer_segments(lines))
+
+
+def store_overlap_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pairs.store_overlap_by_month(_lines(spark, data_dir))
