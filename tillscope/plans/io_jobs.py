@@ -55,9 +55,9 @@ def stage_enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     i = tables.read_inputs(spark, data_dir)
-    built = reports.report_inputs(i)
+    built = reports.report_inputs(i, materialize=True)
     built["store_price_mix"] = pricing.store_price_mix(i.lines, built["customer_price_segments"])
-    built["labelled_sales"] = reports.labelled_from_inputs(i)
+    built["labelled_sales"] = reports.labelled_from_inputs(i, built)
     return built
 
 

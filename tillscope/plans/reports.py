@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import audits, customers, enrich, labelled, models, pairs, pricing, products, summaries
 from tillscope.sources import tables
+from tillscope.sources.storage import shared_root
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tables.Inputs:
@@ -152,27 +153,39 @@ def labelled_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_from_inputs(i)
 
 
-def report_inputs(i: tables.Inputs) -> dict[str, DataFrame]:
+def report_inputs(i: tables.Inputs, materialize: bool = False) -> dict[str, DataFrame]:
     """The labelled report's label tables, each planned from the narrowest input it needs.
 
     Scores and tiers read only the columns they use from the raw lines (the
     category path is the only attribute they need), so the four-way
     enrichment join runs once, for the line-level output itself.
+
+    With ``materialize`` the label tables that several reports share (value
+    segments, segment matrix, product tiers, card price segments: one row per
+    card or product) are checkpointed to the shared checkpoint folder, so the
+    receipt lines are scanned once per table instead of once per use.
     """
+    keep = _checkpointed(i.lines.sparkSession) if materialize else (lambda df: df)
     path_lines = enrich.lines_with_path(i.lines, i.catalog)
-    segments = customers.customer_segments(i.lines)
+    segments = keep(customers.customer_segments(i.lines))
     ranks = products.product_ranks(path_lines)
-    matrix = products.product_segment_matrix(path_lines, segments, ranks)
-    tiers = pricing.product_price_tiers(i.lines, i.catalog)
+    matrix = keep(products.product_segment_matrix(path_lines, segments, ranks))
+    tiers = keep(pricing.product_price_tiers(i.lines, i.catalog))
     return {
         "customer_segments": segments, "product_ranks": ranks, "product_segment_matrix": matrix,
         "segment_affinity_ranks": products.segment_affinity_ranks(matrix), "product_price_tiers": tiers,
-        "customer_price_segments": pricing.customer_price_segments(i.lines, tiers),
+        "customer_price_segments": keep(pricing.customer_price_segments(i.lines, tiers)),
     }
 
 
-def labelled_from_inputs(i: tables.Inputs) -> DataFrame:
-    t = report_inputs(i)
+def _checkpointed(spark: SparkSession):
+    """A function that checkpoints a DataFrame under the cluster's shared checkpoint folder."""
+    shared_root(spark)
+    return lambda df: df.checkpoint(eager=True)
+
+
+def labelled_from_inputs(i: tables.Inputs, label_tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    t = label_tables or report_inputs(i, materialize=True)
     enriched = enrich.enrich_lines(i.lines, i.catalog, i.members, i.outlets, i.store_areas)
     return labelled.labelled_sales(enriched, t["customer_segments"], t["product_segment_matrix"],
                                    t["segment_affinity_ranks"], t["product_price_tiers"],
