@@ -5,17 +5,28 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillscope.llm import mixing, packing, simhash
+from tillscope.llm import language, mixing, packing, repeats, simhash
 from tillscope.llm.texts import DOCUMENTS, stored
 from tillscope.sources.tables import read_table
 
 
+def readable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents in a language that the labelled ones among them teach to recognise."""
+    return language.drop_unreadable(docs, language.learn_languages(docs.where(language.taught(F.col("doc_id")))))
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
     return simhash.drop_near_duplicates(docs)
 
 
+def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without the passages that occur more than once."""
+    return repeats.cut_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """A sample whose tokens follow the target shares of sources, languages and topics."""
     return mixing.mix_sources(docs)
@@ -27,7 +38,9 @@ def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("language", readable),
     ("near_duplicates", one_of_each),
+    ("repeated_passages", without_repeats),
     ("mixing", mixed_sources),
     ("packing", packed),
 ]
