@@ -30,7 +30,7 @@ NEIGHBOURS = 10
 TREES = 8
 LEAF_ROWS = 256
 # Vectors that the trees are grown on, at most.
-SAMPLE_ROWS = 100_000
+SAMPLE_ROWS = 50_000
 # The search goes as far as finds this share of the true neighbours of trial queries on the sample.
 RECALL = 0.97
 TRIALS = 100
@@ -141,14 +141,15 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFram
 def nearest_in_leaves(entries: DataFrame, k: int) -> DataFrame:
     """(query_id, vec_ids, score): the nearest distinct vectors that each query meets in each of its leaves.
 
-    ``entries`` (leaf, is_row, number, vec_ids, vector) come grouped by leaf, queries first.
+    ``entries`` (leaf, is_row, query_number, limit, vec_ids, vector) come grouped by leaf,
+    queries first.  Vectors beyond a query's limit can't be among its nearest.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaf, queries, numbers, block = None, [], [], None
+        leaf, queries, block = None, [], None
         for batch in batches:
             leaves = batch.column(0).to_numpy()
             rows = batch.column(1).to_numpy(zero_copy_only=False)
-            values = batch.column(4)
+            values = batch.column(5)
             width = len(values[0]) if len(values) else 0
             flat = values.flatten().to_numpy().reshape(-1, width)
             edges = np.flatnonzero(np.diff(leaves) | (rows[1:] != rows[:-1])) + 1 if len(leaves) else []
@@ -156,28 +157,28 @@ def nearest_in_leaves(entries: DataFrame, k: int) -> DataFrame:
                 if start == end:
                     continue
                 if leaves[start] != leaf:
-                    leaf, queries, numbers, block = leaves[start], [], [], None
+                    leaf, queries, block = leaves[start], [], None
                 if not rows[start]:
-                    queries.append(flat[start:end])
-                    numbers.append(batch.column(2).to_numpy()[start:end])
+                    queries.append((flat[start:end], *(batch.column(i).to_numpy()[start:end] for i in (2, 3))))
                     continue
                 if not queries:
                     continue
                 if block is None:
-                    block = np.concatenate(queries), np.concatenate(numbers)
+                    block = tuple(map(np.concatenate, zip(*queries)))
                 for first in range(start, end, ROWS_AT_ONCE):
                     last = min(end, first + ROWS_AT_ONCE)
                     picked, scores, owners = [], [], []
-                    for query, number in zip(*block):
+                    for query, number, limit in zip(*block):
                         distance = np.sqrt(((flat[first:last] - query) ** 2).sum(axis=1))
                         # The furthest of the nearest k may be tied: all that are as near go on.
-                        limit = np.partition(distance, k - 1)[k - 1] if len(distance) > k else math.inf
+                        if len(distance) > k:
+                            limit = min(limit, np.partition(distance, k - 1)[k - 1])
                         near = np.flatnonzero(distance <= limit)
                         picked.append(near + first)
                         scores.append(distance[near])
                         owners.append(np.full(len(near), number))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(owners)), batch.column(3).take(pa.array(np.concatenate(picked))),
+                        [pa.array(np.concatenate(owners)), batch.column(4).take(pa.array(np.concatenate(picked))),
                          pa.array(np.concatenate(scores))], names=["query_number", "vec_ids", "score"])
 
     return entries.mapInArrow(search, "query_number long, vec_ids array<long>, score double")
@@ -213,36 +214,45 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     if candidates is None:
         candidates = enough_candidates(forest, sample, k + 1, random)
     first_leaf = np.cumsum([0, *(len(tree.leaf_rows) for tree in forest)])
-    shipped = spark.sparkContext.broadcast(forest)
+    shipped = spark.sparkContext.broadcast((forest, sample, [tree.leaves(sample) for tree in forest]))
 
     def in_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 flat = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
-                for number, tree in enumerate(shipped.value):
+                for number, tree in enumerate(shipped.value[0]):
                     leaf = pa.array(tree.leaves(flat) + first_leaf[number])
                     yield pa.RecordBatch.from_arrays([leaf, *batch.columns], names=["leaf", *batch.schema.names])
 
     def in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forest, sample, sample_leaves = shipped.value
         for batch in batches:
             if batch.num_rows:
                 flat = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
                 for row, query in enumerate(flat):
-                    leaves = [int(first_leaf[tree] + leaf)
-                              for tree, leaf in reached_leaves(shipped.value, query, candidates)]
-                    same = batch.take(pa.array(np.full(len(leaves), row)))
-                    yield pa.RecordBatch.from_arrays([pa.array(leaves, pa.int64()), *same.columns],
-                                                     names=["leaf", *batch.schema.names])
+                    reached = reached_leaves(forest, query, candidates)
+                    # The search over the sampled vectors alone bounds the distance of the nearest.
+                    met = np.zeros(len(sample), dtype=bool)
+                    for tree in range(len(forest)):
+                        met |= np.isin(sample_leaves[tree], [leaf for number, leaf in reached if number == tree])
+                    distance = np.sqrt(((sample[met] - query) ** 2).sum(axis=1))
+                    limit = np.partition(distance, k)[k] if len(distance) > k else math.inf
+                    same = batch.take(pa.array(np.full(len(reached), row)))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([int(first_leaf[tree] + leaf) for tree, leaf in reached], pa.int64()),
+                         pa.array(np.full(len(reached), limit)), *same.columns],
+                        names=["leaf", "limit", *batch.schema.names])
 
     # Equal query vectors search once.
     asked = stored(asked.withColumn("query_number", F.xxhash64("vector")), "queries")
     searched = asked.select("query_number", "vector").dropDuplicates(["query_number"])
-    columns = ["leaf", "is_row", "query_number", "vec_ids", "vector"]
+    columns = ["leaf", "is_row", "query_number", "limit", "vec_ids", "vector"]
     index = points.select("vec_ids", "vector").mapInArrow(
         in_leaves, "leaf long, vec_ids array<long>, vector array<double>").select(
-        "leaf", F.lit(True).alias("is_row"), F.lit(0).cast("long").alias("query_number"), "vec_ids", "vector")
-    visits = searched.mapInArrow(in_reach, "leaf long, query_number long, vector array<double>").select(
-        "leaf", F.lit(False).alias("is_row"), "query_number", F.array().cast("array<long>").alias("vec_ids"), "vector")
+        "leaf", F.lit(True).alias("is_row"), F.lit(0).cast("long").alias("query_number"),
+        F.lit(0.0).alias("limit"), "vec_ids", "vector")
+    visits = searched.mapInArrow(in_reach, "leaf long, limit double, query_number long, vector array<double>").select(
+        "leaf", F.lit(False).alias("is_row"), "query_number", "limit", F.array().cast("array<long>").alias("vec_ids"), "vector")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     entries = index.select(columns).unionByName(visits.select(columns)).repartition(
         partitions, "leaf").sortWithinPartitions("leaf", "is_row")
