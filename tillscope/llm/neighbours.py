@@ -185,17 +185,15 @@ def nearest_in_leaves(entries: DataFrame, k: int) -> DataFrame:
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
-                       candidates: float | None = None,
-                       id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+                       candidates: float | None = None, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score``, the Euclidean distance, of each query's nearest vectors.
 
     A query's own id is no candidate; equal distances rank by id.  Vectors that
     are null, zero or hold null or non-finite numbers take no part, nor do those
-    of another length than the most common.  Equal vectors are
-    indexed once with their smallest ``k + 1`` ids, all that can be among the
+    of another length than the most common.  Equal vectors are indexed once with their smallest ``k + 1`` ids, all that can be among the
     nearest ``k``.  ``candidates`` is how many sampled vectors the reached leaves
-    hold together; by default it is measured on the sample.  An id that occurs in several rows keeps its nearest one; an
-    empty table gives an empty result.
+    hold together; by default it is measured on the sample.  An id that occurs in
+    several rows keeps its nearest one; an empty table gives an empty result.
     """
     spark = vectors.sparkSession
     usable = usable_vectors(vectors, id_col, vector_col)
@@ -207,8 +205,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     copy = Window.partitionBy("vector").orderBy("vec_id")
     points = stored(usable.withColumn("copy", F.row_number().over(copy)).where(F.col("copy") <= k + 1)
                     .groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("vec_ids")), "index-vectors")
-    sample = np.array([row.vector for row in points.orderBy(F.xxhash64("vector")).limit(SAMPLE_ROWS)
-                       .select("vector").collect()]).reshape(-1, width)
+    sampled = points.orderBy(F.xxhash64("vector")).limit(SAMPLE_ROWS).select("vector").collect()
+    sample = np.array([row.vector for row in sampled], dtype=float).reshape(len(sampled), width)
     random = np.random.default_rng(SEED)
     forest = [grow_tree(sample, random) for _ in range(TREES)] if len(sample) else []
     if candidates is None:

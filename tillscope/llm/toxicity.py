@@ -120,8 +120,8 @@ def fit_toxicity(toxic: Sequence[str], ordinary: Sequence[str]) -> ToxicityModel
     pair = [compressor(content) for content in contents]
     texts = [*toxic[len(learned[0]):], *ordinary[len(learned[1]):]]
     truth = np.repeat([1.0, 0.0], [len(toxic) - len(learned[0]), len(ordinary) - len(learned[1])])
-    measures = np.array([distance_measures(text, *pair) for text in texts]).reshape(len(texts), -1)
     size = len(distance_measures("", *pair))
+    measures = np.array([distance_measures(text, *pair) for text in texts]).reshape(len(texts), size)
     centre, scale, weights = np.zeros(size), np.ones(size), np.zeros(size + 1)
     if 0 < truth.sum() < len(truth):
         centre, scale = measures.mean(axis=0), measures.std(axis=0) + 1e-9
