@@ -122,6 +122,15 @@ def test_daily_forecast_beats_baseline(spark, lines):
     assert fc.select("sale_date").distinct().count() == 14
 
 
+def test_every_card_has_a_spend_forecast(spark):
+    d = sf_dir("sf0.001")
+    lines, members = (tables.read_table(spark, d, t) for t in (tables.LINES, tables.MEMBERS))
+    cards = {r[0] for r in lines.select("card_id").union(members.select("client_id")).distinct().collect()} - {None}
+    forecast = reports.customer_spend_forecast(spark, d).collect()
+    assert len(forecast) == len(cards) and {r.card_id for r in forecast} == cards
+    assert all(r.forecast_spend >= 0 for r in forecast)
+
+
 def test_recommendations_are_unbought(spark):
     d = sf_dir("sf0.001")
     lines = tables.read_table(spark, d, tables.LINES)

@@ -42,7 +42,13 @@ def test_restarted_run_equals_clean_run_and_publishes_once(spark, scratch_dir, e
         with pytest.raises(pipeline.StoppedEarly):
             pipeline.full_run(spark, inputs, scratch_dir, run_id="r1", until=stop)
         assert pipeline.published_reports(spark, scratch_dir).count() == 0
-    assert _counts(pipeline.full_run(spark, inputs, scratch_dir, run_id="r1")) == expected_counts
+    for _ in range(2):
+        published = pipeline.full_run(spark, inputs, scratch_dir, run_id="r1")
+        assert published.count() == len(pipeline.REPORTS)
+        assert _counts(published) == expected_counts
+    first = pipeline.published_report_paths(spark, scratch_dir)
+    pipeline.recompute_from_staged(spark, scratch_dir)
+    assert not set(first.values()) & set(pipeline.published_report_paths(spark, scratch_dir).values())
 
 
 def test_recompute_from_staged_matches(spark, scratch_dir, expected_counts):

@@ -87,8 +87,3 @@ PRICE_SHARE_THRESHOLD = 0.35
 
 # Number of customer value segments, and of per-segment affinity reports.
 SEGMENT_COUNT = len(CUSTOMER_SEGMENT_LABELS)
-
-# Largest lookup table, in rows, that is shipped whole to every executor for a
-# join (at a few hundred bytes per catalogue row, some tens of megabytes).
-# Larger lookups are joined by shuffling both sides on the key.
-BROADCAST_MAX_ROWS = 100_000

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.expressions import category_path
-from tillscope.functions.joins import broadcast_small_lookups, left_lookup
 from tillscope.sources.tables import CATALOG_COLUMNS, LINE_COLUMNS, MEMBER_ATTRIBUTES
 
 ENRICHED_COLUMNS = LINE_COLUMNS + CATALOG_COLUMNS[1:] + (
@@ -33,20 +32,13 @@ def enrich_lines(lines: DataFrame, catalog: DataFrame, members: DataFrame,
 
     ``members`` must already have its '-' placeholders read as NULL.  The
     category path is computed after the join, so lines of unknown products
-    get '' like the NULL product.  The four lookups are size-checked for
-    broadcasting in one small job; a lookup past the bound is joined by
-    shuffling on its key instead.
+    get '' like the NULL product.  Spark broadcasts the lookups that are small
+    in bytes and joins the others by shuffle.
     """
-    cat, stores, mem, areas = broadcast_small_lookups([
-        catalog.select(*CATALOG_COLUMNS),
-        outlets.select("store_id", "store_name", "city"),
-        members.select(F.col("client_id").alias("card_id"), *MEMBER_ATTRIBUTES),
-        store_areas.select("store_id", "store_area", "area_cluster"),
-    ])
-    out = lines.join(cat, "product_id", "left")
-    out = out.join(stores, "store_id", "left")
-    out = out.join(mem, "card_id", "left")
-    out = out.join(areas, "store_id", "left")
+    out = lines.join(catalog.select(*CATALOG_COLUMNS), "product_id", "left")
+    out = out.join(outlets.select("store_id", "store_name", "city"), "store_id", "left")
+    out = out.join(members.select(F.col("client_id").alias("card_id"), *MEMBER_ATTRIBUTES), "card_id", "left")
+    out = out.join(store_areas.select("store_id", "store_area", "area_cluster"), "store_id", "left")
     out = out.withColumn("group_id", category_path("group1", "group2", "group3"))
     return out.select(*ENRICHED_COLUMNS)
 
@@ -60,5 +52,5 @@ def lines_with_path(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     if "group_id" in lines.columns:
         return lines
     paths = category_paths(catalog)
-    return left_lookup(lines, paths, "product_id").withColumn(
+    return lines.join(paths, "product_id", "left").withColumn(
         "group_id", F.coalesce(F.col("group_id"), F.lit("")))

@@ -35,7 +35,7 @@ def customer_kmeans_segments(lines: DataFrame, k: int = 6, seed: int = 11, max_i
     fixed point: every centre is the mean of its cards and every card sits
     with its nearest centre.  Clusters are renumbered by the ascending sum of
     their centre's coordinates; ``distance`` is the Euclidean distance to the
-    card's centre.
+    card's centre.  Raises when the centres still move after ``max_iter``.
     """
     points = customer_scores(lines).filter(
         F.col("card_id").isNotNull() & F.col(KMEANS_FEATURES[0]).isNotNull()
@@ -43,6 +43,8 @@ def customer_kmeans_segments(lines: DataFrame, k: int = 6, seed: int = 11, max_i
     vectors = VectorAssembler(inputCols=list(KMEANS_FEATURES), outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||",
                    featuresCol="features", predictionCol="raw_cluster").fit(vectors)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means has not converged after {max_iter} iterations")
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     order = sorted(range(len(centres)), key=lambda i: (sum(centres[i]), i))
     renumber = {old: new for new, old in enumerate(order)}
@@ -151,17 +153,17 @@ def store_daily_series(lines: DataFrame) -> DataFrame:
             .select("store_id", "sale_date", F.coalesce("amount", F.lit(0.0)).alias("actual")))
 
 
-def store_daily_sales_forecast(lines: DataFrame, horizon: int = 14, history: int = 84) -> DataFrame:
+def store_daily_sales_forecast(lines: DataFrame, horizon: int = 14) -> DataFrame:
     """Forecast each store's last ``horizon`` days from the days before.
 
     Daily store sales are skewed by occasional large baskets and show no
-    weekday pattern, so the forecast is the median of the store's previous
-    ``history`` days, which minimises absolute error better than a mean.
+    weekday pattern, so the forecast is the median of all the store's days
+    before, which minimises absolute error better than a mean.
     """
     series = store_daily_series(lines)
     last = lines.select(F.max("sale_date")).scalar()
     cut = F.date_sub(last, horizon - 1)
-    train = series.filter((F.col("sale_date") < cut) & (F.col("sale_date") >= F.date_sub(cut, history)))
+    train = series.filter(F.col("sale_date") < cut)
     level = train.groupBy("store_id").agg(F.median("actual").alias("forecast"))
     test = series.filter(F.col("sale_date") >= cut)
     return test.join(level, "store_id", "left").select(
@@ -181,40 +183,48 @@ def baseline_daily_forecast(lines: DataFrame, horizon: int = 14) -> DataFrame:
 
 # --- customer spend forecast -------------------------------------------------------------
 
-SPEND_FEATURES = ("log_spend", "log_receipts", "log_days", "log_recency", "months")
+SPEND_FEATURES = ("log_spend", "log_recent_spend", "log_receipts", "log_days", "log_recency", "months")
 
 
-def _quarter_features(lines: DataFrame, start: Column, end: Column) -> DataFrame:
-    window = lines.filter(F.col("card_id").isNotNull() & (F.col("sale_date") >= start)
-                          & (F.col("sale_date") < end) & (F.col("receipt_type") == SALE))
-    agg = window.groupBy("card_id").agg(
-        F.sum("amount").alias("spend"), F.count_distinct("receipt_id").alias("receipts"),
-        F.count_distinct("sale_date").alias("days"), F.datediff(end, F.max("sale_date")).alias("recency"),
-        F.count_distinct(F.date_format("sale_date", "yyyy-MM")).alias("months"))
-    return agg.select("card_id", "spend", *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(f"log_{c}")
-                                            for c in ("spend", "receipts", "days", "recency")],
-                      F.col("months").cast("double").alias("months"))
+def _card_history(cards: DataFrame, lines: DataFrame, recent: Column, end: Column) -> DataFrame:
+    """Every card with features of all its sales before ``end``; zeros for a card without any.
 
-
-def customer_spend_forecast(lines: DataFrame, quarter_months: int = 3) -> DataFrame:
-    """Forecast each card's sale spend over the quarter after the data.
-
-    A linear model learns next-quarter spend from one quarter's activity (the
-    second-to-last quarter's features against the last quarter's spend) and
-    is applied to the last quarter's activity.  Forecasts are floored at 0.
+    Lines are reduced to receipts first, so the distinct counts run on few rows.
+    """
+    sales = lines.filter(F.col("card_id").isNotNull() & (F.col("sale_date") < end) & (F.col("receipt_type") == SALE))
+    receipts = sales.groupBy("card_id", "receipt_id", "sale_date").agg(F.sum("amount").alias("amount"))
+    days = receipts.groupBy("card_id", "sale_date").agg(F.sum("amount").alias("amount"), F.count("receipt_id").alias("receipts"))
+    late = F.when(F.col("sale_date") >= recent, F.col("amount"))
+    history = days.groupBy("card_id").agg(
+        F.sum("amount").alias("spend"), F.sum(late).alias("recent_spend"), F.sum("receipts").alias("receipts"),
+        F.count(F.lit(1)).alias("days"), F.datediff(end, F.max("sale_date")).alias("recency"),
+        F.count_distinct(F.trunc("sale_date", "month")).cast("double").alias("months"))
+    logs = [F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))).alias(f"log_{c}")
+            for c in ("spend", "recent_spend", "receipts", "days", "recency")]
+    return cards.join(history, "card_id", "left").select(
+        "card_id", F.coalesce("recent_spend", F.lit(0.0)).alias("recent_spend"), *logs,
+        F.coalesce("months", F.lit(0.0)).alias("months"))
+
+
+def customer_spend_forecast(lines: DataFrame, members: DataFrame, quarter_months: int = 3) -> DataFrame:
+    """Forecast the sale spend of every card, on the lines or among the members, over the quarter after the data.
+
+    A linear model learns the last quarter's spend from all sales before it and
+    is applied to all sales.  Forecasts are floored at 0.
     """
     last = lines.select(F.max("sale_date")).scalar()
     end = F.date_add(F.lit(last), 1)
     mid = F.add_months(end, -quarter_months)
     start = F.add_months(end, -2 * quarter_months)
-    earlier = _quarter_features(lines, start, mid)
-    recent = _quarter_features(lines, mid, end)
-    label = recent.select("card_id", F.col("spend").alias("label"))
-    train = earlier.join(label, "card_id", "left").fillna(0.0, ["label"])
+    cards = (lines.select("card_id").unionByName(members.select(F.col("client_id").alias("card_id")))
+             .filter(F.col("card_id").isNotNull()).distinct())
+    now = _card_history(cards, lines, mid, end)
+    label = now.select("card_id", F.col("recent_spend").alias("label"))
+    train = _card_history(cards, lines, start, mid).join(label, "card_id")
     assembler = VectorAssembler(inputCols=list(SPEND_FEATURES), outputCol="features")
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01).fit(assembler.transform(train))
-    scored = model.transform(assembler.transform(recent))
-    return scored.select("card_id", F.col("spend").alias("last_quarter_spend"),
+    scored = model.transform(assembler.transform(now))
+    return scored.select("card_id", F.col("recent_spend").alias("last_quarter_spend"),
                          F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_spend"))
 
 

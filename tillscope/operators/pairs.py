@@ -117,12 +117,12 @@ def store_pair_card_overlap(lines: DataFrame, min_jaccard: float = 0.05) -> Data
         F.col("item_a").alias("store_a"), F.col("item_b").alias("store_b"), "jaccard")
 
 
-def store_overlap_by_month(lines: DataFrame, min_jaccard: float = 0.05) -> DataFrame:
+def store_overlap_by_month(lines: DataFrame) -> DataFrame:
     """Per calendar month, the Jaccard index of the card sets of store pairs that shop in both stores.
 
     The month trend of a pair's overlap shows whether a store draws
     customers from its neighbour (for instance after one of them opens).
-    Pairs are reported from ``min_jaccard`` within the month.
+    Every pair that shares a card in the month is reported.
     """
     visits = (lines.filter(F.col("store_id").isNotNull() & F.col("card_id").isNotNull())
               .select(F.date_format("sale_date", "yyyy-MM").alias("month"), "card_id", "store_id").distinct())
@@ -132,7 +132,7 @@ def store_overlap_by_month(lines: DataFrame, min_jaccard: float = 0.05) -> DataF
     nb = sizes.select("month", F.col("store_id").alias("item_b"), F.col("n").alias("cards_b"))
     scored = (shared.join(na, ["month", "item_a"], "inner").join(nb, ["month", "item_b"], "inner")
               .withColumn("jaccard", safe_div("baskets", F.col("cards_a") + F.col("cards_b") - F.col("baskets"))))
-    return scored.filter(F.col("jaccard") >= min_jaccard).select(
+    return scored.select(
         "month", F.col("item_a").alias("store_a"), F.col("item_b").alias("store_b"),
         F.col("baskets").alias("shared_cards"), "cards_a", "cards_b", "jaccard")
 

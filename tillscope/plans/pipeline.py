@@ -53,7 +53,8 @@ PARALLEL_EXPORTS = frozenset({"labelled_sales"})
 STEP_SCHEMA = T.StructType([T.StructField("step", T.StringType()), T.StructField("path", T.StringType())])
 PUBLISHED_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("report", T.StringType()),
-    T.StructField("path", T.StringType()), T.StructField("rows", T.LongType())])
+    T.StructField("path", T.StringType()), T.StructField("rows", T.LongType()),
+    T.StructField("published", T.StringType())])
 COUNTS_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
 
 
@@ -119,6 +120,10 @@ class Run:
         if self.until == step:
             raise StoppedEarly(step)
 
+    def _published(self) -> bool:
+        known = read_parquet_or_none(self.spark, self.published_path)
+        return known is not None and not known.filter(F.col("run_id") == self.run_id).isEmpty()
+
     def table(self, step: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The step's table: read back if the step is done, else built, written and recorded."""
         done = self._done().get(step)
@@ -157,7 +162,12 @@ class Run:
         return self.spark.read.parquet(lines_path), self.spark.read.parquet(catalog_path)
 
     def reports(self, lines: DataFrame, catalog: DataFrame) -> DataFrame:
-        """Compute, export and publish the thirteen reports from staged lines and catalogue."""
+        """Compute, export and publish the thirteen reports from staged lines and catalogue.
+
+        A run is published once: restarted after that, it changes nothing.
+        """
+        if self._published():
+            return published_reports(self.spark, self.out_dir)
         segments = self.table("customer_segments", lambda: customers.customer_segments(lines))
         ranks = self.table("product_ranks", lambda: products.product_ranks(lines))
         matrix = self.table("product_segment_matrix",
@@ -175,10 +185,10 @@ class Run:
                   "store_price_mix": store_mix, "labelled_sales": labelled_lines}
         for k in range(1, SEGMENT_COUNT + 1):
             tables[f"segment_affinity_{k}"] = affinity.filter(F.col("segment") == k)
-        published = []
+        published, now = [], time_id()
         for name in REPORTS:
             path = self.export(name, tables[name], report_order(name))
-            published.append((self.run_id, name, path, tables[name].count()))
+            published.append((self.run_id, name, path, tables[name].count(), now))
         if self.until == "publish":
             raise StoppedEarly("publish")
         self.spark.createDataFrame(published, PUBLISHED_SCHEMA).coalesce(1).write.mode("append") \
@@ -187,20 +197,20 @@ class Run:
 
 
 def published_reports(spark: SparkSession, out_dir: str) -> DataFrame:
-    """(report, rows) of the newest complete run published under ``out_dir``."""
+    """(report, rows) of the run that was published last under ``out_dir``."""
     pub = read_parquet_or_none(spark, f"{out_dir.rstrip('/')}/_published")
     if pub is None:
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    latest = pub.select(F.max("run_id")).scalar()
-    return pub.filter(F.col("run_id") == latest).select("report", "rows")
+    latest = pub.select(F.max("published")).scalar()
+    return pub.filter(F.col("published") == latest).select("report", "rows")
 
 
 def published_report_paths(spark: SparkSession, out_dir: str) -> dict[str, str]:
     pub = read_parquet_or_none(spark, f"{out_dir.rstrip('/')}/_published")
     if pub is None:
         return {}
-    latest = pub.select(F.max("run_id")).scalar()
-    return {r["report"]: r["path"] for r in pub.filter(F.col("run_id") == latest).collect()}
+    latest = pub.select(F.max("published")).scalar()
+    return {r["report"]: r["path"] for r in pub.filter(F.col("published") == latest).collect()}
 
 
 def full_run(spark: SparkSession, inputs: Inputs, out_dir: str, run_id: str | None = None,

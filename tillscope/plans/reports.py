@@ -350,7 +350,7 @@ def store_daily_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.customer_spend_forecast(_lines(spark, data_dir))
+    return models.customer_spend_forecast(_lines(spark, data_dir), tables.read_table(spark, data_dir, tables.MEMBERS))
 
 
 def customer_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
