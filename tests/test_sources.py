@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from support import sf_dir
@@ -114,3 +116,26 @@ def test_ledger_loads_each_file_once(spark, scratch_dir):
     got = exports.read_staged_lines(spark, staged)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert LoadLedger(spark, staged).loaded_names() == set(names)
+
+
+def test_inference_follows_quotes_and_date_formats(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "quoted.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write('name;n;day\n"a ""b""; c";7;31.01.2026\n')
+    df = csv_io.read_csv(spark, path, date_format="dd.MM.yyyy")
+    assert [kind for _, kind in df.dtypes] == ["string", "int", "date"]
+    assert tuple(df.first()) == ('a "b"; c', 7, datetime.date(2026, 1, 31))
+
+
+def test_large_report_reads_back_in_order_from_several_parts(spark, scratch_dir):
+    df = spark.range(50_000).selectExpr("IF(id % 100 = 0, NULL, hash(id)) AS v", "repeat('x', 200) AS s")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path = csv_io.write_csv(df, os.path.join(scratch_dir, "report"), [F.asc_nulls_last("v")])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(name for name in os.listdir(path) if name.startswith("part-"))
+    values = [r.v for part in parts for r in csv_io.read_report_csv(spark, os.path.join(path, part), df.schema).collect()]
+    known = [v for v in values if v is not None]
+    assert len(parts) > 1 and len(values) == 50_000
+    assert values[:len(known)] == sorted(known)

@@ -132,6 +132,6 @@ def export_reports_source_bytes(spark: SparkSession, data_dir: str) -> DataFrame
     rows = []
     for name in source_profile.FILE_SUFFIXES:
         path = source_profile.write_source_report(name, built[name], out_dir, pipeline.report_order(name))
-        lines = spark.read.text(path)
-        rows.append((path.rsplit("/", 1)[1], lines.count() - 1, csv_io.header_of(spark, path)))
+        back = spark.read.options(**csv_io.READ_OPTIONS).csv(path)
+        rows.append((path.rsplit("/", 1)[1], back.count(), csv_io.header_of(spark, path)))
     return spark.createDataFrame(rows, SOURCE_FILES_SCHEMA)

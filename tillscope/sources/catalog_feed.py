@@ -36,8 +36,8 @@ def clean_placeholders_literal(feed: DataFrame) -> DataFrame:
 
 
 def write_lines(feed: DataFrame, path: str) -> str:
-    """Write the lines as UTF-8 text, one file, in line order."""
-    feed.orderBy("line_no").coalesce(1).select("line").write.mode("errorifexists").text(path)
+    """Write the lines as UTF-8 text: the part files, in name order, hold them in line order."""
+    feed.orderBy("line_no").select("line").write.mode("errorifexists").text(path)
     return path
 
 
