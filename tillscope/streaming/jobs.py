@@ -1,12 +1,11 @@
 """Structured Streaming jobs over receipt lines arriving as files.
 
 Every job reads the landing folder of receipt export files as a stream
-(oldest files first), keeps its running state in Spark's state store under
-the job's checkpoint folder, and publishes its table through ``EpochTable``.
-Stopping and restarting a job resumes from the checkpoint: no line is lost
+(oldest files first) and folds each micro-batch into an ``EpochTable``.
+Stopping and restarting a job resumes from its checkpoint: no line is lost
 or counted twice.  None of them sets a watermark, because a line may arrive
-weeks after its sale date and must still count; the state therefore holds
-one row per key of the job's grain, which is also the size of its result.
+weeks after its sale date and must still count; the tables hold one row per
+key of the job's grain, and a batch rewrites only the parts with its keys.
 
 ``run_*`` processes everything available and returns; call it again, later,
 to process newly arrived files.  ``read_*`` gives the job's current result.
@@ -14,6 +13,8 @@ to process newly arrived files.  ``read_*`` gives the job's current result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -22,7 +23,7 @@ from tillscope.config import RETURN, SALE
 from tillscope.operators import customers
 from tillscope.operators.audits import LATE_AFTER_DAYS, load_lag_days, utc_date
 from tillscope.sources.tables import LINE_SCHEMA
-from tillscope.streaming.tables import EpochTable, null_safe_match
+from tillscope.streaming.tables import EpochTable
 
 # Sketch size of the daily distinct-card estimate: 2^16 registers, a relative
 # standard error of about 0.4%.
@@ -44,8 +45,12 @@ def _run(query_builder, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _table(spark: SparkSession, work_dir: str, name: str, keys: tuple[str, ...]) -> EpochTable:
-    return EpochTable(spark, f"{work_dir.rstrip('/')}/{name}", keys)
+def _run_batches(lines: DataFrame, publish: Callable[[DataFrame, int], object], checkpoint: str) -> None:
+    _run(lines.writeStream.foreachBatch(publish), checkpoint)
+
+
+def _no_lines(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], LINE_SCHEMA)
 
 
 # --- ingest ---------------------------------------------------------------
@@ -69,39 +74,39 @@ def read_receipt_ingest(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # --- per-card activity and segments -------------------------------------------
 
-VISIT_KEYS = ("card_id", "month", "time_slot")
+def _visits(spark: SparkSession, work_dir: str) -> EpochTable:
+    """Quantity and spend per (card, month, time slot), from which every activity figure follows."""
+    return EpochTable(spark, f"{work_dir}/visit_partials", ("card_id", "month", "time_slot"), "card_id",
+                      {"prod_count": F.sum, "buy_sum": F.sum})
+
+
+def _activity(spark: SparkSession, work_dir: str) -> EpochTable:
+    return EpochTable(spark, f"{work_dir}/customer_activity", ("card_id",), "card_id")
 
 
-def _visit_stream(lines: DataFrame) -> DataFrame:
-    return (customers.sale_lines(lines)
-            .withColumn("month", F.date_format("sale_date", "yyyy-MM"))
-            .groupBy(*VISIT_KEYS)
-            .agg(F.sum("quantity").alias("prod_count"), F.sum("amount").alias("buy_sum")))
+def _segments(spark: SparkSession, work_dir: str) -> EpochTable:
+    return EpochTable(spark, f"{work_dir}/customer_segments", ("card_id",), "card_id")
 
 
 def run_customer_activity(spark: SparkSession, landing_dir: str, work_dir: str,
                           max_files_per_trigger: int | None = None) -> None:
     """Keep per-card activity current; a late line updates its card's row.
 
-    The state is the per (card, month, time slot) sums; each batch recomputes
-    the activity rows of the cards it touched from the merged partials.
+    Visits and activity are split into parts by card in the same way, so the
+    activity of a part follows from the visits of that part alone.
     """
-    partials = _table(spark, work_dir, "visit_partials", VISIT_KEYS)
-    activity = _table(spark, work_dir, "customer_activity", ("card_id",))
+    visits, activity = _visits(spark, work_dir), _activity(spark, work_dir)
 
-    def publish(updates: DataFrame, epoch: int) -> None:
-        merged = partials.upsert(epoch, updates)
-        cards = updates.select("card_id").distinct()
-        touched = merged.join(cards, null_safe_match(merged, cards, ["card_id"]), "left_semi")
-        activity.upsert(epoch, customers.activity_from_partials(touched))
+    def publish(batch: DataFrame, epoch: int) -> None:
+        merged = visits.merge(epoch, customers.visit_partials(batch))
+        activity.store(epoch, customers.activity_from_partials(merged))
 
-    stream = _visit_stream(receipt_stream(spark, landing_dir, max_files_per_trigger))
-    _run(stream.writeStream.outputMode("update").foreachBatch(publish), f"{work_dir}/_checkpoints/activity")
+    _run_batches(receipt_stream(spark, landing_dir, max_files_per_trigger), publish,
+                 f"{work_dir}/_checkpoints/activity")
 
 
 def read_customer_activity(spark: SparkSession, work_dir: str) -> DataFrame:
-    df = _table(spark, work_dir, "customer_activity", ("card_id",)).current()
-    return df.select(*customers.ACTIVITY_COLUMNS)
+    return _activity(spark, work_dir).read(customers.customer_activity(_no_lines(spark)))
 
 
 def run_segment_refresh(spark: SparkSession, landing_dir: str, work_dir: str,
@@ -109,87 +114,124 @@ def run_segment_refresh(spark: SparkSession, landing_dir: str, work_dir: str,
     """Keep the stored value segments current as lines arrive.
 
     The scores are scaled by means over all cards, so one batch can move any
-    card.  Each batch rescores all cards from the merged partials and upserts
-    the rows whose values changed.
+    card.  Each batch rescores all cards from the merged visits and stores the
+    parts in which a row changed.
     """
-    partials = _table(spark, work_dir, "visit_partials", VISIT_KEYS)
-    segments = _table(spark, work_dir, "customer_segments", ("card_id",))
+    visits, segments = _visits(spark, work_dir), _segments(spark, work_dir)
 
-    def publish(updates: DataFrame, epoch: int) -> None:
-        merged = partials.upsert(epoch, updates)
+    def publish(batch: DataFrame, epoch: int) -> None:
+        visits.merge(epoch, customers.visit_partials(batch))
+        known = visits.current(epoch + 1)
+        if known is None:
+            return
         fresh = customers.segments_from_scores(
-            customers.customer_scores_from_activity(customers.activity_from_partials(merged)))
-        stored = segments.current(before_epoch=epoch)
-        changed = fresh if stored is None else fresh.exceptAll(stored.select(*fresh.columns))
-        segments.upsert(epoch, changed)
+            customers.customer_scores_from_activity(customers.activity_from_partials(known))).persist()
+        try:
+            stored = segments.current(epoch)
+            if stored is None:
+                segments.store(epoch, fresh)
+            else:
+                changed = segments.parts_of(fresh.exceptAll(stored.select(*fresh.columns)))
+                segments.store(epoch, fresh.filter(segments.part().isin(changed)))
+        finally:
+            fresh.unpersist()
 
-    stream = _visit_stream(receipt_stream(spark, landing_dir, max_files_per_trigger))
-    _run(stream.writeStream.outputMode("update").foreachBatch(publish), f"{work_dir}/_checkpoints/segments")
+    _run_batches(receipt_stream(spark, landing_dir, max_files_per_trigger), publish,
+                 f"{work_dir}/_checkpoints/segments")
 
 
 def read_segment_refresh(spark: SparkSession, work_dir: str) -> DataFrame:
-    df = _table(spark, work_dir, "customer_segments", ("card_id",)).current()
-    return df.select(*customers.SEGMENT_COLUMNS)
+    return _segments(spark, work_dir).read(customers.customer_segments(_no_lines(spark)))
 
 
 # --- store days -----------------------------------------------------------------
 
-RECEIPT_DAY_KEYS = ("store_id", "sale_date", "receipt_id")
-DAY_KEYS = ("store_id", "sale_date")
+def receipts_by_day(lines: DataFrame) -> DataFrame:
+    """Lines, sales and returns per (store, day, receipt)."""
+    return lines.groupBy("store_id", "sale_date", "receipt_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.when(F.col("receipt_type") == SALE, F.col("amount")).otherwise(F.lit(0.0))).alias("sale_amount"),
+        F.sum(F.when(F.col("receipt_type") == RETURN, F.col("amount")).otherwise(F.lit(0.0))).alias("return_amount"))
+
+
+def store_days(receipts: DataFrame) -> DataFrame:
+    """Lines, distinct receipts, sales and returns per (store, day)."""
+    return receipts.groupBy("store_id", "sale_date").agg(
+        F.sum("lines").cast("long").alias("lines"), F.count("receipt_id").alias("receipts"),
+        F.sum("sale_amount").alias("sale_amount"), F.sum("return_amount").alias("return_amount"))
+
+
+def _receipt_days(spark: SparkSession, work_dir: str) -> EpochTable:
+    return EpochTable(spark, f"{work_dir}/receipt_days", ("store_id", "sale_date", "receipt_id"), "sale_date",
+                      {"lines": F.sum, "sale_amount": F.sum, "return_amount": F.sum})
+
+
+def _store_days(spark: SparkSession, work_dir: str) -> EpochTable:
+    return EpochTable(spark, f"{work_dir}/store_daily_sales", ("store_id", "sale_date"), "sale_date")
 
 
 def run_store_daily_sales(spark: SparkSession, landing_dir: str, work_dir: str,
                           max_files_per_trigger: int | None = None) -> None:
     """Per store and day: lines, receipts, sales and returns; late lines correct their day.
 
-    The state is kept per (store, day, receipt) so the distinct receipt count
-    stays exact; each batch republishes the days it touched.
+    Receipts are kept one by one, so the distinct receipt count stays exact.
+    Both tables are split into parts by day: a batch rewrites the days it
+    brings lines for and the few that share a part with them.
     """
-    per_receipt = _table(spark, work_dir, "receipt_days", RECEIPT_DAY_KEYS)
-    daily = _table(spark, work_dir, "store_daily_sales", DAY_KEYS)
+    receipts, days = _receipt_days(spark, work_dir), _store_days(spark, work_dir)
 
-    def publish(updates: DataFrame, epoch: int) -> None:
-        merged = per_receipt.upsert(epoch, updates)
-        days = updates.select(*DAY_KEYS).distinct()
-        touched = merged.join(days, null_safe_match(merged, days, list(DAY_KEYS)), "left_semi")
-        daily.upsert(epoch, touched.groupBy(*DAY_KEYS).agg(
-            F.sum("lines").cast("long").alias("lines"), F.count("receipt_id").alias("receipts"),
-            F.sum("sale_amount").alias("sale_amount"), F.sum("return_amount").alias("return_amount")))
+    def publish(batch: DataFrame, epoch: int) -> None:
+        days.store(epoch, store_days(receipts.merge(epoch, receipts_by_day(batch))))
 
-    lines = receipt_stream(spark, landing_dir, max_files_per_trigger)
-    stream = lines.groupBy(*RECEIPT_DAY_KEYS).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.when(F.col("receipt_type") == SALE, F.col("amount")).otherwise(F.lit(0.0))).alias("sale_amount"),
-        F.sum(F.when(F.col("receipt_type") == RETURN, F.col("amount")).otherwise(F.lit(0.0))).alias("return_amount"))
-    _run(stream.writeStream.outputMode("update").foreachBatch(publish), f"{work_dir}/_checkpoints/store_days")
+    _run_batches(receipt_stream(spark, landing_dir, max_files_per_trigger), publish,
+                 f"{work_dir}/_checkpoints/store_days")
 
 
 def read_store_daily_sales(spark: SparkSession, work_dir: str) -> DataFrame:
-    return _table(spark, work_dir, "store_daily_sales", DAY_KEYS).current().select(
-        "store_id", "sale_date", "lines", "receipts", "sale_amount", "return_amount")
+    return _store_days(spark, work_dir).read(store_days(receipts_by_day(_no_lines(spark))))
 
 
 # --- loading lateness ------------------------------------------------------------
 
-def run_late_line_monitor(spark: SparkSession, landing_dir: str, work_dir: str,
-                          max_files_per_trigger: int | None = None) -> None:
+def loads_by_day(lines: DataFrame) -> DataFrame:
     """Per loading day (UTC): lines loaded, late lines and the largest lag."""
-    table = _table(spark, work_dir, "late_lines", ("load_day",))
-    lines = receipt_stream(spark, landing_dir, max_files_per_trigger)
     lag = load_lag_days(lines)
-    stream = lines.groupBy(utc_date("loaded_at").alias("load_day")).agg(
+    return lines.groupBy(utc_date("loaded_at").alias("load_day")).agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.when(lag > LATE_AFTER_DAYS, True)).alias("late_lines"),
         F.max(lag).cast("int").alias("max_lag_days"))
-    _run(stream.writeStream.outputMode("update").foreachBatch(lambda df, epoch: table.upsert(epoch, df)),
-         f"{work_dir}/_checkpoints/late_lines")
+
+
+def _load_days(spark: SparkSession, work_dir: str) -> EpochTable:
+    return EpochTable(spark, f"{work_dir}/late_lines", ("load_day",), "load_day",
+                      {"lines": F.sum, "late_lines": F.sum, "max_lag_days": F.max})
+
+
+def run_late_line_monitor(spark: SparkSession, landing_dir: str, work_dir: str,
+                          max_files_per_trigger: int | None = None) -> None:
+    """Keep the lines loaded and the late ones among them current per loading day."""
+    table = _load_days(spark, work_dir)
+    _run_batches(receipt_stream(spark, landing_dir, max_files_per_trigger),
+                 lambda batch, epoch: table.merge(epoch, loads_by_day(batch)), f"{work_dir}/_checkpoints/late_lines")
 
 
 def read_late_line_monitor(spark: SparkSession, work_dir: str) -> DataFrame:
-    return _table(spark, work_dir, "late_lines", ("load_day",)).current()
+    return _load_days(spark, work_dir).read(loads_by_day(_no_lines(spark)))
 
 
 # --- daily distinct cards ----------------------------------------------------------
 
+def _day_sketch(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("sale_date").agg(F.hll_sketch_agg("card_id", HLL_LG_K).alias("sketch"))
+
+
+def _day_sketches(spark: SparkSession, work_dir: str) -> EpochTable:
+    return EpochTable(spark, f"{work_dir}/day_sketches", ("sale_date",), "sale_date", {"sketch": F.hll_union_agg})
+
+
+def _day_cards(spark: SparkSession, work_dir: str) -> EpochTable:
+    return EpochTable(spark, f"{work_dir}/day_cards", ("sale_date", "card_id"), "sale_date")
+
+
 def run_daily_active_cards(spark: SparkSession, landing_dir: str, work_dir: str,
                            max_files_per_trigger: int | None = None) -> None:
     """Per sale day: a mergeable distinct-card sketch, plus the exact (day, card) set.
@@ -199,52 +241,51 @@ def run_daily_active_cards(spark: SparkSession, landing_dir: str, work_dir: str,
     its own day's sketch however late it arrives.  The (day, card) pairs are
     kept as the exact reference.
     """
-    sketches = _table(spark, work_dir, "day_sketches", ("sale_date",))
-    pairs = _table(spark, work_dir, "day_cards", ("sale_date", "card_id"))
+    sketches, cards = _day_sketches(spark, work_dir), _day_cards(spark, work_dir)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        fresh = batch.groupBy("sale_date").agg(F.hll_sketch_agg("card_id", HLL_LG_K).alias("sketch"))
-        stored = sketches.current(before_epoch=epoch)
-        days = fresh if stored is None else stored.join(fresh.select("sale_date"), "sale_date", "left_semi") \
-            .unionByName(fresh)
-        sketches.upsert(epoch, days.groupBy("sale_date").agg(F.hll_union_agg("sketch").alias("sketch")))
-        pairs.upsert(epoch, batch.filter(F.col("card_id").isNotNull()).select("sale_date", "card_id").distinct())
+        sketches.merge(epoch, _day_sketch(batch))
+        cards.merge(epoch, batch.filter(F.col("card_id").isNotNull()).select("sale_date", "card_id").distinct())
 
     lines = receipt_stream(spark, landing_dir, max_files_per_trigger)
-    _run(lines.select("sale_date", "card_id").writeStream.foreachBatch(publish),
-         f"{work_dir}/_checkpoints/day_cards")
+    _run_batches(lines.select("sale_date", "card_id"), publish, f"{work_dir}/_checkpoints/day_cards")
 
 
 def read_daily_active_cards(spark: SparkSession, work_dir: str) -> DataFrame:
-    sketches = _table(spark, work_dir, "day_sketches", ("sale_date",)).current()
-    pairs = _table(spark, work_dir, "day_cards", ("sale_date", "card_id")).current()
+    nothing = _no_lines(spark)
+    sketches = _day_sketches(spark, work_dir).read(_day_sketch(nothing))
+    pairs = _day_cards(spark, work_dir).read(nothing.select("sale_date", "card_id"))
     exact = pairs.groupBy("sale_date").agg(F.count(F.lit(1)).alias("exact_cards"))
-    return (sketches.select("sale_date", F.hll_sketch_estimate("sketch").cast("double").alias("cards_est"))
-            .join(exact, "sale_date", "left")
-            .select("sale_date", F.coalesce("exact_cards", F.lit(0)).cast("long").alias("exact_cards"),
-                    "cards_est"))
+    return (sketches.join(exact, sketches["sale_date"].eqNullSafe(exact["sale_date"]), "left")
+            .select(sketches["sale_date"], F.coalesce("exact_cards", F.lit(0)).cast("long").alias("exact_cards"),
+                    F.hll_sketch_estimate("sketch").cast("double").alias("cards_est")))
 
 
 # --- weekly top products --------------------------------------------------------------
 
-WEEK_KEYS = ("week_start", "product_id")
+def products_by_week(lines: DataFrame) -> DataFrame:
+    """Sale lines per (week, product); a week starts on Monday."""
+    return (lines.filter((F.col("receipt_type") == SALE) & F.col("product_id").isNotNull())
+            .groupBy(F.date_trunc("week", F.col("sale_date")).cast("date").alias("week_start"), "product_id")
+            .agg(F.count(F.lit(1)).alias("lines")))
+
+
+def _week_products(spark: SparkSession, work_dir: str) -> EpochTable:
+    return EpochTable(spark, f"{work_dir}/week_products", ("week_start", "product_id"), "week_start",
+                      {"lines": F.sum})
 
 
 def run_weekly_top_products(spark: SparkSession, landing_dir: str, work_dir: str,
                             max_files_per_trigger: int | None = None) -> None:
     """Per sale week and product: sale lines, kept current as late lines arrive."""
-    table = _table(spark, work_dir, "week_products", WEEK_KEYS)
-    lines = receipt_stream(spark, landing_dir, max_files_per_trigger)
-    stream = (lines.filter((F.col("receipt_type") == SALE) & F.col("product_id").isNotNull())
-              .groupBy(F.date_trunc("week", F.col("sale_date")).cast("date").alias("week_start"), "product_id")
-              .agg(F.count(F.lit(1)).alias("lines")))
-    _run(stream.writeStream.outputMode("update").foreachBatch(lambda df, epoch: table.upsert(epoch, df)),
-         f"{work_dir}/_checkpoints/week_products")
+    table = _week_products(spark, work_dir)
+    _run_batches(receipt_stream(spark, landing_dir, max_files_per_trigger),
+                 lambda batch, epoch: table.merge(epoch, products_by_week(batch)),
+                 f"{work_dir}/_checkpoints/week_products")
 
 
 def read_weekly_top_products(spark: SparkSession, work_dir: str, top: int = 5) -> DataFrame:
-    counts = _table(spark, work_dir, "week_products", WEEK_KEYS).current()
+    counts = _week_products(spark, work_dir).read(products_by_week(_no_lines(spark)))
     order = Window.partitionBy("week_start").orderBy(F.desc("lines"), F.asc("product_id"))
     return (counts.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= top)
             .select("week_start", F.col("position").cast("int").alias("position"), "product_id", "lines"))
-

@@ -1,86 +1,103 @@
-"""Tables that streaming jobs keep current, one committed version per micro-batch.
-
-A streaming aggregation in update mode hands each micro-batch the new values
-of the keys it changed.  ``EpochTable.upsert`` replaces those keys in the
-previous version and commits the result as the version of that batch id.
-A version is written to a fresh folder and committed by appending one row
-to the table's commit log, so a replayed batch (after a failure between the
-write and the stream's own checkpoint commit) simply commits an identical
-version again; nothing is ever deleted or overwritten.
+"""Tables that streaming jobs keep current, updated part by part.
+
+A table's rows are spread over a fixed number of parts by the hash of one of
+their key columns.  A micro-batch rewrites only the parts that hold its keys:
+the new parts go to a fresh folder, and one row per part appended to the
+table's commit log makes them current.  Nothing is deleted or overwritten.
+
+A batch always starts from the parts committed before it, so a replayed
+batch (after a failure between the write and the stream's own checkpoint)
+gives the same parts again instead of counting its lines twice.  The table is
+therefore the only state a job needs.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillscope.sources.storage import read_parquet_or_none, time_id, write_table
+from tillscope.sources.storage import ROW_GROUP_BYTES, read_parquet_or_none, time_id
 
+PARTS = 64
+PART = "_part"
 COMMIT_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType()),
-                              T.StructField("path", T.StringType())])
-
-
-def null_safe_match(left: DataFrame, right: DataFrame, keys: list[str]):
-    """Join condition on ``keys`` where NULL matches NULL."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-def upsert(previous: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """``previous`` with the rows of the keys in ``updates`` replaced by ``updates``."""
-    if previous is None:
-        return updates
-    kept = previous.join(updates.select(*keys), null_safe_match(previous, updates, keys), "left_anti")
-    return kept.unionByName(updates)
+                              T.StructField("part", T.IntegerType()), T.StructField("path", T.StringType())])
 
 
 @dataclass(frozen=True)
 class EpochTable:
-    """A keyed table with one committed version per streaming batch id."""
+    """A table with one row per key, updated by the micro-batches of a stream.
+
+    ``part_key`` is the key column that places a row in its part.  ``folds``
+    says how two rows of one key become one: a column and its aggregate.
+    """
 
     spark: SparkSession
     path: str
     keys: tuple[str, ...]
+    part_key: str
+    folds: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
 
     @property
     def commit_path(self) -> str:
         return f"{self.path.rstrip('/')}/_commits"
 
-    def _latest_path(self, before_epoch: int | None = None) -> str | None:
+    def part(self) -> Column:
+        """The part of a row; the NULL key has a part like any other."""
+        return F.pmod(F.xxhash64(F.col(self.part_key)), F.lit(PARTS)).cast("int")
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that hold the keys of ``rows``: at most ``PARTS`` numbers."""
+        return sorted(r[0] for r in rows.select(self.part()).distinct().collect())
+
+    def part_paths(self, before_epoch: int | None = None) -> dict[int, str]:
+        """The folder of each part's newest version (older than ``before_epoch`` if given)."""
         commits = read_parquet_or_none(self.spark, self.commit_path)
         if commits is None:
-            return None
+            return {}
         if before_epoch is not None:
             commits = commits.filter(F.col("epoch") < before_epoch)
-        row = commits.orderBy(F.desc("epoch"), F.desc("attempt")).select("path").first()
-        return None if row is None else row[0]
+        newest = commits.groupBy("part").agg(F.max_by("path", F.struct("epoch", "attempt")).alias("path"))
+        return {r["part"]: r["path"] for r in newest.collect()}
 
-    def current(self, before_epoch: int | None = None) -> DataFrame | None:
-        """The newest committed version (older than ``before_epoch`` if given), or None."""
-        target = self._latest_path(before_epoch)
-        return None if target is None else self.spark.read.parquet(target)
+    def current(self, before_epoch: int | None = None, parts: list[int] | None = None) -> DataFrame | None:
+        """The newest rows (of the given parts only), or None when there are none."""
+        paths = self.part_paths(before_epoch)
+        wanted = [path for part, path in sorted(paths.items()) if parts is None or part in parts]
+        return self.spark.read.parquet(*wanted) if wanted else None
 
-    def commit(self, epoch: int, df: DataFrame) -> str:
+    def store(self, epoch: int, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of every part they fall in; other parts stay as they are."""
         attempt = time_id()
         target = f"{self.path.rstrip('/')}/epoch={epoch}/attempt={attempt}"
-        write_table(df, target)
-        self.spark.createDataFrame([(epoch, attempt, target)], COMMIT_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.commit_path)
-        return target
-
-    def upsert(self, epoch: int, updates: DataFrame) -> DataFrame:
-        """Commit the previous batch's version with ``updates`` applied; return the new version."""
-        merged = upsert(self.current(before_epoch=epoch), updates, list(self.keys))
-        target = self.commit(epoch, merged)
-        return self.spark.read.parquet(target)
-
-    def read(self, schema: T.StructType | None = None) -> DataFrame:
-        df = self.current()
-        if df is None:
-            if schema is None:
-                raise FileNotFoundError(f"nothing committed at {self.path}")
-            return self.spark.createDataFrame([], schema)
-        return df
+        (rows.withColumn(PART, self.part()).hint("rebalance", PART).write.mode("errorifexists")
+         .option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(PART).parquet(target))
+        written = read_parquet_or_none(self.spark, target)
+        if written is None:
+            return
+        commits = [(epoch, attempt, r[0], f"{target}/{PART}={r[0]}") for r in written.select(PART).distinct().collect()]
+        self.spark.createDataFrame(commits, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commit_path)
+
+    def merge(self, epoch: int, rows: DataFrame) -> DataFrame:
+        """Fold ``rows`` into the stored rows of the same keys; return all rows of the parts touched."""
+        rows = rows.select(*self.keys, *self.folds).persist()
+        try:
+            parts = self.parts_of(rows)
+            stored = self.current(epoch, parts)
+            both = rows if stored is None else stored.unionByName(rows)
+            folded = both.groupBy(*self.keys).agg(*[fold(c).alias(c) for c, fold in self.folds.items()]) \
+                if self.folds else both.distinct()
+            self.store(epoch, folded)
+        finally:
+            rows.unpersist()
+        merged = self.current(epoch + 1, parts)
+        return rows.limit(0) if merged is None else merged
+
+    def read(self, otherwise: DataFrame) -> DataFrame:
+        """The current rows, or ``otherwise`` (an empty table) before anything was stored."""
+        rows = self.current()
+        return otherwise if rows is None else rows.select(*otherwise.columns)
