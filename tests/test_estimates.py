@@ -138,3 +138,7 @@ def test_recommendations_are_unbought(spark):
     bought = lines.filter(F.col("receipt_type") == "Продажа").select("card_id", "product_id").distinct()
     assert recs.join(bought, ["card_id", "product_id"]).count() == 0
     assert recs.groupBy("card_id").count().filter("count > 10").count() == 0
+    products = bought.select("product_id").filter("product_id IS NOT NULL").distinct().count()
+    known = bought.filter("card_id IS NOT NULL AND product_id IS NOT NULL").groupBy("card_id").count().collect()
+    given = {r.card_id: r["count"] for r in recs.groupBy("card_id").count().collect()}
+    assert given == {r.card_id: min(10, products - r["count"]) for r in known if r["count"] < products}

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from support import sf_dir
+from support import assert_same_rows, rows_of_df, sf_dir
+from tillscope.operators import labelled
 from tillscope.plans import io_jobs, reports
 
 
@@ -26,3 +27,13 @@ def test_original_layout_has_thirteen_files_with_headers(spark):
     files = io_jobs.export_reports_source_bytes(spark, sf_dir("sf0.001")).collect()
     assert len(files) == 13
     assert all(tuple(f)[2] for f in files)
+
+
+def test_labelled_lines_are_exported_in_order(spark):
+    d = sf_dir("sf0.001")
+    exported, report = io_jobs.export_labelled_sales(spark, d), reports.labelled_sales(spark, d)
+    assert exported.dtypes == report.dtypes
+    assert_same_rows(rows_of_df(exported), rows_of_df(report))
+    by_part = exported.select("_metadata.file_name", *labelled.EXPORT_ORDER).collect()
+    keys = [tuple((v is None, v or 0) for v in tuple(r)[1:]) for r in sorted(by_part, key=lambda r: r.file_name)]
+    assert keys == sorted(keys)

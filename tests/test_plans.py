@@ -42,3 +42,28 @@ def test_means_are_attached_from_a_one_row_broadcast(spark):
     text = plan_text(reports.customer_scores(spark, sf_dir("sf0.001")))
     assert "BroadcastExchange" in text
     assert "Subquery" not in text
+
+
+@pytest.fixture()
+def line_reads(spark, monkeypatch):
+    """Counts the scans of the receipt lines in a report's plan and in those of the tables it stores."""
+    stored = []
+
+    def keep(_):
+        def checkpoint(df):
+            stored.append(plan_text(df))
+            return df.checkpoint()
+        return checkpoint
+
+    monkeypatch.setattr(reports, "_checkpointed", keep)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # shows reused shuffles before the run
+    yield lambda name: sum(text.count("receipt_lines.parquet]") for text in
+                           (plan_text(getattr(reports, name)(spark, sf_dir("sf0.001"))), *stored))
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+@pytest.mark.parametrize(("name", "most"), [("segment_affinity_ranks", 2), ("product_segment_matrix", 3),
+                                            ("labelled_sales", 4)])
+def test_receipt_lines_are_read_few_times(line_reads, name, most):
+    assert 0 < line_reads(name) <= most

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from support import sf_dir
-from tillscope.sources import catalog_feed, exports, tables
+from tillscope.operators import enrich
+from tillscope.sources import catalog_feed, exports, tables, till_files
 from tillscope.sources import csv as csv_io
 from tillscope.sources.staging import LoadLedger, TableExistsError, VersionedTable
 
@@ -139,3 +140,45 @@ def test_large_report_reads_back_in_order_from_several_parts(spark, scratch_dir)
     known = [v for v in values if v is not None]
     assert len(parts) > 1 and len(values) == 50_000
     assert values[:len(known)] == sorted(known)
+
+
+def test_quoted_placeholder_is_text(spark):
+    # Made-up feed lines: '-' unquoted, quoted, and between ';' inside a quoted name.
+    feed = spark.createDataFrame(
+        [(0, "header"), (1, '1;"-";-;"a;-;""b""";"";;0.5'), (2, '2;007;5" pipe;-;-20%;x;-')],
+        "line_no long, line string")
+    rows = {r.product_id: tuple(r)[1:] for r in catalog_feed.parse_catalog_feed(feed).collect()}
+    assert rows == {1: ("-", None, 'a;-;"b"', "", None, 0.5), 2: ("007", '5" pipe', None, "-20%", "x", None)}
+
+
+def test_line_breaks_survive_a_round_trip(spark, scratch_dir):
+    # Made-up names with line breaks of both kinds.
+    df = spark.createDataFrame([(1, "two\nlines"), (2, 'a;"b"\r\nc'), (3, "plain")], "id long, name string")
+    path = csv_io.write_csv(df, os.path.join(scratch_dir, "r"))
+    assert sorted(csv_io.read_report_csv(spark, path, df.schema).collect()) == sorted(df.collect())
+    assert sorted(csv_io.read_csv(spark, path, df.schema, line_breaks=True).collect()) == sorted(df.collect())
+
+
+def test_original_files_give_the_inputs(spark, scratch_dir):
+    # Made-up files: own headers, columns in another order, one column too many.
+    texts = {
+        "sales1": "Id чека;Дата;Id карты;Id номенклатуры в лояльности;Id магазина в лояльности;Временной диапазон;"
+                  "Тип чека;Кол-во товара;Сумма;Стоимость товара;Commission;PropProgramKey\n"
+                  "1;2024-01-05;7;100;10;9-11;Продажа;2;20;10;;007\n",
+        "clients": "Пол;Id клиента;Категория покупателей Qlik;Семейное положение\n-;7;A;-\n",
+        "products": "Id номенклатуры в лояльности;Артикул;Номенклатура;Товарная группа 1;Товарная группа 2;"
+                    "Товарная группа 3;Вес товара;Прочее\n100;0042;milk;food;-;dairy;0.5;x\n",
+        "points": "Id магазина в лояльности;Структурная единица;Город\n10;North;Omsk\n",
+        "areas": "тт;Площадь магазина;кластер ТТ площадь\n10;55.5;small\n",
+    }
+    paths = {name: os.path.join(scratch_dir, f"{name}.csv") for name in texts}
+    for name, text in texts.items():
+        with open(paths[name], "w", encoding="utf-8") as out:
+            out.write(text)
+    inputs = till_files.read_till_files(spark, till_files.TillFiles(
+        [paths["sales1"]], paths["clients"], paths["products"], paths["points"], paths["areas"]))
+    assert inputs.lines.columns == list(tables.LINE_COLUMNS)
+    row = enrich.enrich_lines(inputs.lines, inputs.catalog, inputs.members, inputs.outlets, inputs.store_areas).first()
+    assert (row.card_id, row.amount, row.program_key, row.source_file) == (7, 20.0, "007", "sales1.csv")
+    assert (row.article, row.group_id, row.gender, row.buyer_category) == ("0042", "food - dairy", None, "A")
+    assert (row.city, row.store_area, row.weight) == ("Omsk", 55.5, 0.5)

@@ -43,11 +43,10 @@ def enrich_lines(lines: DataFrame, catalog: DataFrame, members: DataFrame,
     return out.select(*ENRICHED_COLUMNS)
 
 
-def lines_with_path(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The receipt lines with only the category path attached.
+def lines_with_path(lines: DataFrame, catalog: DataFrame | None) -> DataFrame:
+    """Rows with a ``product_id`` and, if they lack it, the category path of their product.
 
-    Enough for the product scores, which need no other attribute.  Works on
-    raw lines and on staged enriched lines alike.
+    Works on raw lines, on staged enriched lines and on rows counted per product.
     """
     if "group_id" in lines.columns:
         return lines

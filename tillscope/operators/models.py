@@ -22,6 +22,7 @@ from pyspark.sql import Window
 
 from tillscope.config import RETURN, SALE
 from tillscope.operators.customers import customer_scores, sale_lines
+from tillscope.sources.storage import shared_root
 
 KMEANS_FEATURES = ("prod_count_coeff", "visits_count_coeff", "buy_sum_coeff")
 
@@ -271,7 +272,9 @@ def customer_product_recommendations(lines: DataFrame, catalog: DataFrame, top:
                 .select("user", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score")))
         return flat.join(bought_ids, ["user", "item"], "left_anti")
 
-    first = unbought(model.recommendForAllUsers(candidates))
+    shared_root(lines.sparkSession)
+    # Stored, because every card is scored against every product here and the result is used three times.
+    first = unbought(model.recommendForAllUsers(candidates)).checkpoint()
     # Cards that bought most of their best candidates get a second, longer
     # candidate list: as many extra products as the most such a card bought.
     short = (first.groupBy("user").agg(F.count(F.lit(1)).alias("n"))

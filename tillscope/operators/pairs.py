@@ -14,6 +14,7 @@ of each candidate from the buyer sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -146,9 +147,10 @@ def similar_products_by_buyers(lines: DataFrame, min_buyers: int = 50, min_jacca
     aggregation pass, minimum of a seeded hash over its buyers); products
     sharing all values of a band become candidates.  With the defaults a
     pair at the threshold is missed with probability 0.91^80, about 0.05%.
-    Candidates whose set sizes alone rule out the threshold are dropped, and
-    the rest get their exact Jaccard index by joining the smaller product's
-    buyers against the larger's.
+    Candidates are dropped when their set sizes alone rule out the threshold,
+    or when they share so few MinHash values that a pair at the threshold would
+    do so in about one case in a thousand.  The rest get their exact Jaccard
+    index by joining the smaller product's buyers against the larger's.
     """
     buyers = (lines.filter(F.col("product_id").isNotNull() & F.col("card_id").isNotNull())
               .select("product_id", "card_id").distinct())
@@ -168,8 +170,15 @@ def similar_products_by_buyers(lines: DataFrame, min_buyers: int = 50, min_jacca
     sized = (cand.join(sizes.select(F.col("product_id").alias("p"), F.col("n").alias("n_p")), "p")
              .join(sizes.select(F.col("product_id").alias("q"), F.col("n").alias("n_q")), "q")
              .filter(F.least("n_p", "n_q") >= F.lit(min_jaccard) * F.greatest("n_p", "n_q")))
+    # Shared values of a pair at the threshold: binomial; three deviations below its mean are the least accepted.
+    least_shared = n_hash * min_jaccard - 3 * math.sqrt(n_hash * min_jaccard * (1 - min_jaccard))
+    values = F.array(*[F.col(f"h{i}") for i in range(n_hash)])
+    alike = (sized.join(signature.select(F.col("product_id").alias("p"), values.alias("values_p")), "p")
+             .join(signature.select(F.col("product_id").alias("q"), values.alias("values_q")), "q")
+             .filter(F.size(F.filter(F.zip_with("values_p", "values_q", lambda a, b: a == b), lambda same: same))
+                     >= least_shared))
     # Walk the smaller buyer set of each candidate and look its cards up in the larger one.
-    oriented = sized.select(
+    oriented = alike.select(
         F.when(F.col("n_p") <= F.col("n_q"), F.col("p")).otherwise(F.col("q")).alias("small"),
         F.when(F.col("n_p") <= F.col("n_q"), F.col("q")).otherwise(F.col("p")).alias("large"),
         "n_p", "n_q")

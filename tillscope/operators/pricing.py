@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillscope.config import (CUSTOMER_SEGMENTS, LEVEL2_MIN_LINES, LEVEL3_MIN_LINES, PRICE_SHARE_THRESHOLD, PRICE_TIERS,
                               TIER_HIGH, TIER_LOW, TIER_MAXIMUM, TIER_MIDDLE)
 from tillscope.functions.expressions import band, round_percent, safe_div
+from tillscope.operators.purchases import MEASURES, counted, purchases
 
 BENCHMARK_COLUMNS = ("level", "group1", "group2", "group3", "lines", "price_kg")
 PRICE_INDEX_COLUMNS = ("group1_id", "group2_id", "group3_id", "product_id", "price", "weight", "price_kg",
@@ -27,12 +28,11 @@ CUSTOMER_PRICE_SEGMENTS = (TIER_LOW, TIER_MIDDLE, TIER_HIGH)
 
 
 def product_price_totals(lines: DataFrame) -> DataFrame:
-    """Per product id (NULL included): lines, and count and sum of unit prices."""
-    return lines.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count("unit_price").alias("priced_lines"),
-        F.sum("unit_price").alias("price_sum"),
-    )
+    """Per product id (NULL included): lines, and count and sum of unit prices.
+
+    ``lines`` may be the purchases table here and in all functions built on this one.
+    """
+    return counted(lines).groupBy("product_id").agg(*[F.sum(c).alias(c) for c in MEASURES])
 
 
 def _product_groups(totals: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -109,14 +109,13 @@ def customer_price_shares(lines: DataFrame, tiers: DataFrame) -> DataFrame:
     Lines are reduced to (card, product) counts before the product tiers are
     attached, so the join carries one row per distinct card and product.
     """
-    per_product = lines.groupBy("card_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
-    tagged = per_product.join(tiers.select("product_id", "price_segment"), "product_id", "left")
+    tagged = purchases(lines).join(tiers.select("product_id", "price_segment"), "product_id", "left")
 
     def lines_in(tier: str):
-        return F.sum(F.when(F.col("price_segment") == tier, F.col("n")).otherwise(F.lit(0)))
+        return F.sum(F.when(F.col("price_segment") == tier, F.col("lines")).otherwise(F.lit(0)))
 
     agg = tagged.groupBy("card_id").agg(
-        F.sum("n").alias("product_count"),
+        F.sum("lines").alias("product_count"),
         lines_in(TIER_LOW).alias("low"), lines_in(TIER_MIDDLE).alias("middle"),
         lines_in(TIER_HIGH).alias("high"), lines_in(TIER_MAXIMUM).alias("maximum"))
     return agg.select(

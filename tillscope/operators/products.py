@@ -18,6 +18,8 @@ from pyspark.sql import Window
 
 from tillscope.config import SALE, AFFINITY_RANKS, CUSTOMER_SEGMENTS, PRODUCT_RANK_NAMES, PRODUCT_RANKS, SEGMENT_COUNT
 from tillscope.functions.expressions import band, norm, safe_div, with_means
+from tillscope.operators.enrich import lines_with_path
+from tillscope.operators.purchases import counted, path_column, purchases
 
 HIT_RATE_COLUMNS = ("group_id", "product_id", "freq", "hit_rate")
 PRODUCT_SCORE_COLUMNS = HIT_RATE_COLUMNS + ("freq_coeff", "hit_rate_coeff", "summ_coeff")
@@ -30,18 +32,32 @@ AFFINITY_COLUMNS = ("segment", "group_id", "product_id", "lines", "share_cluster
 AFFINITY_RANK_COLUMNS = AFFINITY_COLUMNS + ("rank",)
 
 
-def product_hit_rates(lines: DataFrame) -> DataFrame:
+def line_counts(lines: DataFrame, catalog: DataFrame | None, *by: str) -> DataFrame:
+    """Lines per (category path, known product), counted per product before the catalogue is joined."""
+    counts = (counted(lines).filter(F.col("product_id").isNotNull())
+              .groupBy(*by, *path_column(lines), "product_id").agg(F.sum("lines").alias("freq")))
+    return (lines_with_path(counts, catalog).groupBy(*by, "group_id", "product_id")
+            .agg(F.sum("freq").alias("freq")))
+
+
+def receipt_counts(lines: DataFrame, catalog: DataFrame | None, *by: str) -> DataFrame:
+    """Distinct receipts per category path, over all its lines, NULL products included."""
+    keys = lines.select(*by, *path_column(lines), "product_id", "receipt_id")
+    return (lines_with_path(keys, catalog).groupBy(*by, "group_id")
+            .agg(F.count_distinct("receipt_id").alias("tx_count")))
+
+
+def product_hit_rates(lines: DataFrame, catalog: DataFrame | None = None,
+                      bought: DataFrame | None = None) -> DataFrame:
     """Lines per (category path, product) and their ratio to the category's receipts.
 
-    ``lines`` must carry ``group_id``.  The receipt count of a category runs
-    over all its lines, NULL products included; products themselves must be
-    known (non-NULL).  Both sides are aggregated before they meet, so the
-    join is between two small tables.
+    ``catalog`` gives the category paths; lines that carry ``group_id`` need
+    none.  ``bought`` is the stored purchases table of the lines, if there is
+    one.  Both sides are aggregated before they meet, so the join is between
+    two small tables.
     """
-    tx = lines.groupBy("group_id").agg(F.count_distinct("receipt_id").alias("tx_count"))
-    freq = (lines.filter(F.col("product_id").isNotNull())
-            .groupBy("group_id", "product_id").agg(F.count(F.lit(1)).alias("freq")))
-    return (freq.join(tx, "group_id", "left")
+    freq = line_counts(lines if bought is None else bought, catalog)
+    return (freq.join(receipt_counts(lines, catalog), "group_id", "left")
             .select("group_id", "product_id", "freq", safe_div("freq", "tx_count").alias("hit_rate")))
 
 
@@ -54,9 +70,9 @@ def product_scores_from_hit_rates(hits: DataFrame) -> DataFrame:
     return scored.withColumn("summ_coeff", F.col("freq_coeff") + F.col("hit_rate_coeff"))
 
 
-def product_scores(lines: DataFrame) -> DataFrame:
+def product_scores(lines: DataFrame, catalog: DataFrame | None = None, bought: DataFrame | None = None) -> DataFrame:
     """Score each product by its line count and hit rate against the mean product."""
-    return product_scores_from_hit_rates(product_hit_rates(lines))
+    return product_scores_from_hit_rates(product_hit_rates(lines, catalog, bought))
 
 
 def ranks_from_scores(scores: DataFrame) -> DataFrame:
@@ -66,28 +82,34 @@ def ranks_from_scores(scores: DataFrame) -> DataFrame:
     })
 
 
-def product_ranks(lines: DataFrame) -> DataFrame:
+def product_ranks(lines: DataFrame, catalog: DataFrame | None = None, bought: DataFrame | None = None) -> DataFrame:
     """Popularity rank '1'..'7' and rank name of every sold product."""
-    return ranks_from_scores(product_scores(lines))
+    return ranks_from_scores(product_scores(lines, catalog, bought))
 
 
-def product_segment_matrix(lines: DataFrame, segments: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Per (category path, product): lines bought by each value segment and the reach.
+def segment_counts(lines: DataFrame, segments: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    """Per (category path, product): lines bought by each value segment and the number of segments reached.
 
-    The lines are first reduced to (category, product, card) counts; only
-    then is each card's segment attached, so the join moves one row per
-    distinct card and product instead of one per line.  Lines of the NULL card
-    and of cards without a sale line have no segment.  Ranks are attached at
-    product grain at the end.
+    The lines (or their purchases table) are first reduced to one row per
+    product and card; only then is each card's segment attached, and the
+    category path after that, per product.  Lines of the NULL card and of
+    cards without a sale line have no segment.
     """
-    per_card = lines.groupBy("group_id", "product_id", "card_id").agg(F.count(F.lit(1)).alias("n"))
-    labelled = per_card.join(segments.select("card_id", "cluster_name"), "card_id", "left")
-    counts = [F.sum(F.when(F.col("cluster_name") == label, F.col("n")).otherwise(F.lit(0))).alias(name)
-              for label, name in zip(CUSTOMER_SEGMENTS.labels, CLUSTER_COLUMNS)]
-    matrix = labelled.groupBy("group_id", "product_id").agg(
-        F.count_distinct("cluster_name").alias("unique_cluster_count"), *counts)
+    bought = purchases(lines)
+    labelled = bought.join(segments.select("card_id", "cluster_name"), "card_id", "left")
+    per_segment = [F.sum(F.when(F.col("cluster_name") == label, F.col("lines")).otherwise(F.lit(0))).alias(name)
+                   for label, name in zip(CUSTOMER_SEGMENTS.labels, CLUSTER_COLUMNS)]
+    products = labelled.groupBy(*path_column(bought), "product_id").agg(
+        F.size(F.collect_set("cluster_name")).cast("long").alias("unique_cluster_count"), *per_segment)
+    return lines_with_path(products, catalog).groupBy("group_id", "product_id").agg(
+        F.max("unique_cluster_count").alias("unique_cluster_count"), *[F.sum(c).alias(c) for c in CLUSTER_COLUMNS])
+
+
+def product_segment_matrix(lines: DataFrame, segments: DataFrame, ranks: DataFrame,
+                           catalog: DataFrame | None = None) -> DataFrame:
+    """The segment counts of every product with its popularity rank and rank-reach code."""
     rank_keys = ranks.select("group_id", "product_id", "rank", "rank_name")
-    out = matrix.join(rank_keys, ["group_id", "product_id"], "left")
+    out = segment_counts(lines, segments, catalog).join(rank_keys, ["group_id", "product_id"], "left")
     return out.withColumn(
         "rank_cross", F.concat_ws("_", F.col("rank"), F.col("unique_cluster_count").cast("string"))
     ).select(*MATRIX_COLUMNS)
@@ -96,6 +118,8 @@ def product_segment_matrix(lines: DataFrame, segments: DataFrame, ranks: DataFra
 def segment_affinity(matrix: DataFrame) -> DataFrame:
     """Score, within each value segment, how strongly the segment buys each product.
 
+    ``matrix`` is the segment matrix or the segment counts: ranks are not used.
+
     The six segment columns are turned into one long table keyed by segment,
     so all six segments are scored by one plan.  The category totals and the
     per-segment means are small aggregates joined back by key.
@@ -149,25 +173,24 @@ def top_products_per_segment(affinity_ranks: DataFrame, catalog: DataFrame, top:
         "group_id", "summ_cluster_coeff", "rank")
 
 
-def product_ranks_by(lines: DataFrame, period: Column) -> DataFrame:
+def product_ranks_by(lines: DataFrame, catalog: DataFrame, period: Column) -> DataFrame:
     """Product ranks computed separately within each period, means per period.
 
-    ``lines`` must carry ``group_id``; ``period`` labels each line (NULL drops it).
+    ``period`` labels each line (NULL drops it).
     """
     tagged = lines.withColumn("period", period).filter(F.col("period").isNotNull())
-    tx = tagged.groupBy("period", "group_id").agg(F.count_distinct("receipt_id").alias("tx_count"))
-    freq = (tagged.filter(F.col("product_id").isNotNull())
-            .groupBy("period", "group_id", "product_id").agg(F.count(F.lit(1)).alias("freq")))
-    hits = freq.join(tx, ["period", "group_id"], "left").withColumn("hit_rate", safe_div("freq", "tx_count"))
+    hits = (line_counts(tagged, catalog, "period")
+            .join(receipt_counts(tagged, catalog, "period"), ["period", "group_id"], "left")
+            .withColumn("hit_rate", safe_div("freq", "tx_count")))
     means = hits.groupBy("period").agg(F.avg("freq").alias("m_freq"), F.avg("hit_rate").alias("m_hit"))
     scored = hits.join(means, "period", "inner").withColumn(
         "summ_coeff", norm("freq", F.col("m_freq")) + norm("hit_rate", F.col("m_hit")))
     return scored.select("period", "group_id", "product_id", band("summ_coeff", PRODUCT_RANKS).alias("rank"))
 
 
-def product_rank_migration(lines: DataFrame, period: Column) -> DataFrame:
+def product_rank_migration(lines: DataFrame, catalog: DataFrame, period: Column) -> DataFrame:
     """Products counted by (rank in period A, rank in period B); 'none' when absent."""
-    ranks = product_ranks_by(lines, period)
+    ranks = product_ranks_by(lines, catalog, period)
     keys = ["group_id", "product_id"]
     a = ranks.filter(F.col("period") == "A").select(*keys, F.col("rank").alias("rank_a"))
     b = ranks.filter(F.col("period") == "B").select(*keys, F.col("rank").alias("rank_b"))
@@ -204,15 +227,15 @@ def top_products_per_store(lines: DataFrame, top: int = 10) -> DataFrame:
             .select("store_id", F.col("position").cast("int").alias("position"), "product_id", "lines", "amount"))
 
 
-def approx_category_hit_rates(lines: DataFrame, rsd: float = 0.004) -> DataFrame:
+def approx_category_hit_rates(lines: DataFrame, catalog: DataFrame, rsd: float = 0.004) -> DataFrame:
     """Product hit rates with the category's distinct receipts estimated by HyperLogLog.
 
     ``rsd`` is the sketch's relative standard deviation; the default keeps
     every category's estimate within 2% with a wide margin.
     """
-    tx = lines.groupBy("group_id").agg(F.approx_count_distinct("receipt_id", rsd).cast("double").alias("tx_count_est"))
-    freq = (lines.filter(F.col("product_id").isNotNull())
-            .groupBy("group_id", "product_id").agg(F.count(F.lit(1)).alias("freq")))
-    return (freq.join(tx, "group_id", "left")
+    keys = lines.select("product_id", "receipt_id")
+    tx = lines_with_path(keys, catalog).groupBy("group_id").agg(
+        F.approx_count_distinct("receipt_id", rsd).cast("double").alias("tx_count_est"))
+    return (line_counts(lines, catalog).join(tx, "group_id", "left")
             .select("group_id", "product_id", "freq", "tx_count_est",
                     safe_div("freq", "tx_count_est").alias("hit_rate_est")))

@@ -55,7 +55,7 @@ def stage_enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     i = tables.read_inputs(spark, data_dir)
-    built = reports.report_inputs(i, materialize=True)
+    built = reports.report_inputs(i)
     built["store_price_mix"] = pricing.store_price_mix(i.lines, built["customer_price_segments"])
     built["labelled_sales"] = reports.labelled_from_inputs(i, built)
     return built
@@ -74,10 +74,18 @@ def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, EXPORT_SCHEMA)
 
 
+def export_labelled_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the line-level report as CSV, sorted by store, card and receipt; return it read back."""
+    report = reports.labelled_sales(spark, data_dir)
+    path = csv_io.write_csv(report, f"{new_work_dir(spark, 'export_labelled')}/labelled_sales",
+                            pipeline.report_order("labelled_sales"))
+    return csv_io.read_report_csv(spark, path, report.schema)
+
+
 def export_affinity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one affinity CSV per value segment (header even when empty); count each file's rows."""
     out_dir = new_work_dir(spark, "export_affinity")
-    affinity = _report_tables(spark, data_dir)["segment_affinity_ranks"]
+    affinity = reports.segment_affinity_ranks(spark, data_dir)
     staged = f"{out_dir}/segment_affinity_ranks"
     write_table(affinity, staged)
     affinity = spark.read.parquet(staged)
@@ -132,6 +140,6 @@ def export_reports_source_bytes(spark: SparkSession, data_dir: str) -> DataFrame
     rows = []
     for name in source_profile.FILE_SUFFIXES:
         path = source_profile.write_source_report(name, built[name], out_dir, pipeline.report_order(name))
-        back = spark.read.options(**csv_io.READ_OPTIONS).csv(path)
+        back = spark.read.options(**csv_io.REPORT_OPTIONS).csv(path)
         rows.append((path.rsplit("/", 1)[1], back.count(), csv_io.header_of(spark, path)))
     return spark.createDataFrame(rows, SOURCE_FILES_SCHEMA)

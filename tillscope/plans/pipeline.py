@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from tillscope.config import SEGMENT_COUNT
 from tillscope.operators import audits, customers, enrich, labelled, pricing, products
+from tillscope.operators.purchases import purchases
 from tillscope.sources import csv as csv_io
 from tillscope.sources.staging import VersionedTable
 from tillscope.sources.storage import read_parquet_or_none, time_id, write_table
@@ -162,13 +163,14 @@ class Run:
         if self._published():
             return published_reports(self.spark, self.out_dir)
         segments = self.table("customer_segments", lambda: customers.customer_segments(lines))
-        ranks = self.table("product_ranks", lambda: products.product_ranks(lines))
+        bought = self.table("purchases", lambda: purchases(lines))
+        ranks = self.table("product_ranks", lambda: products.product_ranks(lines, bought=bought))
         matrix = self.table("product_segment_matrix",
-                            lambda: products.product_segment_matrix(lines, segments, ranks))
+                            lambda: products.product_segment_matrix(bought, segments, ranks))
         affinity = self.table("segment_affinity_ranks", lambda: products.segment_affinity_ranks(matrix))
-        tiers = self.table("product_price_tiers", lambda: pricing.product_price_tiers(lines, catalog))
+        tiers = self.table("product_price_tiers", lambda: pricing.product_price_tiers(bought, catalog))
         price_segments = self.table("customer_price_segments",
-                                    lambda: pricing.customer_price_segments(lines, tiers))
+                                    lambda: pricing.customer_price_segments(bought, tiers))
         store_mix = self.table("store_price_mix", lambda: pricing.store_price_mix(lines, price_segments))
         labelled_lines = self.table("labelled_sales", lambda: labelled.labelled_sales(
             lines, segments, matrix, affinity, tiers, price_segments))

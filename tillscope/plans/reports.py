@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import audits, customers, enrich, labelled, models, pairs, pricing, products, summaries
+from tillscope.operators.purchases import purchases
 from tillscope.sources import tables
 from tillscope.sources.storage import shared_root
 
@@ -27,10 +28,6 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, tables.CATALOG)
 
 
-def _path_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.lines_with_path(_lines(spark, data_dir), _catalog(spark, data_dir))
-
-
 # --- enrichment -----------------------------------------------------------
 
 def enrich_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,38 +56,38 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- products -------------------------------------------------------------
 
 def product_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.product_hit_rates(_path_lines(spark, data_dir))
+    return products.product_hit_rates(_lines(spark, data_dir), _catalog(spark, data_dir))
 
 
 def product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.product_scores(_path_lines(spark, data_dir))
+    return products.product_scores(_lines(spark, data_dir), _catalog(spark, data_dir))
 
 
 def product_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.product_ranks(_path_lines(spark, data_dir))
+    return products.product_ranks(_lines(spark, data_dir), _catalog(spark, data_dir))
 
 
-def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _path_lines(spark, data_dir)
-    return products.product_segment_matrix(
-        lines, customers.customer_segments(lines), products.product_ranks(lines))
+def product_segment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, catalog, keep = _lines(spark, data_dir), _catalog(spark, data_dir), _checkpointed(spark)
+    bought, segments = keep(purchases(lines)), keep(customers.customer_segments(lines))
+    return products.product_segment_matrix(bought, segments, products.product_ranks(lines, catalog, bought), catalog)
 
 
-def product_segment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _matrix(spark, data_dir)
+def _segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, keep = _lines(spark, data_dir), _checkpointed(spark)
+    return keep(products.segment_counts(lines, keep(customers.customer_segments(lines)), _catalog(spark, data_dir)))
 
 
 def segment_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.segment_affinity(_matrix(spark, data_dir))
+    return products.segment_affinity(_segment_counts(spark, data_dir))
 
 
 def segment_affinity_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.segment_affinity_ranks(_matrix(spark, data_dir))
+    return products.segment_affinity_ranks(_segment_counts(spark, data_dir))
 
 
 def top_products_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.top_products_per_segment(
-        products.segment_affinity_ranks(_matrix(spark, data_dir)), _catalog(spark, data_dir))
+    return products.top_products_per_segment(segment_affinity_ranks(spark, data_dir), _catalog(spark, data_dir))
 
 
 # --- prices ---------------------------------------------------------------
@@ -149,32 +146,27 @@ def store_value_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- line-level report ----------------------------------------------------
 
 def labelled_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = _inputs(spark, data_dir)
-    return labelled_from_inputs(i)
-
+    return labelled_from_inputs(_inputs(spark, data_dir))
 
-def report_inputs(i: tables.Inputs, materialize: bool = False) -> dict[str, DataFrame]:
-    """The labelled report's label tables, each planned from the narrowest input it needs.
 
-    Scores and tiers read only the columns they use from the raw lines (the
-    category path is the only attribute they need), so the four-way
-    enrichment join runs once, for the line-level output itself.
+def report_inputs(i: tables.Inputs) -> dict[str, DataFrame]:
+    """The labelled report's label tables.
 
-    With ``materialize`` the label tables that several reports share (value
-    segments, segment matrix, product tiers, card price segments: one row per
-    card or product) are checkpointed to the shared checkpoint folder, so the
-    receipt lines are scanned once per table instead of once per use.
+    The purchases of each card and the label tables that several reports use
+    (one row per card or product) are checkpointed to the shared checkpoint
+    folder.  The receipt lines are then read three times in all: for the
+    purchases, for the cards' visits and for the receipts per category.
     """
-    keep = _checkpointed(i.lines.sparkSession) if materialize else (lambda df: df)
-    path_lines = enrich.lines_with_path(i.lines, i.catalog)
+    keep = _checkpointed(i.lines.sparkSession)
+    bought = keep(purchases(i.lines))
     segments = keep(customers.customer_segments(i.lines))
-    ranks = products.product_ranks(path_lines)
-    matrix = keep(products.product_segment_matrix(path_lines, segments, ranks))
-    tiers = keep(pricing.product_price_tiers(i.lines, i.catalog))
+    ranks = keep(products.product_ranks(i.lines, i.catalog, bought))
+    matrix = keep(products.product_segment_matrix(bought, segments, ranks, i.catalog))
+    tiers = keep(pricing.product_price_tiers(bought, i.catalog))
     return {
         "customer_segments": segments, "product_ranks": ranks, "product_segment_matrix": matrix,
         "segment_affinity_ranks": products.segment_affinity_ranks(matrix), "product_price_tiers": tiers,
-        "customer_price_segments": keep(pricing.customer_price_segments(i.lines, tiers)),
+        "customer_price_segments": keep(pricing.customer_price_segments(bought, tiers)),
     }
 
 
@@ -185,7 +177,7 @@ def _checkpointed(spark: SparkSession):
 
 
 def labelled_from_inputs(i: tables.Inputs, label_tables: dict[str, DataFrame] | None = None) -> DataFrame:
-    t = label_tables or report_inputs(i, materialize=True)
+    t = label_tables or report_inputs(i)
     enriched = enrich.enrich_lines(i.lines, i.catalog, i.members, i.outlets, i.store_areas)
     return labelled.labelled_sales(enriched, t["customer_segments"], t["product_segment_matrix"],
                                    t["segment_affinity_ranks"], t["product_price_tiers"],
@@ -223,11 +215,11 @@ def price_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_rank_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.product_rank_summary(products.product_ranks(_path_lines(spark, data_dir)))
+    return products.product_rank_summary(product_ranks(spark, data_dir))
 
 
 def rank_reach_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.rank_reach_crosstab(_matrix(spark, data_dir))
+    return products.rank_reach_crosstab(product_segment_matrix(spark, data_dir))
 
 
 def member_enrolment_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +241,7 @@ def monthly_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_rank_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.product_rank_migration(_path_lines(spark, data_dir), _quarters())
+    return products.product_rank_migration(_lines(spark, data_dir), _catalog(spark, data_dir), _quarters())
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +257,7 @@ def top_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_category_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.approx_category_hit_rates(_path_lines(spark, data_dir))
+    return products.approx_category_hit_rates(_lines(spark, data_dir), _catalog(spark, data_dir))
 
 
 # --- audits -------------------------------------------------------------------

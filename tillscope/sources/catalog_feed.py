@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.config import NULL_MARKER
+from tillscope.sources.csv import READ_OPTIONS
 from tillscope.sources.tables import CATALOG_COLUMNS, CATALOG_SCHEMA
 
 # A field after the first that is exactly '-': preceded by ';' and followed by
 # ';' or the end of the line.
 _LONE_PLACEHOLDER = r"(?<=;)-(?=;|$)"
 
+# A whole quoted field (kept as group 1), or an unquoted field that is exactly '-'.
+_QUOTED_OR_PLACEHOLDER = r'((?<![^;])"(?:[^"]++|"")*+")|(?<![^;])-(?![^;])'
+
 
 def clean_placeholders(feed: DataFrame) -> DataFrame:
     """Blank every field after the first that is exactly '-', leaving all other text as is.
@@ -46,11 +49,11 @@ def parse_catalog_feed(feed: DataFrame) -> DataFrame:
 
     The header line gives no row.  Fields are split at ';' outside '"'
     quotes, '""' inside quotes stands for '"', and an unquoted '-' or empty
-    field is NULL.  Spark's CSV parser does the splitting, one line at a time
+    field is NULL; a quoted "-" or "" is text.  Spark's CSV parser does the splitting, one line at a time
     inside the JVM.
     """
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CATALOG_SCHEMA.fields)
-    options = {"sep": ";", "quote": '"', "escape": '"', "nullValue": NULL_MARKER,
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "FAILFAST"}
-    parsed = feed.filter(F.col("line_no") != 0).select(F.from_csv("line", schema, options).alias("r"))
+    options = {name: str(value) for name, value in READ_OPTIONS.items() if name not in ("header", "encoding")}
+    line = F.regexp_replace("line", _QUOTED_OR_PLACEHOLDER, "$1")
+    parsed = feed.filter(F.col("line_no") != 0).select(F.from_csv(line, schema, options).alias("r"))
     return parsed.select(*[F.col(f"r.{c}").alias(c) for c in CATALOG_COLUMNS])
