@@ -6,9 +6,10 @@ import os
 
 import pytest
 
-from support import sf_dir
+from support import assert_same_rows, rows_of_df, sf_dir
 from tillscope.plans import pipeline, reports
 from tillscope.sources import tables
+from tillscope.sources.csv import read_report_csv
 from tillscope.sources.tables import Inputs
 
 
@@ -34,6 +35,9 @@ def test_full_run_publishes_all_reports(spark, scratch_dir, expected_counts):
     assert counts == expected_counts
     paths = pipeline.published_report_paths(spark, scratch_dir)
     assert set(paths) == set(pipeline.REPORTS)
+    for name in ("customer_segments", "product_segment_matrix", "product_price_tiers", "store_price_mix"):
+        report = getattr(reports, name)(spark, sf_dir("sf0.001"))
+        assert_same_rows(rows_of_df(read_report_csv(spark, paths[name], report.schema)), rows_of_df(report))
 
 
 def test_restarted_run_equals_clean_run_and_publishes_once(spark, scratch_dir, expected_counts):
