@@ -12,7 +12,8 @@ import pytest
 
 from tillscope.config import CUSTOMER_SEGMENT_LABELS as SEG
 from tillscope.config import TIER_HIGH, TIER_LOW, TIER_MIDDLE
-from tillscope.operators import customers, enrich, labelled, pricing, products
+from tillscope.operators import customers, enrich, labelled, pricing, products, summaries
+from tillscope.operators.purchases import purchases
 from tillscope.sources.tables import CATALOG_SCHEMA, LINE_SCHEMA
 
 SALE, RET = "Продажа", "Возврат"
@@ -156,3 +157,36 @@ def test_labelled_lines(example):
     first = [r for r in rows if r.card_id == 1 and r.product_id == 1][0]
     assert (first.product_rank, first.segment5_rank, first.segment1_rank, first.product_price_tier) == \
         ("5", "5", None, TIER_LOW)
+
+
+def test_summaries_of_the_example(spark, example):
+    lines, catalog, enriched = example
+    segments, ranks = customers.customer_segments(lines), products.product_ranks(enriched)
+    tiers = pricing.product_price_tiers(lines, catalog)
+    price = pricing.customer_price_segments(lines, tiers)
+    matrix = products.product_segment_matrix(enriched, segments, ranks)
+
+    crosstab = {(r.cluster_name, r.price_segment): r.cards
+                for r in summaries.value_price_crosstab(segments, price).collect()}
+    assert crosstab == {(SEG[4], TIER_LOW): 1, (SEG[1], TIER_HIGH): 1, (SEG[0], TIER_MIDDLE): 1, (None, TIER_LOW): 1}
+    per_tier = {r.price_segment: (r.products, r.lines) for r in summaries.price_tier_summary(lines, tiers).collect()}
+    assert per_tier == {TIER_LOW: (1, 6), TIER_MIDDLE: (1, 3), TIER_HIGH: (2, 3), "": (2, 1)}
+    reach = {r.rank_cross: (r.products, r.lines) for r in products.rank_reach_crosstab(matrix).collect()}
+    assert reach == {"5_1": (1, 4), "3_1": (1, 1), "4_3": (1, 3), "4_2": (1, 2), "4_1": (1, 1), "1": (1, 1)}
+
+    top = products.top_products_per_segment(products.segment_affinity_ranks(matrix), catalog, top=3)
+    assert [(r.segment, r.position, r.product_id) for r in top.orderBy("segment", "position").collect()] == [
+        (1, 1, 3), (1, 2, 5), (2, 1, 3), (2, 2, 4), (5, 1, 1), (5, 2, 3), (5, 3, 4)]
+    outlets = spark.createDataFrame([(10, "a", "X"), (20, "b", "X")], "store_id long, store_name string, city string")
+    cities = by_key(pricing.city_price_mix(lines, outlets, price), "city")
+    assert {c: (r.low, r.middle, r.high) for c, r in cities.items()} == {"X": (50, 25, 25), None: (100, 0, 0)}
+
+
+def test_raw_lines_purchases_and_enriched_lines_give_the_same(example):
+    lines, catalog, enriched = example
+    bought, segments = purchases(lines), customers.customer_segments(lines)
+    ranks = products.product_ranks(lines, catalog, bought)
+    assert sorted(ranks.collect()) == sorted(products.product_ranks(enriched).collect())
+    want = by_key(products.product_segment_matrix(enriched, segments, ranks), "product_id")
+    for given in (lines, bought):
+        assert by_key(products.product_segment_matrix(given, segments, ranks, catalog), "product_id") == want

@@ -135,9 +135,14 @@ def returns_by_product(lines: DataFrame) -> DataFrame:
 
 
 def program_key_summary(lines: DataFrame) -> DataFrame:
-    """Lines, cards, receipts and spend per loyalty programme code (exact text)."""
-    return lines.groupBy("program_key").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("card_id").alias("cards"),
+    """Lines, cards, receipts and spend per loyalty programme code (exact text).
+
+    Lines are reduced to receipts first, so the distinct counts run on few rows.
+    """
+    receipts = lines.groupBy("program_key", "card_id", "receipt_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    return receipts.groupBy("program_key").agg(
+        F.sum("n").alias("lines"), F.count_distinct("card_id").alias("cards"),
         F.count_distinct("receipt_id").alias("receipts"), F.sum("amount").alias("amount"))
 
 

@@ -72,19 +72,25 @@ PROPENSITY_FEATURES = ("log_lines", "log_receipts", "log_days", "months", "log_r
 
 
 def _card_features(lines: DataFrame, cutoff: Column) -> DataFrame:
-    """Per card, activity features from its lines dated before ``cutoff``."""
+    """Per card, activity features from its lines dated before ``cutoff``.
+
+    Sale lines are reduced to receipts and then to days, so nothing distinct is counted on the lines.
+    """
     before = lines.filter(F.col("card_id").isNotNull() & (F.col("sale_date") < cutoff))
-    sales = before.filter(F.col("receipt_type") == SALE)
-    recency = F.datediff(cutoff, F.max("sale_date"))
-    feats = sales.groupBy("card_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("receipt_id").alias("receipts"),
-        F.count_distinct("sale_date").alias("days"),
+    receipts = before.filter(F.col("receipt_type") == SALE).groupBy("card_id", "sale_date", "receipt_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount"))
+    days = receipts.groupBy("card_id", "sale_date").agg(
+        F.sum("lines").alias("lines"), F.count("receipt_id").alias("receipts"), F.sum("amount").alias("amount"))
+
+    def lines_since(day: Column) -> Column:
+        return F.sum(F.when(F.col("sale_date") >= day, F.col("lines")).otherwise(F.lit(0)))
+
+    feats = days.groupBy("card_id").agg(
+        F.sum("lines").alias("lines"), F.sum("receipts").alias("receipts"), F.count(F.lit(1)).alias("days"),
         F.count_distinct(F.date_format("sale_date", "yyyy-MM")).alias("months"),
-        recency.alias("recency"),
-        F.sum("amount").alias("spend"),
-        F.count(F.when(F.col("sale_date") >= F.date_sub(cutoff, 28), True)).alias("recent_lines"),
-        F.count(F.when(F.col("sale_date") >= F.add_months(cutoff, -1), True)).alias("last_month_lines"))
+        F.datediff(cutoff, F.max("sale_date")).alias("recency"), F.sum("amount").alias("spend"),
+        lines_since(F.date_sub(cutoff, 28)).alias("recent_lines"),
+        lines_since(F.add_months(cutoff, -1)).alias("last_month_lines"))
     returns = (before.filter(F.col("receipt_type") == RETURN).groupBy("card_id")
                .agg(F.count(F.lit(1)).alias("returns")))
     out = feats.join(returns, "card_id", "left").fillna(0, ["returns"])
