@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.expressions import safe_div
+from tillscope.sources.storage import shared_root
 
 BLOCK_ITEMS = 512
 
@@ -157,8 +158,10 @@ def similar_products_by_buyers(lines: DataFrame, min_buyers: int = 50, min_jacca
     sizes = buyers.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_buyers)
     considered = buyers.join(sizes.select("product_id"), "product_id", "left_semi")
     n_hash = bands * rows_per_band
+    shared_root(lines.sparkSession)
+    # Stored, because the candidates and the check of both their sides read it.
     signature = considered.groupBy("product_id").agg(
-        *[F.min(F.xxhash64(F.lit(i), F.col("card_id"))).alias(f"h{i}") for i in range(n_hash)])
+        *[F.min(F.xxhash64(F.lit(i), F.col("card_id"))).alias(f"h{i}") for i in range(n_hash)]).checkpoint()
     band_keys = [F.struct(F.lit(b).alias("band"),
                           F.xxhash64(*[F.col(f"h{b * rows_per_band + j}") for j in range(rows_per_band)]).alias("key"))
                  for b in range(bands)]
