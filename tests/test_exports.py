@@ -23,7 +23,7 @@ def test_affinity_files_hold_their_segment(spark):
     assert {r.segment: r.data_rows for r in io_jobs.export_affinity_by_segment(spark, d).collect()} == expected
 
 
-def test_original_layout_has_thirteen_files_with_headers(spark):
+def test_legacy_layout_has_thirteen_files_with_headers(spark):
     files = io_jobs.export_reports_source_bytes(spark, sf_dir("sf0.001")).collect()
     assert len(files) == 13
     assert all(tuple(f)[2] for f in files)

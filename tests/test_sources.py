@@ -159,7 +159,7 @@ def test_line_breaks_survive_a_round_trip(spark, scratch_dir):
     assert sorted(csv_io.read_csv(spark, path, df.schema, line_breaks=True).collect()) == sorted(df.collect())
 
 
-def test_original_files_give_the_inputs(spark, scratch_dir):
+def test_till_files_give_the_inputs(spark, scratch_dir):
     # Made-up files: own headers, columns in another order, one column too many.
     texts = {
         "sales1": "Id чека;Дата;Id карты;Id номенклатуры в лояльности;Id магазина в лояльности;Временной диапазон;"

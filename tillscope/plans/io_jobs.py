@@ -129,7 +129,7 @@ def parse_catalog_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_reports_source_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all thirteen reports in the original tool's file layout; describe each file."""
+    """Write all thirteen reports in the legacy file layout; describe each file."""
     out_dir = new_work_dir(spark, "export_source")
     built = _report_tables(spark, data_dir)
     staged = f"{out_dir}/_segment_affinity_ranks"

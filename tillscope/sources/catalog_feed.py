@@ -31,7 +31,7 @@ def clean_placeholders(feed: DataFrame) -> DataFrame:
 
 
 def clean_placeholders_literal(feed: DataFrame) -> DataFrame:
-    """Replace every ';-' by ';' in one left-to-right pass, as the original clean-up tool did.
+    """Replace every ';-' by ';' in one left-to-right pass, for users who rely on the legacy clean-up.
 
     This also strips a minus sign at the start of a field.
     """
