@@ -10,6 +10,7 @@ import datetime as dt
 
 import pytest
 
+from support import assert_same_rows, rows_of_df
 from tillscope.config import CUSTOMER_SEGMENT_LABELS as SEG
 from tillscope.config import TIER_HIGH, TIER_LOW, TIER_MIDDLE
 from tillscope.operators import customers, enrich, labelled, pricing, products, summaries
@@ -186,7 +187,7 @@ def test_raw_lines_purchases_and_enriched_lines_give_the_same(example):
     lines, catalog, enriched = example
     bought, segments = purchases(lines), customers.customer_segments(lines)
     ranks = products.product_ranks(lines, catalog, bought)
-    assert sorted(ranks.collect()) == sorted(products.product_ranks(enriched).collect())
+    assert_same_rows(rows_of_df(ranks), rows_of_df(products.product_ranks(enriched)))
     want = by_key(products.product_segment_matrix(enriched, segments, ranks), "product_id")
     for given in (lines, bought):
         assert by_key(products.product_segment_matrix(given, segments, ranks, catalog), "product_id") == want
