@@ -163,6 +163,65 @@ def test_licence_sentences_are_recognised(spark, no_docs):
     assert licences.find_licences(no_docs).count() == 0
 
 
+MIT = """MIT License
+
+Copyright (c) 2020 Example Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND."""
+BSD_2 = """Copyright (c) 2020, Example Authors
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+BSD_3 = BSD_2 + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"."""
+GPL_3 = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version
+3 of the License, or (at your option) any later version.
+
+This program is distributed in the hope that it will be useful."""
+GPL_2 = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version."""
+
+
+@pytest.mark.parametrize("mark", ["", " * ", "# ", "// ", "-- ", ";; ", "; "])
+def test_full_licence_texts_are_recognised(mark):
+    known = {licences.normalised(s): name for s, name in licences.SENTENCES.items()}
+    longest = 2 * max(map(len, licences.SENTENCES))
+    for licence, text in {"MIT": MIT, "BSD-2-Clause": BSD_2, "BSD-2-Clause ": BSD_2.replace("1.", "*").replace("2. ", "* "),
+                          "BSD-3-Clause": BSD_3, "BSD-3-Clause ": BSD_3.replace("copyright holder nor", "University nor"),
+                          "GPL-3.0-or-later": GPL_3, "GPL-2.0-or-later": GPL_2}.items():
+        lines = "\n".join((mark + line).rstrip() for line in text.split("\n"))
+        lines = f"/*\n{lines}\n */\nint main;" if mark == " * " else lines
+        found = licences.match_rules(licences.known_sentences(lines, known, longest), licences.RULES)
+        assert [mention[0] for mention in found] == [licence.strip()], lines
+
+
 def test_neighbours_are_nearly_those_of_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(1500, 12))

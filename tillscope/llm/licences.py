@@ -41,6 +41,10 @@ SENTENCES = {
     "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
     "the Free Software Foundation, either version 2 of the License, or (at your option) any later version":
         "gpl2-later",
+    "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+    "the Free Software Foundation": "gnu-terms",
+    "either version 3 of the License, or (at your option) any later version": "gpl3-either",
+    "either version 2 of the License, or (at your option) any later version": "gpl2-either",
     "Licensed under CC BY-NC 4.0": "ccbync4-notice",
     "This work is licensed under CC BY-NC 4.0": "ccbync4-notice",
     "Licensed under CC BY 4.0": "ccby4-notice",
@@ -64,6 +68,8 @@ RULES = (
     ("Apache-2.0", ("apache2-notice",)),
     ("GPL-3.0-or-later", ("gnu-free", "gpl3-later")),
     ("GPL-2.0-or-later", ("gnu-free", "gpl2-later")),
+    ("GPL-3.0-or-later", ("gnu-free", "gnu-terms", "gpl3-either")),
+    ("GPL-2.0-or-later", ("gnu-free", "gnu-terms", "gpl2-either")),
     ("GPL-3.0-only", ("gpl3-notice",)),
     ("CC-BY-NC-4.0", ("ccbync4-notice",)),
     ("CC-BY-4.0", ("ccby4-notice",)),
@@ -72,33 +78,66 @@ RULES = (
 )
 UNKNOWN = "unrecognised"
 
-_SENTENCE_END = re.compile(r"[.;:!?](?=\s|$)|\n(?=\s*(?:\n|[-*\d]))")
+# A sentence ends at a full stop or blank line; a line that begins with a list or comment mark only may begin one.
+_SENTENCE_END = re.compile(r"[.;:!?](?=\s|$)|\n(?=\s*\n)|(?P<line>\n)(?=\s*[-*\d#/;%])")
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
+_LETTER = re.compile(r"[^\W\d_]")
+# Licence texts name their own holder here.
+_HOLDER = re.compile(r"^neither the name of .+? nor the names of (?:its )?contributors")
 RESULT = "licence string, first_sentence int, last_sentence int, start int, end int, sentence_ids array<string>"
 
 
 def normalised(sentence: str) -> str:
-    """Lower-case words and numbers joined by single blanks; wrapping and punctuation don't count."""
-    return " ".join(_WORD.findall(sentence.lower()))
+    """Lower-case words and numbers joined by single blanks; wrapping, punctuation and the holder's name don't count."""
+    return _HOLDER.sub("neither the name of the copyright holder nor the names of its contributors",
+                       " ".join(_WORD.findall(sentence.lower())))
 
 
 def known_sentences(text: str, known: Mapping[str, str], longest: int) -> list[tuple[int, int, int, str]]:
     """(sentence number, start, end, identifier) of each known sentence of a text.
 
     A notice may follow a heading on the line above without a full stop, so each
-    line of a sentence can also begin one.
+    line of a sentence can also begin one.  Its own lines may begin with marks or
+    numbers, as in a comment block, so it can run on over such lines.  Blank
+    lines, list marks and comment marks alone are no sentences.
     """
-    found, start = [], 0
-    for number, end in enumerate([*(m.end() for m in _SENTENCE_END.finditer(text)), len(text)]):
-        at = start
-        while at < end:
-            if end - at <= longest and (name := known.get(normalised(text[at:end]))):
-                found.append((number, at, end, name))
-                break
-            if (newline := text.find("\n", at, end)) < 0:
-                break
-            at = newline + 1
+    beginnings = {sentence.partition(" ")[0] for sentence in known}
+    # Each end, and whether a known sentence can run on behind it.
+    ends, start = [], 0
+    for m in _SENTENCE_END.finditer(text):
+        ends.append((m.end(), m["line"] is not None or not _WORD.search(text, start, m.end())))
+        start = m.end()
+    ends.append((len(text), False))
+
+    def sentence_at(at: int, first: int) -> tuple[int, str] | None:
+        for last in range(first, len(ends)):
+            end, runs_on = ends[last]
+            if end - at > longest:
+                return None
+            if name := known.get(normalised(text[at:end])):
+                return last, name
+            if not runs_on:
+                return None
+        return None
+
+    found, start, number, piece = [], 0, 0, 0
+    while piece < len(ends):
+        end = ends[piece][0]
+        if _LETTER.search(text, start, end):
+            at = start
+            while at < end:
+                word = _WORD.search(text, at, end)
+                if word and word[0].lower() in beginnings and (match := sentence_at(at, piece)):
+                    piece, name = match
+                    end = ends[piece][0]
+                    found.append((number, at, end, name))
+                    break
+                if (newline := text.find("\n", at, end)) < 0:
+                    break
+                at = newline + 1
+            number += 1
         start = end
+        piece += 1
     return found
 
 
