@@ -143,6 +143,19 @@ def test_mixing_reaches_given_shares(spark, no_docs):
     assert mixing.mixed(no_docs).count() == 0
 
 
+def test_mixing_reaches_large_shifts_and_reports_impossible_ones(spark, no_docs):
+    # The German texts come from one source only, so its smoothed share stands in the way of theirs.
+    rows = [(i, "word " * 40, "en" if i % 10 else "de", "web" if i % 10 else "books", 200, "x", 1) for i in range(8000)]
+    docs = spark.createDataFrame(rows, DOCS)
+    drawn = mixing.mixed(docs, {"lang": {"en": 0.5, "de": 0.5}}).where("sampled").collect()
+    assert abs(sum(r.row.lang == "de" for r in drawn) / len(drawn) - 0.5) < 0.05
+    for impossible in ({"lang": {"en": 0.5, "de": 0.5}, "source": {"web": 0.9, "books": 0.1}},
+                       {"lang": {"en": 0.5, "fr": 0.5}}):
+        with pytest.raises(ValueError, match="target shares"):
+            mixing.mixed(docs, impossible)
+    assert mixing.mixed(no_docs, {"lang": {"en": 0.5, "de": 0.5}}).count() == 0
+
+
 def test_quality_measures_match_plain_python(docs, no_docs):
     rows = {r.doc_id: r for r in quality.quality_verdicts(docs).collect()}
     for i, text in enumerate(odd_texts()):
