@@ -93,11 +93,11 @@ def test_near_duplicate_groups_match_brute_force(spark, no_docs):
     assert simhash.drop_near_duplicates(table(spark, texts)).count() == len(smallest)
 
 
-def test_packed_pieces_give_back_every_text(docs, no_docs):
+def test_packed_pieces_give_back_every_text(spark, no_docs):
+    texts = [*odd_texts(), "a<|endoftext|>b"]
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    pieces = packing.pack_documents(docs, os.path.join(folder, packing.VOCABULARY)).collect()
+    pieces = packing.pack_documents(table(spark, texts), os.path.join(folder, packing.VOCABULARY)).collect()
     sequences = defaultdict(list)
     by_doc = defaultdict(list)
     for p in pieces:
@@ -109,7 +109,7 @@ def test_packed_pieces_give_back_every_text(docs, no_docs):
             assert offset == at
             at += length
         assert at <= packing.CAPACITY
-    for i, text in enumerate(odd_texts()):
+    for i, text in enumerate(texts):
         ids = [x for _, part in sorted(by_doc[i if i != 3 else None]) for x in part]
         assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
     assert packing.pack_documents(no_docs, os.path.join(folder, packing.VOCABULARY)).count() == 0
