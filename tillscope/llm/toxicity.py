@@ -1,7 +1,7 @@
 """Toxicity scores by compression distance.
 
-Two zstandard dictionaries are trained on labelled texts, one on ordinary and
-one on toxic wording.  A window of text that compresses better with the toxic
+Two zstandard dictionaries are put together from labelled texts, one of ordinary
+texts and one with the wording that sets toxic ones apart in front.  A window of text that compresses better with the toxic
 one is suspect; the distances of all windows of a text, weighed by calibrated
 thresholds, give its score.  Learning uses a bounded sample of labelled texts,
 scoring reads every text whole, inside its own row.
