@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 from tillscope.llm import (
     language, licences, mixing, neighbours, packing, quality, repeats, sharding, simhash, toxicity,
 )
+from tillscope.llm.vocabularies import BYTE_VOCABULARY
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row string, key long"
 SYLLABLES = {"en": "the th ing er on an wh sh ly", "de": "der sch ung keit ein ver pf tz ä"}
@@ -49,7 +51,7 @@ def no_docs(spark):
     return spark.createDataFrame([], DOCS)
 
 
-def brute_cut(texts, window=repeats.WINDOW):
+def brute_cut(texts, window=repeats.BYTES.window):
     texts = [(t or "").encode() for t in texts]
     seen = Counter(t[i:i + window] for t in texts for i in range(len(t) - window + 1))
     kept = []
@@ -70,6 +72,36 @@ def test_repeated_passages_match_brute_force(docs, no_docs):
     assert repeats.without_repeats(no_docs).count() == 0
 
 
+def brute_cut_words(texts, window=repeats.WORDS.window):
+    """Texts without the words of every window of words that starts twice."""
+    found = [list(re.finditer(r"[^\x20\x09-\x0D]+", t or "")) for t in texts]
+    seen = Counter(tuple(w[0] for w in words[i:i + window]) for words in found for i in range(len(words) - window + 1))
+    kept = []
+    for text, words in zip(texts, found):
+        gone = {k for i in range(len(words) - window + 1) if seen[tuple(w[0] for w in words[i:i + window])] > 1
+                for k in range(i, i + window)}
+        ends = [w.start() for w in words[1:]] + [len(text or "")]
+        lead = (text or "")[:words[0].start()] if words else text or ""
+        kept.append(lead + "".join(text[w.start():end] for k, (w, end) in enumerate(zip(words, ends)) if k not in gone))
+    return kept
+
+
+def test_repeated_passages_of_fifty_words_match_brute_force(spark):
+    short = " ".join(f"w{i}" for i in range(52))
+    texts = [*odd_texts(), *(f"{prose(60 + i, 30)}\n{short} {prose(70 + i, 9 * i)}" for i in range(5)), f"x {short[:-4]}", short[4:],
+             " ".join(["again"] * 400), " ".join(f"v{i}" for i in range(49)), " ".join(f"v{i}" for i in range(49))]
+    rows = repeats.without_repeats(table(spark, texts), measure=repeats.WORDS).collect()
+    assert Counter(bytes(r.kept).decode() for r in rows) == Counter(brute_cut_words(texts))
+
+
+def test_planted_passages_of_fifty_to_seventy_words_are_found(spark):
+    passages = [prose(200 + i, 50 + i) for i in range(21)]
+    texts = [f"{prose(300 + i, 40)} {passages[i % 21]} {prose(400 + i, 40)}" for i in range(63)]
+    cut = repeats.cut_repeats(table(spark, texts), measure=repeats.WORDS).collect()
+    assert len(cut) == 63
+    assert not any(passage in row.text for passage in passages for row in cut)
+
+
 def test_cut_documents_keep_their_columns(docs):
     cut = repeats.cut_repeats(docs)
     assert cut.columns == docs.columns
@@ -97,7 +129,7 @@ def test_packed_pieces_give_back_every_text(spark, no_docs):
     texts = [*odd_texts(), "a<|endoftext|>b"]
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    pieces = packing.pack_documents(table(spark, texts), os.path.join(folder, packing.VOCABULARY)).collect()
+    pieces = packing.pack_documents(table(spark, texts), os.path.join(folder, BYTE_VOCABULARY)).collect()
     sequences = defaultdict(list)
     by_doc = defaultdict(list)
     for p in pieces:
@@ -112,7 +144,7 @@ def test_packed_pieces_give_back_every_text(spark, no_docs):
     for i, text in enumerate(texts):
         ids = [x for _, part in sorted(by_doc[i if i != 3 else None]) for x in part]
         assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
-    assert packing.pack_documents(no_docs, os.path.join(folder, packing.VOCABULARY)).count() == 0
+    assert packing.pack_documents(no_docs, os.path.join(folder, BYTE_VOCABULARY)).count() == 0
 
 
 def test_differencing_balances_windows():

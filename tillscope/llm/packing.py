@@ -17,9 +17,9 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
 
 from tillscope.llm.texts import DOCUMENTS, scan_texts
+from tillscope.llm.vocabularies import BYTE_VOCABULARY, byte_vocabulary
 from tillscope.sources.tables import read_table
 
 CAPACITY = 1024
@@ -30,36 +30,14 @@ SLACK = 2
 LONGEST_PIECE = 256
 END_ID = 0
 
-VOCABULARY = "byte_bpe_50k.json"
-# Texts are tokenized together up to this many characters.
-CHARS_AT_ONCE = 500_000
-
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "ids array<int>")
 ROWS_AT_ONCE = 4096
 
-_tokenizers: dict[str, Tokenizer] = {}
-
-
-def tokenizer(path: str) -> Tokenizer:
-    """The tokenizer of a JSON file, loaded once per process."""
-    if path not in _tokenizers:
-        _tokenizers[path] = Tokenizer.from_file(path)
-    return _tokenizers[path]
-
 
-def token_ids(texts: Sequence[str | None], path: str) -> Iterator[np.ndarray]:
-    """The ids of each whole text and the closing id (that alone for null or empty texts)."""
-    start = 0
-    while start < len(texts):
-        end, chars = start, 0
-        while end < len(texts) and (end == start or chars + len(texts[end] or "") <= CHARS_AT_ONCE):
-            chars += len(texts[end] or "")
-            end += 1
-        for encoding in tokenizer(path).encode_batch_fast([text or "" for text in texts[start:end]],
-                                                          add_special_tokens=False):
-            yield np.array([*encoding.ids, END_ID], dtype="<u4")
-        start = end
+def token_ids(text: str | None, path: str) -> np.ndarray:
+    """The ids of a whole text and the closing id (that alone for a null or empty text)."""
+    return np.append(byte_vocabulary(path).ids(text or ""), END_ID).astype("<u4")
 
 
 def balanced_windows(sizes: Sequence[int], windows: int) -> list[list[int]]:
@@ -157,13 +135,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, i
     be a stored table: sequence numbers hold the number of the input partition.
     """
     def pack(batches: Iterator[tuple[list, list]]) -> Iterator[list[tuple]]:
-        # A task has one core; more threads would take those of its neighbours.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         packer = _Packer(TaskContext.get().partitionId() << 36, capacity)
         rows: list[tuple] = []
         for ids, texts in batches:
-            for doc_id, tokens in zip(ids, token_ids(texts, vocabulary)):
-                rows.extend(packer.add(doc_id, tokens))
+            for doc_id, text in zip(ids, texts):
+                rows.extend(packer.add(doc_id, token_ids(text, vocabulary)))
                 if len(rows) >= ROWS_AT_ONCE:
                     yield rows
                     rows = []
@@ -174,7 +150,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, i
 
 def packed_pieces(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Where every piece lies, without its ids."""
-    return pack_documents(docs, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)).drop("ids")
+    return pack_documents(docs, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY)).drop("ids")
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
