@@ -13,27 +13,39 @@ from tillscope.sources.tables import read_table
 
 
 def readable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in a language that the labelled ones among them teach to recognise."""
+    """The documents in a language that the labelled ones among them teach to recognise.
+
+    Null texts and texts without letters go; without labelled documents every row stays.
+    """
     return language.drop_unreadable(docs, language.learn_languages(docs.where(language.taught(F.col("doc_id")))))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
+    """One document of each near-duplicate group.
+
+    Texts without words are one group, null ones among them; of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages that occur more than once."""
-    return repeats.cut_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents without the passages of fifty words or more that occur more than once, wherever they do.
+
+    Documents with nothing left go; null and empty texts stay.
+    """
+    return repeats.cut_repeats(docs, measure=repeats.WORDS).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """A sample whose tokens follow the target shares of sources, languages and topics."""
+    """A sample whose tokens follow the target shares of sources, languages and topics.
+
+    A null source or language is a value of its own; repeated rows are drawn each for itself.
+    """
     return mixing.mix_sources(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token sequences: one row per piece of a document."""
+    """Token sequences: one row per piece of a document; a null or empty text is one closing token."""
     return packing.packed_pieces(docs)
 
 
