@@ -55,7 +55,7 @@ def odd_and_similar_texts():
     return texts
 
 
-@pytest.mark.parametrize("region", [jaccard.REGION_SHINGLES, 300])
+@pytest.mark.parametrize("region", [jaccard.REGION_SHINGLES, 1000, 200])
 def test_components_match_all_pairs(spark, tmp_path, monkeypatch, region):
     monkeypatch.setattr(jaccard, "REGION_SHINGLES", region)
     texts = odd_and_similar_texts()

@@ -13,10 +13,11 @@ share:
 1. The n-grams are dealt to more parts by their hash than linked sets of that
    size can differ in, so linked sets agree on a whole part.  Sets that agree
    on one, directly or through others, form a family.
-2. Inside a family, linked sets share one of their rarest n-grams.
+2. Linked sets also share one of their rarest n-grams.
 
-Small families are joined together, large ones block by block, so that no task
-depends on the size of a family.
+The second rule divides families that are too large for one task.  Groups of
+copies that stay too large are joined block by block around common pivots, so
+no task depends on the size of a family.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope.llm.components import components
@@ -39,6 +40,8 @@ LEAST_PERCENT = 85
 SEED = 42
 # N-grams that a task joins at a time, about.
 REGION_SHINGLES = 500_000
+# Sets of a large family that every block of it is compared with first.
+PIVOTS = 8
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _PART = np.uint64(0x9E3779B97F4A7C15)
@@ -196,20 +199,64 @@ def links_in_regions(sets: DataFrame, percent: int) -> DataFrame:
     return sets.groupBy("region").applyInArrow(join, "a long, b long")
 
 
-def regions_of(families: DataFrame) -> DataFrame:
-    """(region, node) for (node, root, size): several small families to a region, every two blocks of a large one."""
-    weights = stored(families.groupBy("root").agg(F.sum("size").alias("weight")), "families")
-    small = F.col("weight") <= REGION_SHINGLES
-    bins = weights.agg(F.ceil(F.sum(F.when(small, F.col("weight"))) / REGION_SHINGLES)).first()[0] or 1
-    sized = families.join(weights, "root")
-    together = sized.where(small).select(F.xxhash64(F.lit(0), F.pmod(F.xxhash64("root"), F.lit(bins))).alias("region"), "node")
+def together(families: DataFrame) -> DataFrame:
+    """(region, node) for (root, node, size): several small families to a region."""
+    total = families.agg(F.sum("size")).first()[0] or 0
+    bins = F.lit(max(1, -(-total // REGION_SHINGLES)))
+    return families.select(F.pmod(F.xxhash64("root"), bins).alias("region"), "node")
+
+
+def with_weight(families: DataFrame) -> DataFrame:
+    """(root, node, size) with the n-grams of each whole family."""
+    weights = families.groupBy("root").agg(F.sum("size").alias("weight"))
+    return families.select("root", "node", "size").join(weights, "root")
+
+
+def by_rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, root): families of sets that share one of their rarest n-grams.
+
+    An n-gram of one set only comes first and leads nowhere, so a set with enough
+    text of its own drops out here, whatever it has in common with others.
+    """
+    codes = sets.select("node", "size", F.explode("shingles").alias("key"))
+    holders = codes.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    shared = codes.join(holders, "key")
+    own = Window.partitionBy("node")
+    place = F.row_number().over(own.orderBy("holders", "key")) + F.col("size") - F.count(F.lit(1)).over(own)
+    needed = F.ceil(F.col("size") * percent / 100)
+    rare = shared.select("key", "node", (place <= F.col("size") - needed + 1).alias("rare")).where("rare")
+    return components(neighbours_by_key(rare.select("key", "node")))
+
+
+def links_in_large(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links inside families that are too large for one region.
+
+    Every block of a family is joined around the same few pivots, which leaves most
+    copies in one component.  Only the sets outside of it meet the other blocks.
+    """
     blocks = F.ceil(F.col("weight") / REGION_SHINGLES)
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    apart = (sized.where(~small).withColumn("blocks", blocks).withColumn("block", block).withColumn("other", other)
-             .where("block <> other")
-             .select(F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("region"), "node"))
-    return together.unionByName(apart)
+    placed = stored(families.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks")),
+                    "large-families")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+
+    def joined(members: DataFrame) -> DataFrame:
+        return stored(links_in_regions(members.distinct().join(sets, "node"), percent), "large-links")
+
+    place = F.row_number().over(Window.partitionBy("root").orderBy(F.xxhash64("node"), "node"))
+    pivots = placed.withColumn("place", place).where(F.col("place") <= PIVOTS).select("root", every.alias("block"), "node")
+    links = joined(placed.select("root", "block", "node").unionByName(pivots).select(
+        F.xxhash64("root", "block").alias("region"), "node"))
+    part = components(links).withColumnRenamed("root", "part")
+    placed = placed.join(part, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    main = placed.groupBy("root", "part").count().groupBy("root").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
+    rest = stored(placed.join(main, "root").where("part <> main").select("root", "blocks", "block", "node"), "outside-main")
+    if rest.isEmpty():
+        return links
+    met = rest.select("root", "blocks", F.col("block").alias("rest_block")).distinct()
+    outside = rest.select("root", F.col("block").alias("rest_block"), every.alias("block"), "node")
+    inside = placed.select("root", "block", "node").join(met.drop("blocks"), "root").select("root", "rest_block", "block", "node")
+    return links.unionByName(joined(outside.unionByName(inside).select(
+        F.xxhash64("root", "rest_block", "block").alias("region"), "node")))
 
 
 def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT,
@@ -234,12 +281,23 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     related = components(neighbours_by_key(rows.select(F.explode("parts").alias("key"), "node")))
     sets = rows.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size"))
-    families = stored(related.join(sets, "node"), "related-sets")
+    families = stored(with_weight(related.join(sets, "node")).join(sets.select("node", "first_id"), "node"), "related-sets")
     wanted = families.select("first_id").distinct()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     texts = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["first_id"]), "left_semi")
-    shingles = scan_texts(texts, list_shingles, "node long, shingles array<long>").drop("doc_id")
-    linked = components(links_in_regions(shingles.join(regions_of(families), "node"), percent))
+    shingles = stored(scan_texts(texts, list_shingles, "node long, shingles array<long>").drop("doc_id"), "related-shingles")
+
+    small = F.col("weight") <= REGION_SHINGLES
+    links = links_in_regions(shingles.join(together(families.where(small)), "node"), percent)
+    large = families.where(~small).select("node", "size")
+    if not large.isEmpty():
+        # Rows of one set repeat its n-grams.
+        divided = by_rarest(shingles.join(large, "node").dropDuplicates(["node"]), percent)
+        divided = stored(with_weight(divided.join(large, "node")), "divided-families")
+        links = links.unionByName(links_in_regions(shingles.join(together(divided.where(small)), "node"), percent))
+        if not divided.where(~small).isEmpty():
+            links = links.unionByName(links_in_large(divided.where(~small), shingles, percent))
+    linked = components(links)
 
     named = linked.join(sets, "node")
     smallest = named.groupBy("root").agg(F.min("first_id").alias("smallest"))
