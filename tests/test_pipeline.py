@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from support import assert_same_rows, rows_of_df, sf_dir
-from tillscope.plans import pipeline, reports
-from tillscope.sources import tables
+from tillscope.operators import enrich
+from tillscope.plans import io_jobs, pipeline, reports, retention
+from tillscope.sources import staging, tables
 from tillscope.sources.csv import read_report_csv
 from tillscope.sources.tables import Inputs
 
@@ -42,7 +44,7 @@ def test_full_run_publishes_all_reports(spark, scratch_dir, expected_counts):
 
 def test_restarted_run_equals_clean_run_and_publishes_once(spark, scratch_dir, expected_counts):
     inputs = tables.read_inputs(spark, sf_dir("sf0.001"))
-    for stop in ("stage_lines", "customer_segments", "export_labelled_sales", "publish"):
+    for stop in ("stage_inputs", "customer_segments", "export_labelled_sales", "publish"):
         with pytest.raises(pipeline.StoppedEarly):
             pipeline.full_run(spark, inputs, scratch_dir, run_id="r1", until=stop)
         assert pipeline.published_reports(spark, scratch_dir).count() == 0
@@ -67,3 +69,64 @@ def test_repeated_lookup_key_stops_the_run_before_writing(spark, scratch_dir):
     with pytest.raises(pipeline.DuplicateKeyError):
         pipeline.full_run(spark, doubled, scratch_dir)
     assert os.listdir(scratch_dir) == []
+
+
+def test_a_stop_between_two_staged_tables_leaves_the_old_pair(spark, scratch_dir, monkeypatch):
+    inputs = tables.read_inputs(spark, sf_dir("sf0.001"))
+    outdated = inputs.catalog.withColumn("group3", F.lit(None).cast("string"))
+    pipeline.stage_inputs(spark, Inputs(inputs.lines, outdated, inputs.members, inputs.outlets, inputs.store_areas), scratch_dir)
+
+    def staged():
+        return pipeline.staged_tables(spark, scratch_dir).read_all(pipeline.STAGED)
+
+    def stop_at_catalog(df, path):
+        if path.endswith("/catalog"):
+            raise OSError("stopped")
+        return write(df, path)
+
+    write = staging.write_table
+    monkeypatch.setattr(staging, "write_table", stop_at_catalog)
+    with pytest.raises(OSError, match="stopped"):
+        pipeline.correct_catalog(spark, scratch_dir, inputs.catalog)
+    for table in staged():
+        assert table.where("group3 is not null").isEmpty()
+    monkeypatch.undo()
+    for _ in range(2):
+        pipeline.correct_catalog(spark, scratch_dir, inputs.catalog)
+        lines, catalog = staged()
+        expected = enrich.enrich_lines(inputs.lines, inputs.catalog, inputs.members, inputs.outlets, inputs.store_areas)
+        assert_same_rows(rows_of_df(lines), rows_of_df(expected))
+        assert_same_rows(rows_of_df(catalog), rows_of_df(inputs.catalog))
+    with pytest.raises(pipeline.DuplicateKeyError):
+        pipeline.correct_catalog(spark, scratch_dir, inputs.catalog.unionByName(inputs.catalog.limit(1)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_lapsed_cards_leave_no_trace(spark, scratch_dir, folder):
+    enriched = reports.enrich_lines(spark, sf_dir(folder))
+    members = tables.read_table(spark, sf_dir(folder), tables.MEMBERS)
+    # One card's lines are moved back so that it is exactly 90 days old, another's so that it is older.
+    as_of = enriched.agg(F.max("sale_date")).first()[0]
+    just, over = [r[0] for r in enriched.where("card_id is not null").select("card_id").distinct().orderBy("card_id").limit(2).collect()]
+    aged = F.when(F.col("card_id") == just, F.date_sub(F.lit(as_of), 90)).when(F.col("card_id") == over, F.date_sub(F.lit(as_of), 91))
+    enriched = enriched.withColumn("sale_date", F.coalesce(aged, "sale_date"))
+    last = {r[0]: r[1] for r in enriched.groupBy("card_id").agg(F.max("sale_date")).collect()}
+    lapsed = {card for card, day in last.items() if card is not None and (as_of - day).days > 90}
+    assert over in lapsed and just not in lapsed
+
+    staged = staging.TableSet(spark, os.path.join(scratch_dir, "staged"))
+    staged.write_all({retention.LINES: enriched, retention.MEMBERS: members})
+    for _ in range(2):
+        retention.anonymise_lapsed_cards(staged)
+        lines, kept = staged.read_all([retention.LINES, retention.MEMBERS])
+        personal = ("card_id", *tables.MEMBER_ATTRIBUTES)
+        expected = enriched.select(*[F.when(~F.coalesce(F.col("card_id").isin(*lapsed), F.lit(False)), F.col(c)).alias(c)
+                                     if c in personal else F.col(c) for c in enriched.columns])
+        assert_same_rows(rows_of_df(lines), rows_of_df(expected))
+        assert_same_rows(rows_of_df(kept), rows_of_df(members.filter(~F.coalesce(F.col("client_id").isin(*lapsed), F.lit(False)))))
+    versions = [name for name in os.listdir(staged.path) if name.startswith("v=")]
+    assert [os.path.join(staged.path, name) for name in versions] == [staged.latest_path()]
+
+
+def test_anonymised_lines_keep_every_line(spark):
+    assert io_jobs.anonymise_lapsed_cards(spark, sf_dir("sf0.001")).count() == reports.enrich_lines(spark, sf_dir("sf0.001")).count()

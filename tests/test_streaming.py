@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillscope.operators import customers
 from tillscope.sources.tables import LINE_SCHEMA
 from tillscope.streaming import jobs
-from tillscope.streaming.tables import EpochTable
+from tillscope.streaming.totals import BatchTotals
 
 SALE, RET = "Продажа", "Возврат"
 
@@ -78,21 +78,20 @@ def test_late_monitor_and_weekly_top(spark, scratch_dir):
     assert [(r.position, r.product_id, r.lines) for r in late_week] == [(1, 101, 1)]
 
 
-def test_small_batch_leaves_other_parts_alone(spark, scratch_dir):
-    # Made-up sums per card: the second batch brings lines of card 3 only.
-    table = EpochTable(spark, scratch_dir, ("card_id",), "card_id", {"lines": F.sum})
-    table.merge(0, spark.createDataFrame([(card, 1) for card in [None, *range(200)]], "card_id long, lines long"))
-    before = table.part_paths()
-    batch = spark.createDataFrame([(3, 5)], "card_id long, lines long")
-    for _ in range(2):  # the same batch again, as after a failure
-        table.merge(1, batch)
-        after = table.part_paths()
-        assert len(before) > 1 and len([part for part in before if before[part] != after[part]]) == 1
-        rows = {r.card_id: r.lines for r in table.current().collect()}
+def test_batches_add_their_own_rows_only_and_count_once(spark, scratch_dir):
+    # Made-up sums per card: the second batch brings one card and is stored twice, as after a failure.
+    totals = BatchTotals(spark, scratch_dir)
+    nothing = spark.createDataFrame([], "card_id long, lines long")
+    assert totals.read(nothing).isEmpty()
+    totals.add(0, spark.createDataFrame([(card, 1) for card in [None, *range(200)]], nothing.schema))
+    for _ in range(2):
+        totals.add(1, spark.createDataFrame([(3, 5)], nothing.schema))
+        rows = {r.card_id: r.n for r in totals.read(nothing).groupBy("card_id").agg(F.sum("lines").alias("n")).collect()}
         assert rows == {card: 6 if card == 3 else 1 for card in [None, *range(200)]}
+    assert spark.read.parquet(os.path.join(scratch_dir, "batch=1")).count() == 2
 
 
 def test_jobs_without_lines_give_empty_tables(spark, scratch_dir):
-    for read in (jobs.read_customer_activity, jobs.read_segment_refresh, jobs.read_store_daily_sales,
+    for read in (jobs.read_customer_activity, jobs.read_customer_segments, jobs.read_store_daily_sales,
                  jobs.read_late_line_monitor, jobs.read_daily_active_cards, jobs.read_weekly_top_products):
         assert read(spark, scratch_dir).isEmpty()

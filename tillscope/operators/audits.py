@@ -212,3 +212,18 @@ def stratified_line_sample(lines: DataFrame, fraction: float = 0.01, seed: int =
     scale = 1 << 30
     h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in LINE_COLUMNS]), F.lit(scale))
     return lines.filter(h < F.lit(int(fraction * scale))).select(*LINE_COLUMNS)
+
+
+def month_close_revisions(lines: DataFrame) -> DataFrame:
+    """Per store and month, the sales known when the month was closed and those that were loaded later.
+
+    A month closes at the end of the first day of the next one, in UTC.
+    """
+    close = F.add_months(F.trunc("sale_date", "month"), 1)
+    late = F.coalesce(utc_date("loaded_at") > close, F.lit(False))
+    sums = lines.filter(F.col("receipt_type") == SALE).groupBy(
+        "store_id", F.date_format("sale_date", "yyyy-MM").alias("month")).agg(
+        *[F.coalesce(F.sum(F.when(side, F.col("amount"))), F.lit(0.0)).alias(name)
+          for name, side in (("closed_amount", ~late), ("late_amount", late))],
+        F.count(F.when(late, True)).alias("late_lines"))
+    return sums.withColumn("late_share", safe_div("late_amount", F.col("closed_amount") + F.col("late_amount")))

@@ -43,6 +43,13 @@ def enrich_lines(lines: DataFrame, catalog: DataFrame, members: DataFrame,
     return out.select(*ENRICHED_COLUMNS)
 
 
+def with_catalog(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Enriched lines with the attributes of another catalogue; nothing else changes."""
+    kept = enriched.drop(*CATALOG_COLUMNS[1:], "group_id")
+    return (kept.join(catalog.select(*CATALOG_COLUMNS), "product_id", "left")
+            .withColumn("group_id", category_path("group1", "group2", "group3")).select(*ENRICHED_COLUMNS))
+
+
 def lines_with_path(lines: DataFrame, catalog: DataFrame | None) -> DataFrame:
     """Rows with a ``product_id`` and, if they lack it, the category path of their product.
 

@@ -17,10 +17,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.expressions import safe_div
+from tillscope.functions.expressions import safe_div, with_totals
 from tillscope.sources.storage import shared_root
 
 BLOCK_ITEMS = 512
@@ -139,6 +139,25 @@ def store_overlap_by_month(lines: DataFrame) -> DataFrame:
         F.col("baskets").alias("shared_cards"), "cards_a", "cards_b", "jaccard")
 
 
+def store_overlap_change(lines: DataFrame) -> DataFrame:
+    """How the card overlap of store pairs changed from the first to the last month, the largest growth first.
+
+    A pair that shares no card in one of the months has overlap 0 there.
+    """
+    dated = lines.filter(F.col("store_id").isNotNull() & F.col("card_id").isNotNull())
+    month = F.date_format("sale_date", "yyyy-MM")
+    ends = with_totals(dated.select(month.alias("month")).distinct(), {"first": F.min("month"), "last": F.max("month")})
+    ends = ends.filter(F.col("month").isin(F.col("first"), F.col("last")))
+    overlap = store_overlap_by_month(dated.join(ends.select(F.col("month").alias("end")), month == F.col("end"), "left_semi"))
+    overlap = overlap.join(F.broadcast(ends), "month")
+    pairs = overlap.groupBy("store_a", "store_b").agg(*[
+        F.coalesce(F.max(F.when(F.col("month") == F.col(end), F.col("jaccard"))), F.lit(0.0)).alias(f"jaccard_{end}")
+        for end in ("first", "last")]).withColumn("change", F.round(F.col("jaccard_last") - F.col("jaccard_first"), 9))
+    # Stores are few, and so are their pairs.
+    position = F.row_number().over(Window.orderBy(F.desc("change"), "store_a", "store_b"))
+    return pairs.withColumn("position", position.cast("long"))
+
+
 def similar_products_by_buyers(lines: DataFrame, min_buyers: int = 50, min_jaccard: float = 0.3,
                                bands: int = 80, rows_per_band: int = 2) -> DataFrame:
     """Ordered pairs of products whose buyer sets have a Jaccard index of at least ``min_jaccard``.

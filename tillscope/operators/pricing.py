@@ -4,16 +4,23 @@ The receipt lines are reduced to one row per product (line count, price sum
 and count) before anything is joined to them; benchmarks at the three
 category levels are rolled up from that product table, and product tiers
 join only small category tables.
+
+``by`` names columns, such as a month, that split the lines into parts which are
+priced each for itself, with benchmarks and tiers of their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.config import (CUSTOMER_SEGMENTS, LEVEL2_MIN_LINES, LEVEL3_MIN_LINES, PRICE_SHARE_THRESHOLD, PRICE_TIERS,
+from tillscope.config import (SALE, CUSTOMER_SEGMENTS, LEVEL2_MIN_LINES, LEVEL3_MIN_LINES, PRICE_SHARE_THRESHOLD, PRICE_TIERS,
                               TIER_HIGH, TIER_LOW, TIER_MAXIMUM, TIER_MIDDLE)
-from tillscope.functions.expressions import band, round_percent, safe_div
+from tillscope.functions.expressions import band, round_percent, safe_div, with_totals
 from tillscope.operators.purchases import MEASURES, counted, purchases
 
 BENCHMARK_COLUMNS = ("level", "group1", "group2", "group3", "lines", "price_kg")
@@ -27,12 +34,12 @@ PRICE_SEGMENT_COLUMNS = PRICE_SHARE_COLUMNS + ("price_segment",)
 CUSTOMER_PRICE_SEGMENTS = (TIER_LOW, TIER_MIDDLE, TIER_HIGH)
 
 
-def product_price_totals(lines: DataFrame) -> DataFrame:
+def product_price_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per product id (NULL included): lines, and count and sum of unit prices.
 
     ``lines`` may be the purchases table here and in all functions built on this one.
     """
-    return counted(lines).groupBy("product_id").agg(*[F.sum(c).alias(c) for c in MEASURES])
+    return counted(lines).groupBy(*by, "product_id").agg(*[F.sum(c).alias(c) for c in MEASURES])
 
 
 def _product_groups(totals: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -44,14 +51,14 @@ def _product_groups(totals: DataFrame, catalog: DataFrame) -> DataFrame:
         "price_kg_sum", safe_div("price_sum", "weight"))
 
 
-def category_price_benchmarks(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def category_price_benchmarks(lines: DataFrame, catalog: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean price per kg of the lines at each of three category levels.
 
-    One rollup over the per-product table gives all three levels; the grand
-    total is dropped.  NULL is a group value of its own at every level.
+    One rollup over the per-product table gives all three levels; the
+    totals above them are dropped.  NULL is a group value of its own at every level.
     """
-    prods = _product_groups(product_price_totals(lines), catalog)
-    rolled = prods.rollup("group1", "group2", "group3").agg(
+    prods = _product_groups(product_price_totals(lines, by), catalog)
+    rolled = prods.rollup(*by, "group1", "group2", "group3").agg(
         F.grouping_id().alias("gid"),
         F.sum("lines").alias("lines"),
         F.sum("price_kg_sum").alias("price_kg_sum"),
@@ -59,67 +66,71 @@ def category_price_benchmarks(lines: DataFrame, catalog: DataFrame) -> DataFrame
     level = F.when(F.col("gid") == 0, 3).when(F.col("gid") == 1, 2).when(F.col("gid") == 3, 1)
     return (rolled.withColumn("level", level.cast("int"))
             .filter(F.col("level").isNotNull())
-            .select("level", "group1", "group2", "group3", F.col("lines").cast("long").alias("lines"),
+            .select(*by, "level", "group1", "group2", "group3", F.col("lines").cast("long").alias("lines"),
                     safe_div("price_kg_sum", "lines").alias("price_kg")))
 
 
-def product_price_index(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def product_price_index(lines: DataFrame, catalog: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every catalogue product's price per kg over its category benchmark.
 
+    With ``by``, every part has the catalogue products on its own lines.
+
     The benchmark is the leaf category's when it has at least 7 lines, the
     parent's when it has 3 to 6, else the top category's.  Category levels
     match only when equal and non-NULL.
     """
-    totals = product_price_totals(lines)
-    bench = category_price_benchmarks(lines, catalog)
-    g3 = bench.filter(F.col("level") == 3).select(
+    totals = product_price_totals(lines, by)
+    bench = category_price_benchmarks(lines, catalog, by)
+    part = [F.col(c).alias(f"part_{c}") for c in by]
+    g3 = bench.filter(F.col("level") == 3).select(*part,
         F.col("group1").alias("b1"), F.col("group2").alias("b2"), F.col("group3").alias("b3"),
         F.col("price_kg").alias("group3_price_kg"), F.col("lines").alias("group3_products_count"))
-    g2 = bench.filter(F.col("level") == 2).select(
+    g2 = bench.filter(F.col("level") == 2).select(*part,
         F.col("group1").alias("c1"), F.col("group2").alias("c2"), F.col("price_kg").alias("group2_price_kg"))
-    g1 = bench.filter(F.col("level") == 1).select(
+    g1 = bench.filter(F.col("level") == 1).select(*part,
         F.col("group1").alias("d1"), F.col("price_kg").alias("group1_price_kg"))
     cat = catalog.select("product_id", "group1", "group2", "group3", "weight")
     prices = totals.filter(F.col("product_id").isNotNull()).select(
-        "product_id", safe_div("price_sum", "priced_lines").alias("price"))
-    out = (cat.join(g3, (cat.group1 == g3.b1) & (cat.group2 == g3.b2) & (cat.group3 == g3.b3), "left")
-           .join(g2, (F.col("group1") == F.col("c1")) & (F.col("group2") == F.col("c2")), "left")
-           .join(g1, F.col("group1") == F.col("d1"), "left")
-           .join(prices, "product_id", "left")
-           .withColumn("price_kg", safe_div("price", "weight")))
+        *by, "product_id", safe_div("price_sum", "priced_lines").alias("price"))
+    out = cat.join(prices, "product_id", "inner" if by else "left")
+    for side, levels in ((g3, {"group1": "b1", "group2": "b2", "group3": "b3"}), (g2, {"group1": "c1", "group2": "c2"}),
+                         (g1, {"group1": "d1"})):
+        same = [out[c] == side[f"part_{c}"] for c in by] + [out[c] == side[other] for c, other in levels.items()]
+        out = out.join(side, reduce(and_, same), "left").drop(*[side[f"part_{c}"] for c in by])
+    out = out.withColumn("price_kg", safe_div("price", "weight"))
     n3 = F.col("group3_products_count")
     coeff = (F.when(n3 >= LEVEL3_MIN_LINES, safe_div("price_kg", "group3_price_kg"))
              .when(n3.between(LEVEL2_MIN_LINES, LEVEL3_MIN_LINES - 1), safe_div("price_kg", "group2_price_kg"))
              .otherwise(safe_div("price_kg", "group1_price_kg")))
     return out.select(
-        F.col("group1").alias("group1_id"), F.col("group2").alias("group2_id"), F.col("group3").alias("group3_id"),
+        *by, F.col("group1").alias("group1_id"), F.col("group2").alias("group2_id"), F.col("group3").alias("group3_id"),
         "product_id", "price", "weight", "price_kg", "group1_price_kg", "group2_price_kg", "group3_price_kg",
         "group3_products_count", coeff.alias("price_kg_coeff"))
 
 
-def product_price_tiers(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def product_price_tiers(lines: DataFrame, catalog: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Price tier of every catalogue product; '' when it has no price index."""
-    return product_price_index(lines, catalog).withColumn(
+    return product_price_index(lines, catalog, by).withColumn(
         "price_segment", band("price_kg_coeff", PRICE_TIERS))
 
 
-def customer_price_shares(lines: DataFrame, tiers: DataFrame) -> DataFrame:
+def customer_price_shares(lines: DataFrame, tiers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per card (NULL card as one row): share of its lines in each price tier.
 
     Lines are reduced to (card, product) counts before the product tiers are
     attached, so the join carries one row per distinct card and product.
     """
-    tagged = purchases(lines).join(tiers.select("product_id", "price_segment"), "product_id", "left")
+    tagged = purchases(lines, *by).join(tiers.select(*by, "product_id", "price_segment"), [*by, "product_id"], "left")
 
     def lines_in(tier: str):
         return F.sum(F.when(F.col("price_segment") == tier, F.col("lines")).otherwise(F.lit(0)))
 
-    agg = tagged.groupBy("card_id").agg(
+    agg = tagged.groupBy(*by, "card_id").agg(
         F.sum("lines").alias("product_count"),
         lines_in(TIER_LOW).alias("low"), lines_in(TIER_MIDDLE).alias("middle"),
         lines_in(TIER_HIGH).alias("high"), lines_in(TIER_MAXIMUM).alias("maximum"))
     return agg.select(
-        F.col("card_id").alias("client_id"), F.col("product_count").cast("long").alias("product_count"),
+        *by, F.col("card_id").alias("client_id"), F.col("product_count").cast("long").alias("product_count"),
         safe_div("low", "product_count").alias("low_segment_share"),
         safe_div("middle", "product_count").alias("middle_segment_share"),
         safe_div("high", "product_count").alias("high_segment_share"),
@@ -134,8 +145,8 @@ def price_segments_from_shares(shares: DataFrame) -> DataFrame:
     return shares.withColumn("price_segment", seg)
 
 
-def customer_price_segments(lines: DataFrame, tiers: DataFrame) -> DataFrame:
-    return price_segments_from_shares(customer_price_shares(lines, tiers))
+def customer_price_segments(lines: DataFrame, tiers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return price_segments_from_shares(customer_price_shares(lines, tiers, by))
 
 
 def _segment_mix(pairs: DataFrame, key: str, card_segments: DataFrame, labels: dict[str, object],
@@ -219,3 +230,44 @@ def price_tier_migration(lines: DataFrame, catalog: DataFrame, period: Column) -
     moved = tiers("A", "tier_a").join(tiers("B", "tier_b"), "product_id", "full_outer").select(
         F.coalesce("tier_a", F.lit("none")).alias("tier_a"), F.coalesce("tier_b", F.lit("none")).alias("tier_b"))
     return moved.groupBy("tier_a", "tier_b").agg(F.count(F.lit(1)).alias("products"))
+
+
+def price_tier_shift_by_category(lines: DataFrame, catalog: DataFrame, period: Column) -> DataFrame:
+    """Per top category, how many products moved to a higher or a lower price tier from period A to B.
+
+    Only products with a tier in both periods count; a category without any
+    still has its row.
+    """
+    split = lines.withColumn("period", period).filter(F.col("period").isNotNull())
+    tiers = product_price_tiers(split, catalog, by=("period",))
+    level = sum((F.when(F.col("price_segment") == tier, F.lit(i)).otherwise(F.lit(0))
+                 for i, tier in enumerate(PRICE_TIERS.labels, start=1)), F.lit(0))
+    levels = tiers.groupBy("product_id").agg(*[
+        F.max(F.when(F.col("period") == p, F.nullif(level, F.lit(0)))).alias(f"tier_{p}") for p in "AB"])
+    moved = catalog.select("group1", "product_id").join(levels, "product_id", "left")
+    step = F.col("tier_B") - F.col("tier_A")
+    counts = moved.groupBy("group1").agg(F.count(step).alias("products"), F.count(F.when(step > 0, True)).alias("higher"),
+                                         F.count(F.when(step < 0, True)).alias("lower"))
+    return counts.select("*", safe_div("higher", "products").alias("higher_share"),
+                         safe_div("lower", "products").alias("lower_share"))
+
+
+def category_price_inflation(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Price index of each top category's fixed basket; the first month of the data is 100.
+
+    A product weighs as much as was sold of it in the first month, so a change
+    in what shoppers buy does not move the index.  The basket of a month holds the
+    products sold both then and in the first month.
+    """
+    sold = lines.filter((F.col("receipt_type") == SALE) & F.col("product_id").isNotNull() & F.col("unit_price").isNotNull())
+    months = sold.groupBy("product_id", F.date_format("sale_date", "yyyy-MM").alias("month")).agg(
+        F.avg("unit_price").alias("price"), F.sum("quantity").alias("quantity"))
+    months = with_totals(months, {"base_month": F.min("month")})
+    base = months.filter(F.col("month") == F.col("base_month")).select(
+        "product_id", F.col("price").alias("base_price"), "quantity")
+    basket = months.select("product_id", "month", "price").join(base, "product_id").join(
+        catalog.select("product_id", "group1").distinct(), "product_id", "left")
+    return basket.groupBy("group1", "month").agg(
+        F.count(F.lit(1)).alias("products"),
+        (100 * F.try_divide(F.sum(F.col("quantity") * F.col("price")),
+                            F.sum(F.col("quantity") * F.col("base_price")))).alias("price_index"))

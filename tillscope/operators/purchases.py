@@ -30,9 +30,9 @@ def counted(lines: DataFrame) -> DataFrame:
                               "price_sum": F.col("unit_price")})
 
 
-def purchases(lines: DataFrame) -> DataFrame:
-    """One row per product and card, NULL ones included; a table already reduced is returned as it is."""
+def purchases(lines: DataFrame, *by: str) -> DataFrame:
+    """One row per product and card (and ``by`` columns), NULL ones included; a reduced table is returned as it is."""
     if is_reduced(lines):
         return lines
-    return counted(lines).groupBy(*path_column(lines), "product_id", "card_id").agg(
+    return counted(lines).groupBy(*by, *path_column(lines), "product_id", "card_id").agg(
         *[F.sum(c).alias(c) for c in MEASURES])

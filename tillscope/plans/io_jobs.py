@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillscope.config import SEGMENT_COUNT
-from tillscope.operators import audits, pricing
-from tillscope.plans import pipeline, reports
-from tillscope.sources import catalog_feed, source_profile, tables
+from tillscope.operators import audits, enrich, pricing
+from tillscope.plans import pipeline, reports, retention
+from tillscope.sources import catalog_feed, source_profile, tables, till_files
 from tillscope.sources import csv as csv_io
-from tillscope.sources.staging import VersionedTable
+from tillscope.sources.staging import TableSet, VersionedTable
 from tillscope.sources.storage import new_work_dir, write_table
 
 EXPORT_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("data_rows", T.LongType()),
@@ -46,13 +46,30 @@ def recompute_from_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.recompute_from_staged(spark, out_dir)
 
 
+def load_till_files(spark: SparkSession, files: till_files.TillFiles, date_format: str | None = None) -> DataFrame:
+    """The receipt lines of the till system's files with the attributes of their products, stores and cards."""
+    i = till_files.read_till_files(spark, files, date_format)
+    enriched = enrich.enrich_lines(i.lines, i.catalog, i.members, i.outlets, i.store_areas)
+    return enriched.drop(*till_files.FILE_COLUMNS)
+
+
 def stage_enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = new_work_dir(spark, "stage")
-    staged = pipeline.staged_lines_table(spark, out_dir)
+    staged = VersionedTable(spark, f"{out_dir}/enriched_lines")
     staged.write(reports.enrich_lines(spark, data_dir), mode="replace")
     return staged.read()
 
 
+def anonymise_lapsed_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the enriched lines with the members, remove lapsed cards from both; return the lines read back."""
+    inputs = tables.read_inputs(spark, data_dir)
+    staged = TableSet(spark, f"{new_work_dir(spark, 'retention')}/staged")
+    enriched = enrich.enrich_lines(inputs.lines, inputs.catalog, inputs.members, inputs.outlets, inputs.store_areas)
+    staged.write_all({retention.LINES: enriched, retention.MEMBERS: tables.read_table(spark, data_dir, tables.MEMBERS)})
+    retention.anonymise_lapsed_cards(staged)
+    return staged.read_all([retention.LINES])[0]
+
+
 def _report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     i = tables.read_inputs(spark, data_dir)
     built = reports.report_inputs(i)

@@ -26,7 +26,7 @@ from tillscope.config import SEGMENT_COUNT
 from tillscope.operators import audits, customers, enrich, labelled, pricing, products
 from tillscope.operators.purchases import purchases
 from tillscope.sources import csv as csv_io
-from tillscope.sources.staging import VersionedTable
+from tillscope.sources.staging import TableSet
 from tillscope.sources.storage import read_parquet_or_none, time_id, write_table
 from tillscope.sources.tables import Inputs
 
@@ -64,12 +64,12 @@ class StoppedEarly(RuntimeError):
     """The run was asked to stop after a given step."""
 
 
-def staged_lines_table(spark: SparkSession, out_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_dir.rstrip('/')}/staged/enriched_lines")
+# The staged tables: enriched lines and the catalogue they were enriched with.
+STAGED = ("enriched_lines", "catalog")
 
 
-def staged_catalog_table(spark: SparkSession, out_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_dir.rstrip('/')}/staged/catalog")
+def staged_tables(spark: SparkSession, out_dir: str) -> TableSet:
+    return TableSet(spark, f"{out_dir.rstrip('/')}/staged")
 
 
 def check_dimension_keys(inputs: Inputs) -> None:
@@ -80,13 +80,25 @@ def check_dimension_keys(inputs: Inputs) -> None:
         raise DuplicateKeyError(f"lookup keys repeat: {[tuple(r) for r in sample]}")
 
 
-def stage_inputs(spark: SparkSession, inputs: Inputs, out_dir: str, mode: str = "replace") -> tuple[str, str]:
-    """Store the enriched lines and the catalogue for later runs; return their folders."""
+def stage_inputs(spark: SparkSession, inputs: Inputs, out_dir: str, mode: str = "replace") -> str:
+    """Store the enriched lines and the catalogue together for later runs; return their folder."""
     enriched = enrich.enrich_lines(inputs.lines, inputs.catalog, inputs.members, inputs.outlets,
                                    inputs.store_areas)
-    lines_path = staged_lines_table(spark, out_dir).write(enriched, mode)
-    catalog_path = staged_catalog_table(spark, out_dir).write(inputs.catalog, mode)
-    return lines_path, catalog_path
+    return staged_tables(spark, out_dir).write_all(dict(zip(STAGED, (enriched, inputs.catalog))), mode)
+
+
+def correct_catalog(spark: SparkSession, out_dir: str, catalog: DataFrame) -> None:
+    """Bring the staged lines and catalogue up to date with a corrected catalogue, both in one step.
+
+    The lines are corrected from the staged ones alone.  A catalogue that repeats
+    a product would multiply them and is refused.
+    """
+    repeated = audits.repeated_keys(catalog, "catalog", "product_id").limit(5).collect()
+    if repeated:
+        raise DuplicateKeyError(f"lookup keys repeat: {[tuple(r) for r in repeated]}")
+    tables = staged_tables(spark, out_dir)
+    lines, _ = tables.read_all(STAGED)
+    tables.write_all(dict(zip(STAGED, (enrich.with_catalog(lines, catalog), catalog))))
 
 
 @dataclass
@@ -145,15 +157,13 @@ class Run:
 
     def staged(self, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
         """Stage the enriched lines and catalogue once per run; return them read back."""
-        done = self._done()
-        if "stage_lines" in done and "stage_catalog" in done:
-            lines_path, catalog_path = done["stage_lines"], done["stage_catalog"]
-        else:
+        folder = self._done().get("stage_inputs")
+        if folder is None:
             check_dimension_keys(inputs)
-            lines_path, catalog_path = stage_inputs(self.spark, inputs, self.out_dir)
-            self._record("stage_lines", lines_path)
-            self._record("stage_catalog", catalog_path)
-        return self.spark.read.parquet(lines_path), self.spark.read.parquet(catalog_path)
+            folder = stage_inputs(self.spark, inputs, self.out_dir)
+            self._record("stage_inputs", folder)
+        lines, catalog = (self.spark.read.parquet(f"{folder}/{name}") for name in STAGED)
+        return lines, catalog
 
     def reports(self, lines: DataFrame, catalog: DataFrame) -> DataFrame:
         """Compute, export and publish the thirteen reports from staged lines and catalogue.
@@ -208,6 +218,15 @@ def published_report_paths(spark: SparkSession, out_dir: str) -> dict[str, str]:
     return {r["report"]: r["path"] for r in pub.filter(F.col("published") == latest).collect()}
 
 
+def read_published(spark: SparkSession, out_dir: str, report: str) -> DataFrame:
+    """A report of the run that was published last, read back from its file with the types it was computed in."""
+    path = published_report_paths(spark, out_dir)[report]
+    run_dir = path.split("/reports/")[0]
+    steps = {r.step: r.path for r in spark.read.parquet(f"{run_dir}/_steps").collect()}
+    table = "segment_affinity_ranks" if report.startswith("segment_affinity") else report
+    return csv_io.read_report_csv(spark, path, spark.read.parquet(steps[table]).schema)
+
+
 def full_run(spark: SparkSession, inputs: Inputs, out_dir: str, run_id: str | None = None,
              until: str | None = None) -> DataFrame:
     """Run the whole job from the raw inputs; return the published report row counts.
@@ -223,6 +242,4 @@ def recompute_from_staged(spark: SparkSession, out_dir: str, run_id: str | None
                           until: str | None = None) -> DataFrame:
     """Recompute and publish all reports from the staged lines and catalogue only."""
     run = Run(spark, out_dir, run_id or time_id(), until)
-    lines = staged_lines_table(spark, out_dir).read()
-    catalog = staged_catalog_table(spark, out_dir).read()
-    return run.reports(lines, catalog)
+    return run.reports(*staged_tables(spark, out_dir).read_all(STAGED))

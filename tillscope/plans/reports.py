@@ -9,8 +9,11 @@ aggregation strategy when the result is written or collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillscope.operators import audits, customers, enrich, labelled, models, pairs, pricing, products, summaries
+from tillscope.operators import (
+    audits, customers, enrich, history, labelled, models, pairs, pricing, products, stock, summaries,
+)
 from tillscope.operators.purchases import purchases
 from tillscope.sources import tables
 from tillscope.sources.storage import shared_root
@@ -371,3 +374,55 @@ def basket_affinity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_overlap_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.store_overlap_by_month(_lines(spark, data_dir))
+
+
+def price_tier_shift_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.price_tier_shift_by_category(_lines(spark, data_dir), _catalog(spark, data_dir), _quarters())
+
+
+def category_price_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.category_price_inflation(_lines(spark, data_dir), _catalog(spark, data_dir))
+
+
+def store_overlap_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pairs.store_overlap_change(_lines(spark, data_dir))
+
+
+def month_close_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.month_close_revisions(_lines(spark, data_dir))
+
+
+# --- customers over time ------------------------------------------------------------
+
+def customer_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _lines(spark, data_dir)
+    dated = lines.withColumn("period", F.trunc("sale_date", "month"))
+    bought = _checkpointed(spark)(purchases(dated, "period"))
+    return history.label_history(history.monthly_labels(lines, bought, _catalog(spark, data_dir)))
+
+
+def purchase_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.purchase_cohort_retention(_lines(spark, data_dir))
+
+
+def replenishment_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.replenishment_reminders(_lines(spark, data_dir), _catalog(spark, data_dir))
+
+
+def win_back_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.win_back_targets(_lines(spark, data_dir), _catalog(spark, data_dir), _quarters())
+
+
+# --- assortment and demand ------------------------------------------------------------
+
+def store_assortment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, catalog = _lines(spark, data_dir), _catalog(spark, data_dir)
+    return stock.store_assortment_gaps(lines, products.product_ranks(lines, catalog), catalog)
+
+
+def product_abc_xyz(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.product_abc_xyz(_lines(spark, data_dir))
+
+
+def product_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.product_price_elasticity(_lines(spark, data_dir))

@@ -53,6 +53,12 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder; callers pass only folders that they made themselves in the same run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet dataset at ``path``, or None when nothing has been written there yet."""
     try:

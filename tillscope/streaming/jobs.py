@@ -1,11 +1,10 @@
 """Structured Streaming jobs over receipt lines arriving as files.
 
 Every job reads the landing folder of receipt export files as a stream
-(oldest files first) and folds each micro-batch into an ``EpochTable``.
+(oldest files first) and stores the partial sums of each micro-batch.
 Stopping and restarting a job resumes from its checkpoint: no line is lost
 or counted twice.  None of them sets a watermark, because a line may arrive
-weeks after its sale date and must still count; the tables hold one row per
-key of the job's grain, and a batch rewrites only the parts with its keys.
+weeks after its sale date and must still count.
 
 ``run_*`` processes everything available and returns; call it again, later,
 to process newly arrived files.  ``read_*`` gives the job's current result.
@@ -23,7 +22,7 @@ from tillscope.config import RETURN, SALE
 from tillscope.operators import customers
 from tillscope.operators.audits import LATE_AFTER_DAYS, load_lag_days, utc_date
 from tillscope.sources.tables import LINE_SCHEMA
-from tillscope.streaming.tables import EpochTable
+from tillscope.streaming.totals import BatchTotals
 
 # Sketch size of the daily distinct-card estimate: 2^16 registers, a relative
 # standard error of about 0.4%.
@@ -45,8 +44,17 @@ def _run(query_builder, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _run_batches(lines: DataFrame, publish: Callable[[DataFrame, int], object], checkpoint: str) -> None:
-    _run(lines.writeStream.foreachBatch(publish), checkpoint)
+def _run_totals(spark: SparkSession, landing_dir: str, work_dir: str, name: str,
+                reduce_lines: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None) -> None:
+    """Add the reduced lines of every new batch to the totals called ``name``."""
+    totals = BatchTotals(spark, f"{work_dir}/{name}")
+    lines = receipt_stream(spark, landing_dir, max_files_per_trigger)
+    _run(lines.writeStream.foreachBatch(lambda batch, number: totals.add(number, reduce_lines(batch))),
+         f"{work_dir}/_checkpoints/{name}")
+
+
+def _read_totals(spark: SparkSession, work_dir: str, name: str, reduce_lines: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return BatchTotals(spark, f"{work_dir}/{name}").read(reduce_lines(_no_lines(spark)))
 
 
 def _no_lines(spark: SparkSession) -> DataFrame:
@@ -74,74 +82,24 @@ def read_receipt_ingest(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # --- per-card activity and segments -------------------------------------------
 
-def _visits(spark: SparkSession, work_dir: str) -> EpochTable:
-    """Quantity and spend per (card, month, time slot), from which every activity figure follows."""
-    return EpochTable(spark, f"{work_dir}/visit_partials", ("card_id", "month", "time_slot"), "card_id",
-                      {"prod_count": F.sum, "buy_sum": F.sum})
-
-
-def _activity(spark: SparkSession, work_dir: str) -> EpochTable:
-    return EpochTable(spark, f"{work_dir}/customer_activity", ("card_id",), "card_id")
-
-
-def _segments(spark: SparkSession, work_dir: str) -> EpochTable:
-    return EpochTable(spark, f"{work_dir}/customer_segments", ("card_id",), "card_id")
-
-
 def run_customer_activity(spark: SparkSession, landing_dir: str, work_dir: str,
                           max_files_per_trigger: int | None = None) -> None:
-    """Keep per-card activity current; a late line updates its card's row.
-
-    Visits and activity are split into parts by card in the same way, so the
-    activity of a part follows from the visits of that part alone.
-    """
-    visits, activity = _visits(spark, work_dir), _activity(spark, work_dir)
-
-    def publish(batch: DataFrame, epoch: int) -> None:
-        merged = visits.merge(epoch, customers.visit_partials(batch))
-        activity.store(epoch, customers.activity_from_partials(merged))
-
-    _run_batches(receipt_stream(spark, landing_dir, max_files_per_trigger), publish,
-                 f"{work_dir}/_checkpoints/activity")
+    """Keep quantity and spend per card, month and time slot, from which activity and value segments follow."""
+    _run_totals(spark, landing_dir, work_dir, "visits", customers.visit_partials, max_files_per_trigger)
 
 
 def read_customer_activity(spark: SparkSession, work_dir: str) -> DataFrame:
-    return _activity(spark, work_dir).read(customers.customer_activity(_no_lines(spark)))
+    """Activity of every card over all lines so far."""
+    return customers.activity_from_partials(_read_totals(spark, work_dir, "visits", customers.visit_partials))
 
 
-def run_segment_refresh(spark: SparkSession, landing_dir: str, work_dir: str,
-                        max_files_per_trigger: int | None = None) -> None:
-    """Keep the stored value segments current as lines arrive.
+def read_customer_segments(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Value segment of every card over all lines so far.
 
-    The scores are scaled by means over all cards, so one batch can move any
-    card.  Each batch rescores all cards from the merged visits and stores the
-    parts in which a row changed.
+    Scores are relative to the mean card, so one line can move any card; they
+    are taken when the segments are read.
     """
-    visits, segments = _visits(spark, work_dir), _segments(spark, work_dir)
-
-    def publish(batch: DataFrame, epoch: int) -> None:
-        visits.merge(epoch, customers.visit_partials(batch))
-        known = visits.current(epoch + 1)
-        if known is None:
-            return
-        fresh = customers.segments_from_scores(
-            customers.customer_scores_from_activity(customers.activity_from_partials(known))).persist()
-        try:
-            stored = segments.current(epoch)
-            if stored is None:
-                segments.store(epoch, fresh)
-            else:
-                changed = segments.parts_of(fresh.exceptAll(stored.select(*fresh.columns)))
-                segments.store(epoch, fresh.filter(segments.part().isin(changed)))
-        finally:
-            fresh.unpersist()
-
-    _run_batches(receipt_stream(spark, landing_dir, max_files_per_trigger), publish,
-                 f"{work_dir}/_checkpoints/segments")
-
-
-def read_segment_refresh(spark: SparkSession, work_dir: str) -> DataFrame:
-    return _segments(spark, work_dir).read(customers.customer_segments(_no_lines(spark)))
+    return customers.segments_from_scores(customers.customer_scores_from_activity(read_customer_activity(spark, work_dir)))
 
 
 # --- store days -----------------------------------------------------------------
@@ -154,41 +112,17 @@ def receipts_by_day(lines: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("receipt_type") == RETURN, F.col("amount")).otherwise(F.lit(0.0))).alias("return_amount"))
 
 
-def store_days(receipts: DataFrame) -> DataFrame:
-    """Lines, distinct receipts, sales and returns per (store, day)."""
-    return receipts.groupBy("store_id", "sale_date").agg(
-        F.sum("lines").cast("long").alias("lines"), F.count("receipt_id").alias("receipts"),
-        F.sum("sale_amount").alias("sale_amount"), F.sum("return_amount").alias("return_amount"))
-
-
-def _receipt_days(spark: SparkSession, work_dir: str) -> EpochTable:
-    return EpochTable(spark, f"{work_dir}/receipt_days", ("store_id", "sale_date", "receipt_id"), "sale_date",
-                      {"lines": F.sum, "sale_amount": F.sum, "return_amount": F.sum})
-
-
-def _store_days(spark: SparkSession, work_dir: str) -> EpochTable:
-    return EpochTable(spark, f"{work_dir}/store_daily_sales", ("store_id", "sale_date"), "sale_date")
-
-
 def run_store_daily_sales(spark: SparkSession, landing_dir: str, work_dir: str,
                           max_files_per_trigger: int | None = None) -> None:
-    """Per store and day: lines, receipts, sales and returns; late lines correct their day.
-
-    Receipts are kept one by one, so the distinct receipt count stays exact.
-    Both tables are split into parts by day: a batch rewrites the days it
-    brings lines for and the few that share a part with them.
-    """
-    receipts, days = _receipt_days(spark, work_dir), _store_days(spark, work_dir)
-
-    def publish(batch: DataFrame, epoch: int) -> None:
-        days.store(epoch, store_days(receipts.merge(epoch, receipts_by_day(batch))))
-
-    _run_batches(receipt_stream(spark, landing_dir, max_files_per_trigger), publish,
-                 f"{work_dir}/_checkpoints/store_days")
+    """Keep lines, sales and returns per store, day and receipt, so that distinct receipts stay exact."""
+    _run_totals(spark, landing_dir, work_dir, "receipt_days", receipts_by_day, max_files_per_trigger)
 
 
 def read_store_daily_sales(spark: SparkSession, work_dir: str) -> DataFrame:
-    return _store_days(spark, work_dir).read(store_days(receipts_by_day(_no_lines(spark))))
+    """Lines, distinct receipts, sales and returns per store and day."""
+    return _read_totals(spark, work_dir, "receipt_days", receipts_by_day).groupBy("store_id", "sale_date").agg(
+        F.sum("lines").cast("long").alias("lines"), F.count_distinct("receipt_id").alias("receipts"),
+        F.sum("sale_amount").alias("sale_amount"), F.sum("return_amount").alias("return_amount"))
 
 
 # --- loading lateness ------------------------------------------------------------
@@ -201,61 +135,40 @@ def loads_by_day(lines: DataFrame) -> DataFrame:
         F.max(lag).cast("int").alias("max_lag_days"))
 
 
-def _load_days(spark: SparkSession, work_dir: str) -> EpochTable:
-    return EpochTable(spark, f"{work_dir}/late_lines", ("load_day",), "load_day",
-                      {"lines": F.sum, "late_lines": F.sum, "max_lag_days": F.max})
-
-
 def run_late_line_monitor(spark: SparkSession, landing_dir: str, work_dir: str,
                           max_files_per_trigger: int | None = None) -> None:
-    """Keep the lines loaded and the late ones among them current per loading day."""
-    table = _load_days(spark, work_dir)
-    _run_batches(receipt_stream(spark, landing_dir, max_files_per_trigger),
-                 lambda batch, epoch: table.merge(epoch, loads_by_day(batch)), f"{work_dir}/_checkpoints/late_lines")
+    """Keep the lines loaded and the late ones among them per loading day."""
+    _run_totals(spark, landing_dir, work_dir, "late_lines", loads_by_day, max_files_per_trigger)
 
 
 def read_late_line_monitor(spark: SparkSession, work_dir: str) -> DataFrame:
-    return _load_days(spark, work_dir).read(loads_by_day(_no_lines(spark)))
+    return _read_totals(spark, work_dir, "late_lines", loads_by_day).groupBy("load_day").agg(
+        F.sum("lines").alias("lines"), F.sum("late_lines").alias("late_lines"), F.max("max_lag_days").alias("max_lag_days"))
 
 
 # --- daily distinct cards ----------------------------------------------------------
 
-def _day_sketch(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("sale_date").agg(F.hll_sketch_agg("card_id", HLL_LG_K).alias("sketch"))
-
-
-def _day_sketches(spark: SparkSession, work_dir: str) -> EpochTable:
-    return EpochTable(spark, f"{work_dir}/day_sketches", ("sale_date",), "sale_date", {"sketch": F.hll_union_agg})
-
-
-def _day_cards(spark: SparkSession, work_dir: str) -> EpochTable:
-    return EpochTable(spark, f"{work_dir}/day_cards", ("sale_date", "card_id"), "sale_date")
-
-
 def run_daily_active_cards(spark: SparkSession, landing_dir: str, work_dir: str,
                            max_files_per_trigger: int | None = None) -> None:
-    """Per sale day: a mergeable distinct-card sketch, plus the exact (day, card) set.
+    """Keep a distinct-card sketch per sale day, and the distinct (day, card) pairs as its exact reference."""
+    _run_totals(spark, landing_dir, work_dir, "day_sketches", _day_sketch, max_files_per_trigger)
+    _run_totals(spark, landing_dir, work_dir, "day_cards", _day_cards, max_files_per_trigger)
 
-    Each batch builds one HyperLogLog sketch per sale day from its own lines
-    and unions it into the stored sketch of that day, so a late line lands in
-    its own day's sketch however late it arrives.  The (day, card) pairs are
-    kept as the exact reference.
-    """
-    sketches, cards = _day_sketches(spark, work_dir), _day_cards(spark, work_dir)
 
-    def publish(batch: DataFrame, epoch: int) -> None:
-        sketches.merge(epoch, _day_sketch(batch))
-        cards.merge(epoch, batch.filter(F.col("card_id").isNotNull()).select("sale_date", "card_id").distinct())
+def _day_sketch(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("sale_date").agg(F.hll_sketch_agg("card_id", HLL_LG_K).alias("sketch"))
 
-    lines = receipt_stream(spark, landing_dir, max_files_per_trigger)
-    _run_batches(lines.select("sale_date", "card_id"), publish, f"{work_dir}/_checkpoints/day_cards")
+
+def _day_cards(lines: DataFrame) -> DataFrame:
+    return lines.filter(F.col("card_id").isNotNull()).select("sale_date", "card_id").distinct()
 
 
 def read_daily_active_cards(spark: SparkSession, work_dir: str) -> DataFrame:
-    nothing = _no_lines(spark)
-    sketches = _day_sketches(spark, work_dir).read(_day_sketch(nothing))
-    pairs = _day_cards(spark, work_dir).read(nothing.select("sale_date", "card_id"))
-    exact = pairs.groupBy("sale_date").agg(F.count(F.lit(1)).alias("exact_cards"))
+    """Estimated and exact distinct cards per sale day."""
+    sketches = _read_totals(spark, work_dir, "day_sketches", _day_sketch).groupBy("sale_date").agg(
+        F.hll_union_agg("sketch").alias("sketch"))
+    exact = _read_totals(spark, work_dir, "day_cards", _day_cards).distinct().groupBy("sale_date").agg(
+        F.count(F.lit(1)).alias("exact_cards"))
     return (sketches.join(exact, sketches["sale_date"].eqNullSafe(exact["sale_date"]), "left")
             .select(sketches["sale_date"], F.coalesce("exact_cards", F.lit(0)).cast("long").alias("exact_cards"),
                     F.hll_sketch_estimate("sketch").cast("double").alias("cards_est")))
@@ -270,22 +183,15 @@ def products_by_week(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines")))
 
 
-def _week_products(spark: SparkSession, work_dir: str) -> EpochTable:
-    return EpochTable(spark, f"{work_dir}/week_products", ("week_start", "product_id"), "week_start",
-                      {"lines": F.sum})
-
-
 def run_weekly_top_products(spark: SparkSession, landing_dir: str, work_dir: str,
                             max_files_per_trigger: int | None = None) -> None:
-    """Per sale week and product: sale lines, kept current as late lines arrive."""
-    table = _week_products(spark, work_dir)
-    _run_batches(receipt_stream(spark, landing_dir, max_files_per_trigger),
-                 lambda batch, epoch: table.merge(epoch, products_by_week(batch)),
-                 f"{work_dir}/_checkpoints/week_products")
+    """Keep the sale lines per sale week and product."""
+    _run_totals(spark, landing_dir, work_dir, "week_products", products_by_week, max_files_per_trigger)
 
 
 def read_weekly_top_products(spark: SparkSession, work_dir: str, top: int = 5) -> DataFrame:
-    counts = _week_products(spark, work_dir).read(products_by_week(_no_lines(spark)))
+    counts = _read_totals(spark, work_dir, "week_products", products_by_week).groupBy("week_start", "product_id").agg(
+        F.sum("lines").alias("lines"))
     order = Window.partitionBy("week_start").orderBy(F.desc("lines"), F.asc("product_id"))
     return (counts.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= top)
             .select("week_start", F.col("position").cast("int").alias("position"), "product_id", "lines"))
