@@ -304,6 +304,14 @@ def test_languages_are_told_apart(spark, no_docs):
     assert language.drop_unreadable(table(spark, new), nothing).count() == 40
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    # What tells these texts apart comes after tens of thousands of equal characters.
+    start = "0123456789 " * 4000
+    texts = [(i, start + prose(i, 4000, "en" if i % 2 else "de"), "en" if i % 2 else "de") for i in range(24)]
+    model = language.learn_languages(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
+    assert [model.predict(prose(90 + i, 200, "en" if i % 2 else "de"))[0] for i in range(6)] == ["de", "en"] * 3
+
+
 def test_toxic_wording_is_recognised(spark, no_docs):
     # Made-up insults stand for toxic wording.
     clean = [prose(i, 80) for i in range(160)]

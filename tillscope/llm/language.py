@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from tillscope.llm.texts import DOCUMENTS, scan_texts
@@ -25,9 +27,8 @@ UNDETERMINED = "und"
 HELD_OUT_OF, HELD_OUT = 4, 2
 
 FEATURES = 1 << 15
-# Labelled texts to learn the weights from, at most, for each language, and the characters read of each.
+# Labelled texts to learn the weights from, at most, for each language.
 TEXTS_PER_LANGUAGE = 1000
-LEARNED_CHARS = 4000
 EPOCHS = 3
 # Learning rate (alpha, beta) and penalties of the follow-the-regularised-leader updates.
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.01
@@ -58,12 +59,10 @@ def term_counts(text: str) -> np.ndarray:
     return counts
 
 
-def weighted_terms(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The non-zero features of a text and their TF-IDF values, scaled to length one."""
-    counts = term_counts(text)
-    terms = np.flatnonzero(counts)
-    values = (1 + np.log(counts[terms])) * idf[terms]
-    return terms, values / max(np.sqrt(values @ values), 1e-12)
+def weighted(counts: np.ndarray, terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """TF-IDF values of the features that occur in a text, scaled to length one."""
+    values = (1 + np.log(counts)) * idf[terms]
+    return values / max(np.sqrt(values @ values), 1e-12)
 
 
 @dataclass(frozen=True)
@@ -74,8 +73,9 @@ class LanguageModel:
     temperature: float = 1.0
 
     def chances(self, text: str) -> np.ndarray:
-        terms, values = weighted_terms(text, self.idf)
-        return softmax(values @ self.weights[terms] / self.temperature)
+        counts = term_counts(text)
+        terms = np.flatnonzero(counts)
+        return softmax(weighted(counts[terms], terms, self.idf) @ self.weights[terms] / self.temperature)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; undetermined for a text without letters."""
@@ -91,11 +91,11 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def fit_language_model(texts: Sequence[tuple[str, str]], idf: np.ndarray, seed: int = 8) -> LanguageModel:
-    """Learn from (text, language) pairs: four fifths for the weights, the rest for the temperature."""
-    languages = tuple(sorted({language for _, language in texts}))
+def fit_language_model(texts: Sequence[tuple[np.ndarray, np.ndarray, str]], idf: np.ndarray, seed: int = 8) -> LanguageModel:
+    """Learn from (features, their counts, language) of texts: four fifths for the weights, the rest for the temperature."""
+    languages = tuple(sorted({language for _, _, language in texts}))
     number = {language: i for i, language in enumerate(languages)}
-    rows = [(*weighted_terms(text, idf), number[language]) for text, language in texts]
+    rows = [(terms, weighted(counts, terms, idf), number[language]) for terms, counts, language in texts]
     kept_apart = rows[::5] if len(rows) >= 10 else []
     learned = [row for i, row in enumerate(rows) if i % 5] if kept_apart else rows
     z = np.zeros((FEATURES, len(languages)))
@@ -162,13 +162,31 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     place = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(place))
               .where(F.col("place") <= TEXTS_PER_LANGUAGE).select("doc_id", "lang").distinct())
-    sample = (labelled.select("doc_id", "lang", F.substring("text", 1, LEARNED_CHARS).alias("text"))
-              .join(F.broadcast(chosen), ["doc_id", "lang"]).dropDuplicates(["doc_id", "lang"])
-              .orderBy("doc_id", "lang"))
-    texts = [(row.text, row.lang) for row in sample.select("text", "lang").collect()]
+    sample = labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
+    rows = counted_features(sample).dropDuplicates(["doc_id", "lang"]).orderBy("doc_id", "lang").collect()
+    texts = [(np.frombuffer(row.terms, "<u2").astype(np.int64), np.frombuffer(row.counts, "<u4"), row.lang) for row in rows]
     return fit_language_model(texts, inverse_document_frequencies(labelled))
 
 
+def counted_features(texts: DataFrame) -> DataFrame:
+    """The features of whole texts and how often each occurs, as bytes: what the driver learns from."""
+    kept = [c for c in texts.columns if c != "text"]
+    schema = StructType([*texts.select(kept).schema, *StructType.fromDDL("terms binary, counts binary").fields])
+    arrow = to_arrow_schema(schema)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [term_counts(text) for text in batch.column("text").to_pylist()]
+            terms = [np.flatnonzero(counts) for counts in found]
+            yield pa.RecordBatch.from_arrays(
+                [*map(batch.column, kept),
+                 pa.array([t.astype("<u2").tobytes() for t in terms], pa.binary()),
+                 pa.array([counts[t].astype("<u4").tobytes() for counts, t in zip(found, terms)], pa.binary())],
+                schema=arrow)
+
+    return texts.mapInArrow(count, schema)
+
+
 def predicted_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every row, from its whole text alone.
