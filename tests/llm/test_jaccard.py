@@ -65,16 +65,13 @@ def test_components_match_all_pairs(spark, tmp_path, monkeypatch, region):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in found) == expected_groups(rows)
 
 
-def test_linked_sets_share_a_part():
-    draw = random.Random(5)
-    for _ in range(3000):
-        size = draw.randrange(1, 90)
-        base = draw.sample(range(1 << 60), size)
-        other = base[draw.randrange(0, size // 6 + 1):] + draw.sample(range(1 << 60), draw.randrange(0, size // 8 + 1))
-        linked = 100 * len({*base} & {*other}) >= 85 * len({*base} | {*other})
-        if linked:
-            one, two = (jaccard.shared_parts(np.array(sorted(s), dtype="u8") * np.uint64(16)) for s in (base, other))
-            assert {*one.tolist()} & {*two.tolist()}
+def test_shingles_do_not_depend_on_blanks_case_or_place():
+    word = "w" * 200_000
+    assert np.array_equal(jaccard.shingle_set(f"a B {word} c d e"), jaccard.shingle_set(f"  A\t\nb {word.upper()}\r c\vD\f e "))
+    text = " ".join(str(i) for i in range(30_000))
+    assert len(jaccard.shingle_set(text)) == 29_997
+    assert {*jaccard.shingle_set("29990 29991 29992 29993").tolist()} < {*jaccard.shingle_set(text).tolist()}
+    assert not {*jaccard.shingle_set("a b").tolist()} & {*jaccard.shingle_set("a b", 1).tolist()}
 
 
 def test_empty_table_has_no_groups(spark):

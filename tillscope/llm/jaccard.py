@@ -8,21 +8,18 @@ component is left.
 
 Unrelated documents are all at distance 1, so pivots drawn from the corpus could
 not divide it.  The first regions therefore come from what two linked sets must
-share:
+share: one of their rarest n-grams.  N-grams are dealt to buckets by their hash,
+where their holders are counted; sets whose rarest n-grams meet, directly or
+through others, form a family.  A set with enough text of its own meets nobody.
 
-1. The n-grams are dealt to more parts by their hash than linked sets of that
-   size can differ in, so linked sets agree on a whole part.  Sets that agree
-   on one, directly or through others, form a family.
-2. Linked sets also share one of their rarest n-grams.
-
-The second rule divides families that are too large for one task.  Groups of
-copies that stay too large are joined block by block around common pivots, so
-no task depends on the size of a family.
+Groups of copies that are too large for one task are joined block by block
+around common pivots, so no task depends on the size of a family.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +40,58 @@ REGION_SHINGLES = 500_000
 # Sets of a large family that every block of it is compared with first.
 PIVOTS = 8
 
-_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-_PART = np.uint64(0x9E3779B97F4A7C15)
+# N-grams whose holders a task counts at a time, in regions.
+BUCKET_REGIONS = 8
+
+_BLANKS = b" \t\n\v\f\r"
+_BASE = 0x9E3779B97F4A7C15
+_MIX = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
+# Bytes that are hashed at a time.
+_CHUNK = 1 << 16
+
+
+def _symbols() -> np.ndarray:
+    """A random number for every byte: zero for blanks, the same for both cases of A-Z."""
+    symbols = np.random.default_rng(SEED).integers(1, 1 << 63, 256).astype(np.uint64)
+    symbols[list(_BLANKS)] = 0
+    symbols[65:91] = symbols[97:123]
+    return symbols
+
+
+_SYMBOLS = _symbols()
+
+
+@lru_cache(maxsize=2)
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, dtype=np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers, dtype=np.uint64)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> _HALF)) * _MIX
+    return values ^ (values >> _HALF)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash of every word in order: a polynomial over its bytes, whatever its place in the text."""
+    data, found, start, size = np.frombuffer(text, np.uint8), [np.zeros(0, np.uint64)], 0, _CHUNK
+    while start < len(data):
+        terms = _SYMBOLS[data[start:start + size]]
+        if start + size < len(data):
+            blanks = np.flatnonzero(terms == 0)
+            if not len(blanks):
+                size *= 2
+                continue
+            terms = terms[:blanks[-1] + 1]
+        inside = terms != 0
+        begins = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+        if len(begins):
+            sums = np.add.reduceat(terms * _powers(_BASE, size)[:len(terms)], begins)
+            found.append(_mixed(sums * _powers(pow(_BASE, -1, 1 << 64), size)[begins]))
+        start, size = start + len(terms), _CHUNK
+    return np.concatenate(found)
 
 
 def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -54,50 +100,14 @@ def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     A-Z are lower-cased and words separated by ASCII blanks.  Fewer words are
     one n-gram; no words give an empty set.
     """
-    found = (text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split()
-    if not found:
-        return np.zeros(0, dtype=np.uint64)
-    joined, size = b" ".join(found), min(words, len(found))
-    ends = np.cumsum([len(word) + 1 for word in found]) - 1
-    starts = [0, *(ends[:len(found) - size] + 1).tolist()]
-    digest = xxhash.xxh64_intdigest
-    return np.unique(np.array([digest(joined[a:b], SEED) for a, b in zip(starts, ends[size - 1:].tolist())], dtype=np.uint64))
-
-
-def size_classes(percent: int, largest: int) -> np.ndarray:
-    """Smallest set size of each class: sets of linked sizes lie in one class or in neighbouring ones."""
-    sizes = [1]
-    while sizes[-1] <= largest:
-        sizes.append(sizes[-1] * 100 // percent + 1)
-    return np.array(sizes)
-
-
-def shared_parts(shingles: np.ndarray, percent: int = LEAST_PERCENT) -> np.ndarray:
-    """Keys of which two linked sets have one in common at least.
-
-    Linked sets of a class differ in at most ``differences`` n-grams, so of any
-    more parts than that one is equal.  Parts without n-grams would be equal
-    too often; they count only for a set that has too few others.
-    """
-    if not len(shingles):
-        return np.zeros(0, dtype=np.uint64)
-    classes = size_classes(percent, len(shingles) * 100 // percent + 1)
-    own = int(np.searchsorted(classes, len(shingles), side="right"))
-    keys = []
-    for number in (own, own + 1):
-        largest = (classes[number] if number < len(classes) else classes[-1] * 100 // percent + 1) - 1
-        differences = 2 * int(largest) * (100 - percent) // (100 + percent)
-        parts = 5 * differences // 4 + 1
-        part = ((shingles >> _HALF) * np.uint64(parts)) >> _HALF
-        begins = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-        content, part = np.bitwise_xor.reduceat(shingles, begins), part[begins]
-        if len(part) > differences:
-            content, part = content[:differences + 1], part[:differences + 1]
-        else:
-            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part)
-            content, part = np.concatenate([content, np.zeros(len(empty), np.uint64)]), np.concatenate([part, empty])
-        keys.append((content ^ (part + np.uint64(number << 32)) * _PART) * _PART)
-    return np.concatenate(keys)
+    found = word_hashes((text or "").encode("utf-8", "surrogatepass"))
+    if not len(found):
+        return found
+    size = min(words, len(found))
+    grams = np.full(len(found) - size + 1, size, dtype=np.uint64)
+    for i in range(size):
+        grams = _mixed(grams * np.uint64(_BASE) + found[i:i + len(grams)])
+    return np.unique(grams)
 
 
 def _set_key(shingles: np.ndarray) -> int:
@@ -212,20 +222,95 @@ def with_weight(families: DataFrame) -> DataFrame:
     return families.select("root", "node", "size").join(weights, "root")
 
 
-def by_rarest(sets: DataFrame, percent: int) -> DataFrame:
-    """(node, root): families of sets that share one of their rarest n-grams.
-
-    An n-gram of one set only comes first and leads nowhere, so a set with enough
-    text of its own drops out here, whatever it has in common with others.
+BLOCKS = "bucket long, origin long, nodes binary, sizes binary, counts binary, codes binary, holders binary"
+
+
+def packed(bucket: np.ndarray, origin: int, node: np.ndarray, size: np.ndarray, code: np.ndarray,
+           holders: np.ndarray) -> list[tuple]:
+    """Rows of ``BLOCKS``, one a bucket, for n-grams that lie together by node."""
+    order = np.argsort(bucket, kind="stable")
+    bucket, node, size, code, holders = (values[order] for values in (bucket, node, size, code, holders))
+    ends = np.append(np.flatnonzero(np.diff(bucket)) + 1, len(bucket)) if len(bucket) else []
+    rows, begin = [], 0
+    for end in ends:
+        own = node[begin:end]
+        first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        rows.append((int(bucket[begin]), origin, own[first].tobytes(), size[begin:end][first].astype("<u4").tobytes(),
+                     np.diff(np.append(first, end - begin)).astype("<u4").tobytes(), code[begin:end].astype("<u4").tobytes(),
+                     holders[begin:end].astype("u1").tobytes()))
+        begin = end
+    return rows
+
+
+def unpacked(blocks: pa.Table, column: str, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(blocks[column].to_pylist()), kind)
+
+
+def dealt_shingles(docs: DataFrame, words: int, buckets: int, id_col: str, text_col: str) -> DataFrame:
+    """``BLOCKS`` of all n-grams, dealt to buckets by their hash; a task deals repeated sets once."""
+    def deal(batches: Iterator[tuple[list, list]]) -> Iterator[list[tuple]]:
+        seen: set[int] = set()
+        for _, texts in batches:
+            fresh = {}
+            for text in texts:
+                shingles = shingle_set(text, words)
+                if len(shingles) and (key := _set_key(shingles)) not in seen:
+                    seen.add(key)
+                    fresh[key] = shingles
+            if fresh:
+                sizes = np.array([len(s) for s in fresh.values()])
+                code = np.concatenate(list(fresh.values()))
+                bucket = ((code >> _HALF) * np.uint64(buckets) >> _HALF).astype(np.int32)
+                rows = packed(bucket, 0, np.repeat(np.array(list(fresh), np.int64), sizes), np.repeat(sizes, sizes),
+                              code & np.uint64(0xFFFFFFFF), np.zeros(len(code)))
+                yield [(None, *row) for row in rows]
+
+    return scan_texts(docs, deal, BLOCKS, id_col, text_col).drop("doc_id")
+
+
+def held_by_others(blocks: DataFrame, buckets: int) -> DataFrame:
+    """``BLOCKS`` of the n-grams that several sets hold, with the number of holders in steps, dealt anew by node."""
+    def count(group: pa.Table) -> pa.Table:
+        nodes, counts = unpacked(group, "nodes", "<i8"), unpacked(group, "counts", "<u4")
+        # Several tasks may have met the same set.
+        first = np.zeros(len(nodes), dtype=bool)
+        first[np.unique(nodes, return_index=True)[1]] = True
+        kept = np.repeat(first, counts)
+        code, node = unpacked(group, "codes", "<u4")[kept], np.repeat(nodes[first], counts[first])
+        size = np.repeat(unpacked(group, "sizes", "<u4")[first], counts[first])
+        _, own, holders = np.unique(code, return_inverse=True, return_counts=True)
+        steps = np.minimum(np.ceil(8 * np.log2(holders)), 255).astype(np.uint8)[own]
+        shared = steps > 0
+        code, node, size, steps = code[shared], node[shared], size[shared], steps[shared]
+        bucket = (_mixed(node.view(np.uint64)) >> _HALF) * np.uint64(buckets) >> _HALF
+        rows = packed(bucket.astype(np.int32), group["bucket"][0].as_py(), node, size, code, steps)
+        return pa.Table.from_pylist([dict(zip(group.column_names, row)) for row in rows], group.schema)
+
+    return blocks.groupBy("bucket").applyInArrow(count, BLOCKS)
+
+
+def rarest_shared_shingles(shared: DataFrame, percent: int) -> DataFrame:
+    """(key, node): the n-grams among each set's rarest that other sets hold too.
+
+    Linked sets have one of them in common, in whatever order all sets rank their n-grams.
     """
-    codes = sets.select("node", "size", F.explode("shingles").alias("key"))
-    holders = codes.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    shared = codes.join(holders, "key")
-    own = Window.partitionBy("node")
-    place = F.row_number().over(own.orderBy("holders", "key")) + F.col("size") - F.count(F.lit(1)).over(own)
-    needed = F.ceil(F.col("size") * percent / 100)
-    rare = shared.select("key", "node", (place <= F.col("size") - needed + 1).alias("rare")).where("rare")
-    return components(neighbours_by_key(rare.select("key", "node")))
+    def choose(group: pa.Table) -> pa.Table:
+        counts = unpacked(group, "counts", "<u4")
+        node, size = np.repeat(unpacked(group, "nodes", "<i8"), counts), np.repeat(unpacked(group, "sizes", "<u4"), counts).astype(np.int64)
+        origin = np.repeat(group["origin"].to_numpy(), [len(codes) // 4 for codes in group["codes"].to_pylist()])
+        key, holders = (origin << 32) | unpacked(group, "codes", "<u4"), unpacked(group, "holders", "u1")
+        _, own, held = np.unique(node, return_inverse=True, return_counts=True)
+        rare = size - -(-percent * size // 100) + 1
+        alone = size - held[own]
+        left = np.flatnonzero(alone < rare)
+        left = left[np.lexsort((key[left], holders[left], own[left]))]
+        own = own[left]
+        begins = np.flatnonzero(np.diff(own, prepend=-1))
+        place = np.arange(len(own)) - np.repeat(begins, np.diff(np.append(begins, len(own))))
+        left = left[place < (rare - alone)[left]]
+        return pa.table({"key": key[left], "node": node[left]})
+
+    return shared.groupBy("bucket").applyInArrow(choose, "key long, node long")
 
 
 def links_in_large(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -270,17 +355,20 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     def scan(batches: Iterator[tuple[list, list]]) -> Iterator[list[tuple]]:
         for ids, texts in batches:
             sets = [shingle_set(text, words) for text in texts]
-            yield [(i, len(s), _set_key(s) if len(s) else None, shared_parts(s, percent).view(np.int64)) for i, s in zip(ids, sets)]
+            yield [(i, len(s), _set_key(s) if len(s) else None) for i, s in zip(ids, sets)]
 
     def list_shingles(batches: Iterator[tuple[list, list]]) -> Iterator[list[tuple]]:
         for ids, texts in batches:
             sets = [shingle_set(text, words) for text in texts]
             yield [(i, _set_key(s), s.view(np.int64)) for i, s in zip(ids, sets)]
 
-    rows = stored(scan_texts(docs, scan, "n_shingles long, node long, parts array<long>", id_col, text_col), "shingle-sets")
-    related = components(neighbours_by_key(rows.select(F.explode("parts").alias("key"), "node")))
+    rows = stored(scan_texts(docs, scan, "n_shingles long, node long", id_col, text_col), "shingle-sets")
     sets = rows.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size"))
+    total = sets.agg(F.sum("size")).first()[0] or 0
+    buckets = -(-total // (BUCKET_REGIONS * REGION_SHINGLES)) or 1
+    shared = held_by_others(dealt_shingles(docs, words, buckets, id_col, text_col), buckets)
+    related = components(neighbours_by_key(rarest_shared_shingles(shared, percent)))
     families = stored(with_weight(related.join(sets, "node")).join(sets.select("node", "first_id"), "node"), "related-sets")
     wanted = families.select("first_id").distinct()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -289,14 +377,9 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
 
     small = F.col("weight") <= REGION_SHINGLES
     links = links_in_regions(shingles.join(together(families.where(small)), "node"), percent)
-    large = families.where(~small).select("node", "size")
+    large = families.where(~small).drop("first_id")
     if not large.isEmpty():
-        # Rows of one set repeat its n-grams.
-        divided = by_rarest(shingles.join(large, "node").dropDuplicates(["node"]), percent)
-        divided = stored(with_weight(divided.join(large, "node")), "divided-families")
-        links = links.unionByName(links_in_regions(shingles.join(together(divided.where(small)), "node"), percent))
-        if not divided.where(~small).isEmpty():
-            links = links.unionByName(links_in_large(divided.where(~small), shingles, percent))
+        links = links.unionByName(links_in_large(large, shingles, percent))
     linked = components(links)
 
     named = linked.join(sets, "node")
