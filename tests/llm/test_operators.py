@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -312,13 +313,39 @@ def test_languages_are_learned_from_whole_texts(spark):
     assert [model.predict(prose(90 + i, 200, "en" if i % 2 else "de"))[0] for i in range(6)] == ["de", "en"] * 3
 
 
-def test_toxic_wording_is_recognised(spark, no_docs):
-    # Made-up insults stand for toxic wording.
+def labelled(spark, toxic, clean):
+    rows = [(1, i, text) for i, text in enumerate(toxic)] + [(0, i, text) for i, text in enumerate(clean)]
+    return spark.createDataFrame(rows, "toxic int, place long, text string")
+
+
+@pytest.mark.parametrize("words_before", [40, 6000])
+def test_toxic_wording_is_recognised(spark, no_docs, words_before):
+    # Made-up insults stand for toxic wording; in long texts they come after some 40,000 characters.
     clean = [prose(i, 80) for i in range(160)]
     toxic = [prose(500 + i, 40) + f" {['blorgface', 'snarkwit'][i % 2]} " + prose(900 + i, 40) for i in range(80)]
-    model = toxicity.fit_toxicity(toxic[:60], clean[:120])
-    scores = [r.score for r in toxicity.toxicity_scores(table(spark, [*toxic[60:], *clean[120:]]), model).collect()]
-    assert np.mean(scores[:20]) > np.mean(scores[20:]) + 0.3
+    long = [prose(2000 + i, words_before) + " " + text for i, text in enumerate(toxic[:60])]
+    model = toxicity.learn_toxicity(labelled(spark, long, clean[:120]))
+    assert b"blorgface" in model.toxic and b"snarkwit" in model.toxic
+    if words_before == 40:
+        scores = [r.score for r in toxicity.toxicity_scores(table(spark, [*toxic[60:], *clean[120:]]), model).collect()]
+        assert np.mean(scores[:20]) > np.mean(scores[20:]) + 0.3
     empty = toxicity.toxicity_scores(table(spark, [None, ""]), model).collect()
     assert all(0 <= r.score < 0.5 for r in empty)
-    assert toxicity.toxicity_scores(no_docs, toxicity.fit_toxicity([], [])).count() == 0
+    assert toxicity.toxicity_scores(no_docs, toxicity.learn_toxicity(labelled(spark, [], []))).count() == 0
+
+
+def test_held_out_labels_teach_nothing(spark, tmp_path):
+    """One document in five is held out: changing its label changes no score."""
+    texts = [prose(i, 60) + (" blorgface" if i % 3 == 0 else "") for i in range(150)]
+    table(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    results = []
+    for flipped in (0, 1):
+        folder = tmp_path / str(flipped)
+        folder.mkdir()
+        (folder / "documents.parquet").symlink_to(tmp_path / "documents.parquet")
+        rows = [(i, int(i % 3 == 0) ^ (flipped and zlib.crc32(str(i).encode()) % 5 == 0)) for i in range(150)]
+        spark.createDataFrame(rows, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+        results.append(sorted(map(str, toxicity.document_toxicity(spark, str(folder)).collect())))
+    assert results[0] == results[1]
+    assert sum("held_out=True" in row for row in results[0]) == sum(
+        zlib.crc32(str(i).encode()) % 5 == 0 for i in range(150) if i != 3)
