@@ -47,9 +47,12 @@ def time_id() -> str:
 ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 
-def write_table(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a new Parquet table at ``path``; fail if something is already there."""
-    df.write.mode("errorifexists").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+def write_table(df: DataFrame, path: str, codec: str | None = None) -> str:
+    """Write ``df`` as a new Parquet table at ``path``; fail if something is already there.
+
+    ``codec`` compresses it in another way than the session's.
+    """
+    df.write.mode("errorifexists").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression=codec)
     return path
 
 
