@@ -30,7 +30,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     the plan of ``df`` again.
     """
     spark = df.sparkSession
-    return spark.read.schema(df.schema).parquet(write_table(df, new_work_dir(spark, purpose)))
+    return spark.read.schema(df.schema).parquet(write_table(df, new_work_dir(spark, purpose), "zstd"))
 
 
 def scan_texts(docs: DataFrame, scan: Callable[[Iterator[tuple[list, list]]], Iterator[list[tuple]]],
