@@ -73,6 +73,12 @@ def test_repeated_passages_match_brute_force(docs, no_docs):
     assert repeats.without_repeats(no_docs).count() == 0
 
 
+def test_passages_that_differ_in_one_byte_are_no_repeats(spark):
+    same = prose(8, 200)[:repeats.BYTES.window - 1]
+    texts = [same + chr(c) for c in range(33, 127)]
+    assert all(not r.spans and bytes(r.kept).decode() in texts for r in repeats.without_repeats(table(spark, texts)).collect())
+
+
 def brute_cut_words(texts, window=repeats.WORDS.window):
     """Texts without the words of every window of words that starts twice."""
     found = [list(re.finditer(r"[^\x20\x09-\x0D]+", t or "")) for t in texts]
