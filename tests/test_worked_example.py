@@ -7,6 +7,7 @@ with exact fractions and are compared to six decimals.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
@@ -15,6 +16,7 @@ from tillscope.config import CUSTOMER_SEGMENT_LABELS as SEG
 from tillscope.config import TIER_HIGH, TIER_LOW, TIER_MIDDLE
 from tillscope.operators import customers, enrich, labelled, pricing, products, summaries
 from tillscope.operators.purchases import purchases
+from tillscope.sources.storage import write_table
 from tillscope.sources.tables import CATALOG_SCHEMA, LINE_SCHEMA
 
 SALE, RET = "Продажа", "Возврат"
@@ -160,6 +162,19 @@ def test_labelled_lines(example):
         ("5", "5", None, TIER_LOW)
 
 
+def test_labelled_lines_take_product_texts_from_the_catalogue(spark, example, scratch_dir):
+    _, catalog, enriched = example
+    segments = customers.customer_segments(enriched)
+    matrix = products.product_segment_matrix(enriched, segments, products.product_ranks(enriched))
+    tiers = pricing.product_price_tiers(enriched, catalog)
+    labels = (segments, matrix, products.segment_affinity_ranks(matrix), tiers, pricing.customer_price_segments(enriched, tiers))
+    stored = spark.read.parquet(write_table(enriched, f"{scratch_dir}/lines"))
+    out = labelled.labelled_sales(stored, *labels, catalog)
+    assert Counter(out.collect()) == Counter(labelled.labelled_sales(enriched, *labels).collect())
+    scans = [line for line in out._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    assert scans and not any("product_name" in line for line in scans)
+
+
 def test_summaries_of_the_example(spark, example):
     lines, catalog, enriched = example
     segments, ranks = customers.customer_segments(lines), products.product_ranks(enriched)
