@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from support import sf_dir
-from tillscope.operators import audits, models, pairs
+from tillscope.operators import audits, customers, models, pairs
 from tillscope.plans import reports
 from tillscope.sources import tables
 
@@ -93,8 +93,14 @@ def test_similar_products_recall(spark, lines):
 
 def test_kmeans_is_a_fixed_point(spark):
     d = sf_dir("sf0.01")
-    km = reports.customer_kmeans_segments(spark, d)
-    scores = reports.customer_scores(spark, d)
+    assert_fixed_point(reports.customer_kmeans_segments(spark, d), reports.customer_scores(spark, d))
+
+
+def test_kmeans_goes_on_until_no_card_moves(spark, lines):
+    assert_fixed_point(models.customer_kmeans_segments(lines, max_iter=2), customers.customer_scores(lines))
+
+
+def assert_fixed_point(km, scores):
     pts = km.join(scores, "card_id").select("cluster", "distance", *models.KMEANS_FEATURES).collect()
     centres = {}
     for k in range(6):

@@ -9,6 +9,9 @@ driver, never the data.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -32,37 +35,38 @@ KMEANS_FEATURES = ("prod_count_coeff", "visits_count_coeff", "buy_sum_coeff")
 def customer_kmeans_segments(lines: DataFrame, k: int = 6, seed: int = 11, max_iter: int = 200) -> DataFrame:
     """Cluster the cards by their three activity coefficients with k-means.
 
-    Lloyd iterations run until no centre moves (tolerance 0), which is a
-    fixed point: every centre is the mean of its cards and every card sits
-    with its nearest centre.  Clusters are renumbered by the ascending sum of
-    their centre's coordinates; ``distance`` is the Euclidean distance to the
-    card's centre.  Raises when the centres still move after ``max_iter``.
+    Spark ML brings the centres close in at most ``max_iter`` iterations.  Further
+    ones follow until no card changes its cluster, however many that takes: every
+    centre is then the mean of its cards and every card sits with its nearest
+    centre.  Clusters are numbered by the ascending sum of their centre's
+    coordinates; ``distance`` is the Euclidean distance to the card's centre.
     """
-    points = customer_scores(lines).filter(
-        F.col("card_id").isNotNull() & F.col(KMEANS_FEATURES[0]).isNotNull()
-        & F.col(KMEANS_FEATURES[1]).isNotNull() & F.col(KMEANS_FEATURES[2]).isNotNull())
+    shared_root(lines.sparkSession)
+    columns = ["card_id", *KMEANS_FEATURES]
+    known = reduce(and_, [F.col(c).isNotNull() for c in columns])
+    points = customer_scores(lines).filter(known).select(columns).checkpoint()
     vectors = VectorAssembler(inputCols=list(KMEANS_FEATURES), outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||",
-                   featuresCol="features", predictionCol="raw_cluster").fit(vectors)
-    if model.summary.numIter >= max_iter:
-        raise RuntimeError(f"k-means has not converged after {max_iter} iterations")
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
-    order = sorted(range(len(centres)), key=lambda i: (sum(centres[i]), i))
-    renumber = {old: new for new, old in enumerate(order)}
-    assigned = model.transform(vectors)
-    cluster = _lookup(F.col("raw_cluster"), {old: F.lit(new) for old, new in renumber.items()})
-    dist2 = None
-    for old, centre in enumerate(centres):
-        d = sum((F.col(c) - F.lit(v)) * (F.col(c) - F.lit(v)) for c, v in zip(KMEANS_FEATURES, centre))
-        dist2 = F.when(F.col("raw_cluster") == old, d) if dist2 is None else dist2.when(F.col("raw_cluster") == old, d)
-    return assigned.select("card_id", cluster.cast("int").alias("cluster"), F.sqrt(dist2).alias("distance"))
-
-
-def _lookup(key: Column, values: dict[int, Column]) -> Column:
-    expr = None
-    for k, v in values.items():
-        expr = F.when(key == k, v) if expr is None else expr.when(key == k, v)
-    return expr
+    # Sums differ in their last digits with the order of their parts, so centres at rest still move by that much.
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, initMode="k-means||", featuresCol="features").fit(vectors)
+    centres = sorted(([float(v) for v in c] for c in model.clusterCenters()), key=sum)
+    before, moved = F.lit(-1), True
+    while moved:
+        nearest = _nearest(centres)[0]
+        clusters = {r.cluster: r for r in points.groupBy(nearest.alias("cluster")).agg(
+            F.count_if(nearest != before).alias("moved"), *[F.avg(c).alias(c) for c in KMEANS_FEATURES]).collect()}
+        moved = any(r.moved for r in clusters.values())
+        if moved:
+            centres = sorted(([clusters[i][c] for c in KMEANS_FEATURES] if i in clusters else centre
+                              for i, centre in enumerate(centres)), key=sum)
+            before = nearest
+    cluster, distance2 = _nearest(centres)
+    return points.select("card_id", cluster.alias("cluster"), F.sqrt(distance2).alias("distance"))
+
+
+def _nearest(centres: list[list[float]]) -> tuple[Column, Column]:
+    """The number of the nearest centre, the lowest of several, and the squared distance to it."""
+    distances = F.array(*[sum((F.col(c) - v) * (F.col(c) - v) for c, v in zip(KMEANS_FEATURES, centre)) for centre in centres])
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int"), F.array_min(distances)
 
 
 # --- purchase propensity -------------------------------------------------------------
