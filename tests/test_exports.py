@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+import glob
+import os
+import tempfile
+import time
+
+import pytest
+from pyspark.sql import functions as F
+
 from support import assert_same_rows, rows_of_df, sf_dir
 from tillscope.operators import labelled
 from tillscope.plans import io_jobs, reports
+from tillscope.sources import csv as csv_io
+from tillscope.sources import storage
 
 
 def test_exported_reports_hold_all_rows(spark):
@@ -37,3 +47,21 @@ def test_labelled_lines_are_exported_in_order(spark):
     by_part = exported.select("_metadata.file_name", *labelled.EXPORT_ORDER).collect()
     keys = [tuple((v is None, v or 0) for v in tuple(r)[1:]) for r in sorted(by_part, key=lambda r: r.file_name)]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("write", [csv_io.write_csv, storage.write_table])
+def test_writing_leaves_no_shuffle_files(spark, scratch_dir, write):
+    folder = spark.conf.get("spark.local.dir", tempfile.gettempdir())
+    setting = spark.conf.get(storage.SHUFFLE_CLEANUP)
+
+    def shuffled():
+        return set(glob.glob(f"{folder}/**/shuffle_*.data", recursive=True))
+
+    before = shuffled()
+    sums = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).agg(F.sum("id").alias("s"))
+    write(sums, os.path.join(scratch_dir, "sums"))
+    deadline = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert spark.conf.get(storage.SHUFFLE_CLEANUP) == setting
