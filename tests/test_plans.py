@@ -8,7 +8,7 @@ import io
 import pytest
 
 from support import sf_dir
-from tillscope.plans import reports
+from tillscope.plans import io_jobs, reports
 
 CORE = ("enrich_lines", "customer_segments", "product_ranks", "product_segment_matrix", "segment_affinity_ranks",
         "product_price_tiers", "customer_price_segments", "store_price_mix", "labelled_sales", "store_value_mix",
@@ -67,3 +67,9 @@ def line_reads(spark, monkeypatch):
                                             ("labelled_sales", 4)])
 def test_receipt_lines_are_read_few_times(line_reads, name, most):
     assert 0 < line_reads(name) <= most
+
+
+def test_exported_lines_are_joined_before_they_are_sorted(spark):
+    text = plan_text(io_jobs._report_tables(spark, sf_dir("sf0.001"))["labelled_sales"])
+    assert "Scan parquet" in text
+    assert "Join" not in text
