@@ -65,3 +65,10 @@ def test_writing_leaves_no_shuffle_files(spark, scratch_dir, write):
         time.sleep(0.1)
     assert not shuffled() - before
     assert spark.conf.get(storage.SHUFFLE_CLEANUP) == setting
+
+
+def test_compressed_files_read_back_whole(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, "a;b"), (2, ""), (3, None)], "id long, name string")
+    path = csv_io.write_csv(rows, os.path.join(scratch_dir, "rows"), compressed=True)
+    assert glob.glob(f"{path}/*.csv.gz") and not glob.glob(f"{path}/*.csv")
+    assert_same_rows(rows_of_df(csv_io.read_report_csv(spark, path, rows.schema)), rows_of_df(rows))
