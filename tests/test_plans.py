@@ -73,3 +73,9 @@ def test_exported_lines_are_joined_before_they_are_sorted(spark):
     text = plan_text(io_jobs._report_tables(spark, sf_dir("sf0.001"))["labelled_sales"])
     assert "Scan parquet" in text
     assert "Join" not in text
+
+
+def test_only_stores_hold_a_sketch_of_their_cards(spark):
+    text = plan_text(reports.approx_store_customer_counts(spark, sf_dir("sf0.001")))
+    assert "partial_approx_count_distinct" in text
+    assert "merge_approx_count_distinct" not in text

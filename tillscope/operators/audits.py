@@ -179,9 +179,13 @@ def store_sales_density(lines: DataFrame, store_areas: DataFrame) -> DataFrame:
 
 
 def approx_store_customer_counts(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact and HyperLogLog-estimated distinct cards per store."""
-    return lines.groupBy("store_id").agg(
-        F.count_distinct("card_id").alias("exact_cards"),
+    """Exact and HyperLogLog-estimated distinct cards per store.
+
+    Lines are reduced to one row per store and card first: counted in one step with
+    the exact number, every card of a store would hold a sketch of its own.
+    """
+    return lines.select("store_id", "card_id").distinct().groupBy("store_id").agg(
+        F.count("card_id").alias("exact_cards"),
         F.approx_count_distinct("card_id", rsd).cast("double").alias("approx_cards"))
 
 
