@@ -79,3 +79,7 @@ def test_only_stores_hold_a_sketch_of_their_cards(spark):
     text = plan_text(reports.approx_store_customer_counts(spark, sf_dir("sf0.001")))
     assert "partial_approx_count_distinct" in text
     assert "merge_approx_count_distinct" not in text
+
+
+def test_category_rollup_does_not_multiply_its_rows(spark):
+    assert "Expand" not in plan_text(reports.category_sales_rollup(spark, sf_dir("sf0.001")))

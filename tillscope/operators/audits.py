@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -149,22 +151,24 @@ def program_key_summary(lines: DataFrame) -> DataFrame:
 def category_sales_rollup(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines, receipts, quantity and sales at each category level with subtotals and total.
 
-    Lines are first reduced to (product, receipt) rows, then to
-    (leaf category, receipt) rows, so the rollup's four grouping levels run on
-    a table with one row per receipt and leaf category.
+    Lines are reduced to one row per receipt and leaf category, and these level by
+    level to one row per receipt and parent category, so each level counts its
+    receipts on fewer rows than the one below it and no distinct count is needed.
     """
-    per_receipt = lines.groupBy("product_id", "receipt_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"))
-    groups = catalog.select("product_id", "group1", "group2", "group3")
-    leaf = (per_receipt.join(groups, "product_id", "left")
-            .groupBy("group1", "group2", "group3", "receipt_id")
-            .agg(F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount")))
-    rolled = leaf.rollup("group1", "group2", "group3").agg(
-        F.grouping_id().alias("gid"), F.sum("lines").alias("lines"), F.count_distinct("receipt_id").alias("receipts"),
-        F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"))
-    level = F.when(F.col("gid") == 0, 3).when(F.col("gid") == 1, 2).when(F.col("gid") == 3, 1).otherwise(0)
-    return rolled.select(level.cast("int").alias("level"), "group1", "group2", "group3",
-                         F.col("lines").cast("long").alias("lines"), "receipts", "quantity", "amount")
+    levels = ["group1", "group2", "group3"]
+    sums = ("lines", "quantity", "amount")
+    rows = lines.select("product_id", "receipt_id", F.lit(1).alias("lines"), "quantity", "amount").join(
+        catalog.select("product_id", *levels), "product_id", "left")
+    tables = []
+    for level in range(len(levels), -1, -1):
+        kept = levels[:level]
+        rows = rows.groupBy(*kept, "receipt_id").agg(*[F.sum(c).alias(c) for c in sums])
+        total = rows.groupBy(F.lit(level).alias("level"), *kept).agg(
+            *[F.sum(c).alias(c) for c in sums], F.count("receipt_id").alias("receipts"))
+        tables.append(total.select(
+            "level", *[F.col(c) if c in kept else F.lit(None).cast("string").alias(c) for c in levels],
+            "lines", "receipts", "quantity", "amount"))
+    return reduce(DataFrame.unionByName, tables)
 
 
 def store_sales_density(lines: DataFrame, store_areas: DataFrame) -> DataFrame:
