@@ -55,7 +55,7 @@ def line_reads(spark, monkeypatch):
             return df.checkpoint()
         return checkpoint
 
-    monkeypatch.setattr(reports, "_checkpointed", keep)
+    monkeypatch.setattr(reports, "_storing", keep)
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")  # shows reused shuffles before the run
     yield lambda name: sum(text.count("receipt_lines.parquet]") for text in
