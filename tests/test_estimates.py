@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from support import sf_dir
-from tillscope.operators import audits, customers, models, pairs
+from tillscope.operators import audits, best_products, customers, models, pairs
 from tillscope.plans import reports
 from tillscope.sources import tables
 
@@ -148,3 +149,21 @@ def test_recommendations_are_unbought(spark):
     known = bought.filter("card_id IS NOT NULL AND product_id IS NOT NULL").groupBy("card_id").count().collect()
     given = {r.card_id: r["count"] for r in recs.groupBy("card_id").count().collect()}
     assert given == {r.card_id: min(10, products - r["count"]) for r in known if r["count"] < products}
+
+
+def test_best_unbought_products_equal_scoring_everything(spark):
+    random = np.random.default_rng(5)
+    cards = random.normal(size=(40, 4)).astype("f4")
+    products = (random.normal(size=(300, 4)) * random.exponential(size=(300, 1))).astype("f4")
+    bought = {(c, p) for c in range(40) for p in np.argsort(-products @ cards[c])[:c * 7].tolist()}
+    bought |= {(0, p) for p in range(295)}
+
+    def factors(name, matrix):
+        return spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], f"{name} long, features array<float>")
+
+    # Products are sent in four parts, so the best of one part must hold against the next.
+    found = best_products.best_unbought(factors("card_id", cards), factors("product_id", products), spark.createDataFrame(
+        sorted(bought), "card_id long, product_id long"), top=10, products_sent=80).collect()
+    for c in range(40):
+        left = [p for p in np.argsort(-products @ cards[c]).tolist() if (c, p) not in bought]
+        assert [r.product_id for r in sorted(found, key=lambda r: -r.score) if r.card_id == c] == left[:10]

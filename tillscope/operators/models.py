@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tillscope.config import RETURN, SALE
+from tillscope.operators.best_products import best_unbought
 from tillscope.operators.customers import customer_scores, sale_lines
 from tillscope.sources.storage import shared_root
 
@@ -259,47 +260,27 @@ def dense_index(keys: DataFrame, key: str, buckets: int = 1024) -> DataFrame:
 
 
 def customer_product_recommendations(lines: DataFrame, catalog: DataFrame, top: int = 10, rank: int = 16,
-                                     candidates: int = 60, seed: int = 3) -> DataFrame:
+                                     seed: int = 3) -> DataFrame:
     """Ten products per card that it has not bought, from implicit-feedback ALS.
 
     Preferences are the card's sale lines per product.  ALS factorises the
-    card-product matrix in parallel blocks; each card's ``candidates`` best
-    products are produced blockwise by Spark ML, products the card already
-    bought are removed, and the best ``top`` remain.
+    card-product matrix in parallel blocks; the ``top`` products of each card
+    are the best by its scores among all that the card has not bought.
     """
+    shared_root(lines.sparkSession)
     bought = (sale_lines(lines).filter(F.col("card_id").isNotNull() & F.col("product_id").isNotNull())
               .groupBy("card_id", "product_id").agg(F.count(F.lit(1)).cast("float").alias("strength")))
-    cards = dense_index(bought, "card_id")
-    prods = dense_index(bought, "product_id")
-    ratings = bought.join(cards.withColumnRenamed("idx", "user"), "card_id").join(
-        prods.withColumnRenamed("idx", "item"), "product_id")
+    cards = dense_index(bought, "card_id").withColumnRenamed("idx", "user")
+    prods = dense_index(bought, "product_id").withColumnRenamed("idx", "item")
+    # Stored, because the model and the search for unbought products both read it.
+    ratings = bought.join(cards, "card_id").join(prods, "product_id").checkpoint()
     model = ALS(rank=rank, maxIter=10, regParam=0.05, implicitPrefs=True, alpha=10.0, userCol="user",
                 itemCol="item", ratingCol="strength", coldStartStrategy="drop", seed=seed).fit(ratings)
-    bought_ids = ratings.select("user", "item")
-
-    def unbought(recs: DataFrame) -> DataFrame:
-        flat = (recs.select("user", F.posexplode("recommendations").alias("pos", "rec"))
-                .select("user", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score")))
-        return flat.join(bought_ids, ["user", "item"], "left_anti")
-
-    shared_root(lines.sparkSession)
-    # Stored, because every card is scored against every product here and the result is used three times.
-    first = unbought(model.recommendForAllUsers(candidates)).checkpoint()
-    # Cards that bought most of their best candidates get a second, longer
-    # candidate list: as many extra products as the most such a card bought.
-    short = (first.groupBy("user").agg(F.count(F.lit(1)).alias("n"))
-             .join(ratings.select("user").distinct(), "user", "right")
-             .filter(F.coalesce("n", F.lit(0)) < top).select("user"))
-    bought_per_user = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("bought"))
-    extra = short.join(bought_per_user, "user").select(F.max("bought")).first()[0]
-    recs = first
-    if extra:
-        second = unbought(model.recommendForUserSubset(short, top + int(extra)))
-        recs = first.join(short, "user", "left_anti").unionByName(second)
-    named = (recs.join(cards.withColumnRenamed("idx", "user"), "user")
-             .join(prods.withColumnRenamed("idx", "item"), "item"))
+    card_factors = model.userFactors.join(ratings.select("card_id", F.col("user").alias("id")).distinct(), "id")
+    product_factors = model.itemFactors.join(ratings.select("product_id", F.col("item").alias("id")).distinct(), "id")
+    best = best_unbought(card_factors, product_factors, ratings.select("card_id", "product_id"), top)
     order = Window.partitionBy("card_id").orderBy(F.desc("score"), F.asc("product_id"))
-    ranked = named.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= top)
+    ranked = best.withColumn("position", F.row_number().over(order))
     names = catalog.select("product_id", "product_name")
     return ranked.join(names, "product_id", "left").select(
         "card_id", F.col("position").cast("int").alias("position"), "product_id", "product_name",
