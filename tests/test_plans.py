@@ -7,7 +7,10 @@ import io
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from support import sf_dir
+from tillscope.operators import enrich
 from tillscope.plans import io_jobs, reports
 
 CORE = ("enrich_lines", "customer_segments", "product_ranks", "product_segment_matrix", "segment_affinity_ranks",
@@ -83,3 +86,25 @@ def test_only_stores_hold_a_sketch_of_their_cards(spark):
 
 def test_category_rollup_does_not_multiply_its_rows(spark):
     assert "Expand" not in plan_text(reports.category_sales_rollup(spark, sf_dir("sf0.001")))
+
+
+def test_lines_without_a_card_are_enriched_by_many_tasks(spark):
+    lines = spark.range(1000).select(F.col("id").alias("receipt_id"), F.when(F.col("id") < 5, F.col("id")).alias("card_id"),
+                                     F.lit(1).cast("long").alias("store_id"))
+    members = spark.createDataFrame([(2, "A", "f", None)], "client_id long, buyer_category string, gender string, marital_status string")
+    outlets = spark.createDataFrame([(1, "Shop", "Town")], "store_id long, store_name string, city string")
+    areas = spark.createDataFrame([(1, 50.0, "small")], "store_id long, store_area double, area_cluster string")
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # The stores are broadcast, so that the join with the members alone deals the lines.
+        joined = enrich.with_card_and_store(lines, members, F.broadcast(outlets), F.broadcast(areas))
+        tasks = joined.filter("card_id IS NULL").groupBy(F.spark_partition_id()).count().count()
+        rows = joined.select("receipt_id", "card_id", "gender").collect()
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {r.receipt_id for r in rows} == set(range(1000)) and len(rows) == 1000
+    assert {r.receipt_id for r in rows if r.gender} == {2}
