@@ -49,6 +49,31 @@ def test_labelled_lines_are_exported_in_order(spark):
     assert keys == sorted(keys)
 
 
+def test_large_report_is_written_range_by_range_in_order(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(csv_io, "LARGE_REPORT_ROWS", 100)
+    rows = spark.range(1000).select(F.when(F.col("id") % 10 > 0, F.col("id") * 7 % 40).alias("store_id"), "id")
+    order = [F.asc_nulls_last("store_id"), F.asc_nulls_last("id")]
+    path = csv_io.write_csv(rows, os.path.join(scratch_dir, "rows"), order, first_key="store_id",
+                            layout=lambda part: part.withColumnRenamed("store_id", "Store"))
+    files = sorted(glob.glob(f"{path}/*.csv"))
+    assert len({os.path.basename(f)[:7] for f in files}) == csv_io.RANGES
+    lines = []
+    for f in files:
+        with open(f, encoding="utf-8") as part:
+            header, *found = part.read().splitlines()
+        assert header == "Store;id" and found
+        lines += found
+    assert lines == [f"{'' if r.store_id is None else r.store_id};{r.id}" for r in rows.orderBy(*order).collect()]
+
+
+@pytest.mark.parametrize("keys", [[None, None], [3, 3, 3], [3, None]])
+def test_few_distinct_keys_still_make_one_whole_report(spark, scratch_dir, monkeypatch, keys):
+    monkeypatch.setattr(csv_io, "LARGE_REPORT_ROWS", 0)
+    rows = spark.createDataFrame([(k, "line") for k in keys], "store_id long, text string")
+    path = csv_io.write_csv(rows, os.path.join(scratch_dir, "rows"), [F.asc_nulls_last("store_id")], first_key="store_id")
+    assert_same_rows(rows_of_df(csv_io.read_report_csv(spark, path, rows.schema)), rows_of_df(rows))
+
+
 @pytest.mark.parametrize("write", [csv_io.write_csv, storage.write_table])
 def test_writing_leaves_no_shuffle_files(spark, scratch_dir, write):
     folder = spark.conf.get("spark.local.dir", tempfile.gettempdir())
